@@ -69,9 +69,16 @@ def describe_groups(groups: Groups, keys: Sequence[str], *extras: Column) -> Dat
     """Like ``describe``, for samples that are already split by ``keys`` or by some of them."""
 
     def by_selection(samples: DataFrame) -> DataFrame:
-        ageless = samples.selectExpr(*keys, "value", "0L as step", "0L as second", "true as due")
-        described = _by_selection(ageless, list(keys), EQUAL).selectExpr(
-            *keys, "weight as n_samples", *DISTRIBUTION_FIELDS
+        aliases = [f"key_{index}" for index in range(len(keys))]
+        ageless = (
+            samples.select(*keys, "value")
+            .toDF(*aliases, "value")
+            .selectExpr("*", "0L as step", "0L as second", "true as due")
+        )
+        described = (
+            _by_selection(ageless, aliases, EQUAL)
+            .select(*aliases, "weight", *DISTRIBUTION_FIELDS)
+            .toDF(*keys, "n_samples", *DISTRIBUTION_FIELDS)
         )
         if not extras:
             return described

@@ -5,7 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from metricframes.functions.times import utc_day
-from metricframes.sources.folders import new_folder, write_marker, write_partitions
+from metricframes.sources.folders import (
+    new_folder,
+    write_line_files,
+    write_marker,
+    write_partitions,
+)
 
 logger = logging.getLogger("metricframes")
 
@@ -30,8 +35,7 @@ def store_points(points: DataFrame, folder: str, *first_split_by: str) -> DataFr
 
 def store_lines(lines: DataFrame, folder: str, time: str) -> DataFrame:
     """Write UTF-8 text files under ``<folder>/lines``, split by day, and return their lines."""
-    dated = lines.select("line", utc_day(time).alias("day"))
-    return write_partitions(dated, f"{folder}/lines", "day", file_format="text").drop("day")
+    return write_line_files(lines.withColumn("day", utc_day(time)), f"{folder}/lines", "day")
 
 
 def record_figures(spark: SparkSession, folder: str, **figures: object) -> None:

@@ -3,7 +3,8 @@ select *,
        if(regexp_full_match(prop_port, '[+-]?[0-9]+'), try_cast(prop_port as integer), null) as port,
        if(regexp_full_match(coalesce(prop_period, '10'), '[+-]?[0-9]+'),
           try_cast(coalesce(prop_period, '10') as integer), null) as period,
-       case lower(coalesce(prop_unit, 'seconds'))
+       case translate(coalesce(prop_unit, 'seconds'),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
          when 'nanoseconds' then 1 when 'microseconds' then 1000 when 'milliseconds' then 1000000
          when 'seconds' then 1000000000 when 'minutes' then 60000000000
          when 'hours' then 3600000000000 when 'days' then 86400000000000 end as unit_nanos,

@@ -4,7 +4,7 @@ import json
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -42,31 +42,32 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_partitions(
-    rows: DataFrame, path: str, *partition_columns: str, file_format: str = "parquet"
-) -> DataFrame:
-    """Write a partitioned table and return it as stored.
+def write_partitions(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
+    """Write a partitioned Parquet table and return it as stored.
 
     The partitions that ``rows`` fall into are replaced and everything else at ``path`` stays,
     so a rerun adds nothing and a run over one day leaves the other days alone.
     """
-    (
-        rows.write.format(file_format)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_columns)
-        .save(path)
-    )
-    return read_folder(rows.sparkSession, path, rows.schema, file_format)
-
-
-def read_folder(
-    spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
-) -> DataFrame:
-    """The table at ``path``, which is empty if nothing has been written there yet."""
+    _replacing_partitions(rows, partition_columns).parquet(path)
+    return read_folder(rows.sparkSession, path, rows.schema)
+
+
+def write_line_files(lines: DataFrame, path: str, *partition_columns: str) -> DataFrame:
+    """Like ``write_partitions``, but write and return the column ``line`` as UTF-8 text."""
+    _replacing_partitions(lines.select("line", *partition_columns), partition_columns).text(path)
+    return lines.sparkSession.read.text(path, lineSep="\n").selectExpr("value as line")
+
+
+def _replacing_partitions(rows: DataFrame, partition_columns: tuple[str, ...]) -> DataFrameWriter:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer.partitionBy(*partition_columns)
+
+
+def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, which is empty if nothing has been written there yet."""
     if not exists(spark, path):
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.format(file_format).schema(schema).option("lineSep", "\n").load(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
