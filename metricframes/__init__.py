@@ -15,7 +15,13 @@ from metricframes.operators.gauges import (
 from metricframes.operators.lines import export_lines, import_lines, report_lines
 from metricframes.operators.observations import Metric, as_observations
 from metricframes.operators.payloads import batch_payloads
-from metricframes.operators.points import combine_points, from_points, to_points
+from metricframes.operators.points import (
+    combine_points,
+    from_columnar_points,
+    from_points,
+    to_columnar_points,
+    to_points,
+)
 from metricframes.operators.reports import (
     counter_summary,
     gauge_summary,
@@ -61,6 +67,7 @@ __all__ = [
     "deliver",
     "export_lines",
     "filter_metrics",
+    "from_columnar_points",
     "from_points",
     "gauge_summary",
     "group_gauges",
@@ -80,6 +87,7 @@ __all__ = [
     "split_metric_names",
     "ticks",
     "timer_summary",
+    "to_columnar_points",
     "to_points",
     "write_points",
 ]

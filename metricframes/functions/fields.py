@@ -51,6 +51,23 @@ def _storable(field_type: str, value: Column) -> Column:
     return finite(value) if field_type == "double" else value
 
 
+def has_writable_field() -> Column:
+    """Whether ``writable_fields`` would leave a point any field."""
+
+    def in_map(field_type: str) -> Column:
+        return F.exists(
+            F.map_entries(f"{field_type}_fields"),
+            lambda entry: (entry["key"] != "") & _storable(field_type, entry["value"]).isNotNull(),
+        )
+
+    return any_of(map(in_map, FIELD_TYPES))
+
+
+def sorted_tags() -> Column:
+    """The tags that have a key and a value, as entries in code point order."""
+    return F.expr("sort_array(filter(map_entries(tags), tag -> tag.key != '' and tag.value != ''))")
+
+
 def field_count() -> Column:
     """The number of entries in the four maps, none of which may be null."""
     return F.expr(" + ".join(f"size({name})" for name in FIELD_MAPS))

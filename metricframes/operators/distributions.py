@@ -170,7 +170,7 @@ def _with_fields(summaries: DataFrame, keys: list[str]) -> DataFrame:
 def _by_selection(samples: DataFrame, keys: list[str], decay: Decay) -> DataFrame:
     cell = [*keys, "step", "second", "due"]
     counts = checkpoint(samples.groupBy(*cell, "value").count())
-    summaries = checkpoint(_summarise(_buckets(counts, cell).repartition(*keys), keys, decay))
+    summaries = checkpoint(_summarise(_buckets(samples, cell).repartition(*keys), keys, decay))
 
     wanted = summaries.selectExpr(
         *keys, "step as report", "newest", "posexplode(picks) as (field, prefix)", "ranks"
@@ -185,24 +185,16 @@ def _by_selection(samples: DataFrame, keys: list[str], decay: Decay) -> DataFram
     return _with_fields(summaries.drop("picks").join(exact, [*keys, "step", "newest"]), keys)
 
 
-def _buckets(counts: DataFrame, cell: list[str]) -> DataFrame:
-    """Merge the values that share their leading bits, keeping their mean and variance."""
+def _buckets(samples: DataFrame, cell: list[str]) -> DataFrame:
+    """Merge the samples that share their leading bits, keeping their mean and variance."""
     return (
-        counts.selectExpr("*", f"{_leading_bits('value', FIRST_PASS_BITS)} as prefix")
-        .selectExpr(*cell, "count", "prefix as value", "double(value - prefix) as excess")
-        .groupBy(*cell, "value")
+        samples.groupBy(*cell, F.expr(f"{_leading_bits('value', FIRST_PASS_BITS)} as prefix"))
         .agg(
-            F.expr("sum(count) as count"),
-            F.expr("sum(count * excess) / sum(count) as excess"),
-            F.expr("sum(count * excess * excess) / sum(count) as square"),
-        )
-        .selectExpr(
-            *cell,
-            "value",
-            "count",
-            "value + excess as mean",
-            "greatest(square - excess * excess, 0D) as variance",
+            F.count("*").alias("count"),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("variance"),
         )
+        .withColumnRenamed("prefix", "value")
     )
 
 

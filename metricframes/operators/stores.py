@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricframes.functions.fields import field_entries, writable_fields
+from metricframes.functions.fields import field_entries, sorted_tags, writable_fields
 from metricframes.functions.times import MILLISECOND, utc_day, window_start
 from metricframes.model import GAUGE, SAMPLED_KINDS, SERIES, VALUE_COLUMNS
 from metricframes.operators.observations import usable
@@ -12,7 +12,7 @@ from metricframes.operators.points import series_points
 from metricframes.operators.summaries import count_increment, gauge_values
 from metricframes.sources.folders import unique_name
 from metricframes.sources.merged_table import MergedTable
-from metricframes.sources.tables import SCHEMAS, VALUE_SCHEMA
+from metricframes.sources.tables import SCHEMAS, VALUE_SCHEMA, spread
 
 
 class SeriesStateTable(MergedTable):
@@ -82,24 +82,25 @@ class PointStore(MergedTable):
 
     def add(self, load: str, points: DataFrame) -> None:
         """Merge one load of points into the days that it touches."""
-        tag_set = F.expr(
-            """concat_ws(',', transform(
-                 sort_array(filter(map_entries(tags), tag -> tag.key != '' and tag.value != '')),
-                 tag -> concat(tag.key, '=', tag.value)))"""
+        tag_set = F.concat_ws(
+            ",", F.transform(sorted_tags(), lambda tag: F.concat_ws("=", tag["key"], tag["value"]))
+        )
+        timed = points.where("measurement is not null and point_time is not null").withColumn(
+            "point_day", utc_day("point_time")
         )
         fields = (
-            points.where("measurement is not null and point_time is not null")
+            spread(timed)
             .withColumns(writable_fields() | {"tag_set": tag_set})
             .select(
                 "measurement",
                 "tag_set",
                 window_start("point_time", MILLISECOND).alias("point_time"),
-                utc_day("point_time").alias("point_day"),
+                "point_day",
                 "point_id",
                 F.inline(field_entries()),
             )
         )
-        self.upsert(load, self._merge(fields), self._merge)
+        self.upsert(load, self._merge(fields), self._merge, touching=timed)
 
     @staticmethod
     def _merge(fields: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ class RetainedPoints(MergedTable):
     def add(self, load: str, points: DataFrame) -> None:
         """Store the points that belong to a series. A stored ``point_id`` is not added again."""
         dated = series_points(points).withColumn("point_day", utc_day("point_time"))
-        self.upsert(load, dated, lambda rows: rows.dropDuplicates(["point_id"]))
+        self.upsert(load, dated, lambda rows: rows.dropDuplicates(["point_id"]), touching=dated)
 
     def compact(self, window: int = COARSE_WINDOW) -> None:
         """Keep the newest day whole, and of older days each series' last report per window."""

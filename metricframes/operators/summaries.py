@@ -139,7 +139,7 @@ def series_states(
 
     described, keys = _distributions(series, options, single_step, due)
     packed = described.select(*keys, F.struct(*DISTRIBUTION_FIELDS).alias("distribution"))
-    states = states.join(packed, keys, "left")
+    states = states.join(packed.hint("merge"), keys, "left")
     if carried is None:
         return states
     return states.withColumn(
@@ -281,7 +281,7 @@ def _with_window_distributions(
     )
     described = distributions.describe_groups(in_span, keys)
     fields = ", ".join(f"zeroifnull({name}) as {name}" for name in DISTRIBUTION_FIELDS)
-    return reports.join(described, keys, "left").selectExpr(
+    return reports.join(described.hint("merge"), keys, "left").selectExpr(
         *reports.columns,
         f"if(kind in {SAMPLED_KINDS}, zeroifnull(n_samples), null) as n_recent",
         f"if(kind in {SAMPLED_KINDS}, struct({fields}), null) as distribution",

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from metricframes.functions.times import utc_day
+from metricframes.operators.points import from_columnar_points, to_columnar_points
 from metricframes.sources.folders import (
     new_folder,
     write_line_files,
@@ -33,6 +34,11 @@ def store_points(points: DataFrame, folder: str, *first_split_by: str) -> DataFr
     return store_by_day(points, f"{folder}/points", "point_time", *first_split_by)
 
 
+def store_report(report: DataFrame, folder: str, *first_split_by: str) -> DataFrame:
+    """Write a report to ``<folder>/points`` as columnar points, and return it as stored."""
+    return from_columnar_points(store_points(to_columnar_points(report), folder, *first_split_by))
+
+
 def store_lines(lines: DataFrame, folder: str, time: str) -> DataFrame:
     """Write UTF-8 text files under ``<folder>/lines``, split by day, and return their lines."""
     return write_line_files(lines.withColumn("day", utc_day(time)), f"{folder}/lines", "day")

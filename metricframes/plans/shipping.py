@@ -17,7 +17,7 @@ from metricframes.sinks.delivery import (
 )
 from metricframes.sinks.recording import RecordingTransport, recorded_points, recorded_requests
 from metricframes.sources.folders import checkpoint, write_partitions
-from metricframes.sources.tables import read_table
+from metricframes.sources.tables import read_table, spread
 
 # The address on requests that only a recording transport will see.
 STAND_IN = Destination("http://stand-in.invalid")
@@ -28,7 +28,7 @@ def export_lines(spark: SparkSession, data_dir: str, output_dir: str | None = No
     folder = output_folder(spark, output_dir, "export_lines")
     points = read_table(spark, data_dir, "metric_points")
     described = ["point_id", "series_key", "n_fields", "epoch_millis", "line"]
-    exported = checkpoint(lines.export_lines(points).select(*described, "point_time"))
+    exported = checkpoint(lines.export_lines(spread(points)).select(*described, "point_time"))
     n_written = store_lines(exported, folder, "point_time").count()
     record_figures(spark, folder, n_written=n_written, n_skipped=points.count() - n_written)
     return exported.select(*described)
@@ -41,7 +41,7 @@ def import_lines(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     folder = output_folder(spark, output_dir, "import_lines")
     spooled = read_table(spark, data_dir, "spooled_lines")
-    judged = checkpoint(lines.import_lines(spooled))
+    judged = checkpoint(lines.import_lines(spread(spooled)))
     is_sound = F.col("status") == lines.OK
     points = store_points(judged.where(is_sound).drop("line_text", "status"), folder)
     broken = judged.where(~is_sound).select(*spooled.columns, "status")
@@ -61,7 +61,7 @@ def import_lines(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def batch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registry's points as gzip request bodies of at most 100 lines."""
-    return payloads.batch_payloads(read_table(spark, data_dir, "metric_points"))
+    return payloads.batch_payloads(spread(read_table(spark, data_dir, "metric_points")))
 
 
 def bulk_write_points(
@@ -70,7 +70,7 @@ def bulk_write_points(
     """Send every point to its sink's database, recorded in a folder, and total what arrived."""
     requests = f"{output_folder(spark, output_dir, 'bulk_write_points')}/requests"
     write_points(
-        read_table(spark, data_dir, "metric_points"),
+        spread(read_table(spark, data_dir, "metric_points")),
         destinations(read_table(spark, data_dir, "sink_settings")),
         WriteOptions(RecordingTransport(requests)),
     )
@@ -95,7 +95,7 @@ def best_effort_delivery(
     """Send each report as one request, discard those that fail, and return the receipts."""
     folder = output_folder(spark, output_dir, "best_effort_delivery")
     return deliver(
-        report_payloads(read_table(spark, data_dir, "metric_points")),
+        report_payloads(spread(read_table(spark, data_dir, "metric_points"))),
         STAND_IN,
         f"{folder}/receipts",
         WriteOptions(RecordingTransport(f"{folder}/requests")),

@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from metricframes.sources.folders import (
     ScratchFolders,
-    checkpoint,
     exists,
     read_folder,
     read_marker,
@@ -47,20 +46,23 @@ class MergedTable:
         self._finish_staged_load()
         return exists(self._spark, self._done_marker(load))
 
-    def upsert(self, load: str, changes: DataFrame, merge: Rewrite) -> None:
-        """Merge ``changes``, one row per key, into the partitions that they fall into.
+    def upsert(
+        self, load: str, changes: DataFrame, merge: Rewrite, touching: DataFrame | None = None
+    ) -> None:
+        """Merge ``changes``, one row per key, into the table.
 
-        ``merge`` gets those partitions' rows together with the changes and reduces them to one
-        row per key.
+        ``merge`` gets stored rows together with the changes and reduces them to one row per key.
+        ``touching`` names, in its partition column, the partitions that the changes can fall
+        into; the others are then neither read nor written.
         """
 
         def merged(stored: DataFrame) -> DataFrame:
-            if not stored.inputFiles():
+            if not exists(self._spark, f"{self._path}/rows"):
                 return changes
-            settled = checkpoint(changes)
-            touched = settled.agg(F.collect_set(self._partition_column)).first()[0]
-            affected = stored.where(F.col(self._partition_column).isin(touched))
-            return merge(affected.unionByName(settled))
+            if touching is not None:
+                touched = touching.agg(F.collect_set(self._partition_column)).first()[0]
+                stored = stored.where(F.col(self._partition_column).isin(touched))
+            return merge(stored.unionByName(changes))
 
         self.rewrite(load, merged)
 

@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from metricframes.model import DISTRIBUTION_FIELDS, RATE_FIELDS
+
 VALUE_SCHEMA = "value_long bigint, value_double double, value_string string, value_bool boolean"
 POINT_SCHEMA = """
     registry_id bigint, measurement string, point_time timestamp, tags map<string, string>,
     long_fields map<string, bigint>, double_fields map<string, double>,
     string_fields map<string, string>, bool_fields map<string, boolean>"""
+COLUMNAR_POINT_SCHEMA = f"""
+    registry_id bigint, measurement string, point_time timestamp, tags map<string, string>,
+    {VALUE_SCHEMA}, count bigint, min_long bigint, max_long bigint,
+    {", ".join(f"{name} double" for name in (*DISTRIBUTION_FIELDS, *RATE_FIELDS))},
+    rate_unit string, duration_unit string"""
 
 SCHEMAS = {
     "observations": f"""
@@ -69,5 +76,14 @@ def read_stream(spark: SparkSession, folder: str, name: str, **options: object)
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(folder)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has too few splits, ahead of costly work per row.
+
+    A table that is large enough to fill the cluster is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

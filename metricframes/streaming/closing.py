@@ -10,7 +10,7 @@ by event time, so a process whose clock runs ahead cannot make the rows of other
 """
 
 from abc import abstractmethod
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,20 +31,25 @@ _BEGINNING_OF_TIME = -(2**62)
 
 @dataclass(frozen=True)
 class Release:
-    """The rows of the windows that have just closed, with any older ones kept as history."""
+    """The rows of the windows that have closed ``since`` a time, and older ones kept as history.
+
+    A release that was cut short is repeated with the same ``since`` and at least the same rows.
+    """
 
-    number: int
     rows: DataFrame
     since: int
-    folder: str
-    previous_folder: str | None
+    state_path: str
+    previous_state_path: str | None
 
 
 @dataclass(frozen=True)
 class _Progress:
+    """How far a job has come, and the names of the folders with its waiting rows and its state."""
+
     number: int = 0
     batch_id: int = -1
     closed_until: int = _BEGINNING_OF_TIME
+    held: str | None = None
     state: str | None = None
 
 
@@ -61,7 +66,8 @@ class ClosingJob(StreamJob):
             raise ValueError("the lateness limit must not be negative")
         self.window = window
         self.lateness = lateness
-        self._states = ScratchFolders(spark, f"{folder}/state")
+        self._scratch = ScratchFolders(spark, f"{folder}/state")
+        self._finishing = False
 
     @abstractmethod
     def select(self, observations: DataFrame) -> DataFrame:
@@ -71,7 +77,7 @@ class ClosingJob(StreamJob):
     def emit(self, release: Release) -> None:
         """Write the results of a release, such that writing it again changes nothing.
 
-        What is saved under ``release.folder`` is under ``previous_folder`` the next time.
+        What is saved at ``release.state_path`` is at ``previous_state_path`` the next time.
         """
 
     def history(self) -> Column:
@@ -93,40 +99,53 @@ class ClosingJob(StreamJob):
         write_partitions(late, f"{self.folder}/late", "batch_id")
 
         waiting = rows.where(~is_late)
-        if progress.state is not None:
+        if progress.held is not None:
             waiting = self._held(progress).unionByName(waiting, allowMissingColumns=True)
-        self._close(progress, waiting, batch_id, until=clock - self.lateness)
+        until = progress.closed_until if self._finishing else clock - self.lateness
+        self._advance(replace(progress, batch_id=batch_id), waiting, until)
 
     def finish(self, stream: DataFrame) -> None:
-        self.catch_up(stream)
+        """Take in what is left of the input, then close all its windows in one release."""
+        self._finishing = True
+        try:
+            self.catch_up(stream)
+        finally:
+            self._finishing = False
         progress = self._progress()
-        if progress.state is not None:
+        if progress.held is not None:
             held = self._held(progress)
             latest = held.agg(F.unix_micros(F.max("ts"))).first()[0]
             if latest is not None and latest >= progress.closed_until:
-                self._close(progress, held, progress.batch_id, until=latest + self.window)
+                self._advance(progress, held, until=latest + self.window)
 
     def late_rows(self) -> DataFrame:
         """The rows that came too late to count, each once."""
         schema = f"{SCHEMAS['observations']}, batch_id bigint"
         return read_folder(self.spark, f"{self.folder}/late", schema).drop("batch_id").distinct()
 
-    def _close(self, progress: _Progress, waiting: DataFrame, batch_id: int, until: int) -> None:
-        """Emit the windows that end by ``until``. Writing the marker commits the step."""
-        closed_until = max(progress.closed_until, until // self.window * self.window)
-        step = _Progress(progress.number + 1, batch_id, closed_until, self._states.create("state"))
-        folder = self._states.path(step.state)
-        previous_folder = progress.state and self._states.path(progress.state)
-        time = F.unix_micros("ts")
-
-        closed = waiting.where(time < closed_until)
-        self.emit(Release(step.number, closed, progress.closed_until, folder, previous_folder))
-        waiting.where(time + self.history() >= closed_until).write.parquet(f"{folder}/held")
-        write_marker(self.spark, self._marker(step.number), asdict(step))
-        self._states.discard(progress.state)
+    def _advance(self, before: _Progress, waiting: DataFrame, until: int) -> None:
+        """Emit the windows that end by ``until`` and hold the rest. The marker commits both."""
+        scratch, time = self._scratch, F.unix_micros("ts")
+        after = replace(before, number=before.number + 1, held=scratch.create("held"))
+        closed_until = until // self.window * self.window
+        if closed_until > before.closed_until:
+            after = replace(after, closed_until=closed_until, state=scratch.create("state"))
+            release = Release(
+                rows=waiting.where(time < closed_until),
+                since=before.closed_until,
+                state_path=scratch.path(after.state),
+                previous_state_path=before.state and scratch.path(before.state),
+            )
+            self.emit(release)
+
+        still_needed = waiting.where(time + self.history() >= after.closed_until)
+        still_needed.write.parquet(scratch.path(after.held))
+        write_marker(self.spark, self._marker(after.number), asdict(after))
+        for superseded in {before.held, before.state} - {after.state}:
+            scratch.discard(superseded)
 
     def _held(self, progress: _Progress) -> DataFrame:
-        path = f"{self._states.path(progress.state)}/held"
+        path = self._scratch.path(progress.held)
         return self.spark.read.schema(SCHEMAS["observations"]).parquet(path)
 
     def _progress(self) -> _Progress:
@@ -135,4 +154,4 @@ class ClosingJob(StreamJob):
 
     def _marker(self, number: int) -> str:
         """Two markers take turns, so that one is whole even if writing the other is cut short."""
-        return self._states.path(f"progress-{number % 2}.json")
+        return self._scratch.path(f"progress-{number % 2}.json")

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from metricframes.sources.folders import checkpoint
 from metricframes.sources.merged_table import MergedTable
 
 
@@ -78,12 +79,10 @@ class UpsertJob(StreamJob):
         """Reduce rows of the table to one per key."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        load = f"batch-{batch_id}"
-        if self.table.has_load(load):
-            # Spark commits the state of the operators upstream only when their output is read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(load, self.changes(batch), self.merge)
+        # The batch is read even if it has been merged before, because only that commits the state
+        # of the operators upstream.
+        changes = checkpoint(self.changes(batch))
+        self.table.upsert(f"batch-{batch_id}", changes, self.merge, touching=changes)
 
     def result(self) -> DataFrame:
         """The table as it stands."""

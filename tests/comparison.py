@@ -1,12 +1,11 @@
 """Comparing a Spark result with what DuckDB makes of the same tables."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
-from metricframes.sources.tables import SCHEMAS
-
 RELATIVE_TOLERANCE = 1e-9
 ABSOLUTE_TOLERANCE = 2e-12
 
@@ -15,8 +14,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the tables in ``data_dir`` as views."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:
         connection.execute("set timezone = 'UTC'")
-        for name in SCHEMAS:
-            connection.execute(f"create view {name} as from '{data_dir}/{name}.parquet'")
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"create view {file.stem} as from '{file}'")
         return connection.sql(sql).to_arrow_table()
 
 
