@@ -35,6 +35,7 @@ from metricframes.operators.reports import (
 )
 from metricframes.operators.schedules import Closing, Instants, Timetable
 from metricframes.operators.summaries import ReportOptions, report
+from metricframes.sinks.data_source import LineStore
 from metricframes.sinks.delivery import (
     Destination,
     WriteOptions,
@@ -51,6 +52,7 @@ __all__ = [
     "Closing",
     "Destination",
     "Instants",
+    "LineStore",
     "Metric",
     "PointDelivery",
     "RecordingTransport",

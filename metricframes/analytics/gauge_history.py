@@ -25,7 +25,7 @@ from metricframes.operators.sequences import (
     sum_before,
     total,
 )
-from metricframes.operators.skew import split_by_size
+from metricframes.operators.skew import join_salted, split_by_size
 from metricframes.sources.folders import checkpoint
 
 GAUGE_SERIES = ("registry_id", "metric_name")
@@ -109,7 +109,8 @@ def threshold_alerts(readings: DataFrame, open_above: float, close_below: float)
         .scan(opened=previous(opening))
         .rows()
         .withColumn("opened", F.coalesce(opening, "opened"))
-        .groupBy(*GAUGE_SERIES, F.expr("opened.seq as opened_seq"), F.expr("opened.ts as opened_at"))
+        .withColumns({"opened_seq": F.col("opened.seq"), "opened_at": F.col("opened.ts")})
+        .groupBy(*GAUGE_SERIES, "opened_seq", "opened_at")
         .agg(
             F.max(F.when(closes, F.col("ts"))).alias("closed_at"),
             F.sum(F.when(~closes, F.col("n_readings"))).alias("n_readings"),
@@ -141,9 +142,9 @@ def gauge_correlation(
         .selectExpr(*GAUGE_SERIES, "minute", "number - centre as number")
     )
     tiles = values.groupBy(*minute).agg(F.ceil(F.count("*") / gauges_per_tile).alias("tiles"))
-    tiled = values.join(tiles, minute)
+    tiled = join_salted(values, tiles, minute, ["metric_name"])
     first = tiled.selectExpr(
-        *minute, "pmod(xxhash64(metric_name), tiles) as tile", "metric_name as name_a", "number as a"
+        *minute, "pmod(hash(metric_name), tiles) as tile", "metric_name as name_a", "number as a"
     )
     second = tiled.selectExpr(
         *minute, "explode(sequence(0L, tiles - 1)) as tile", "metric_name as name_b", "number as b"
@@ -168,7 +169,7 @@ def cpu_change_points(
 
     @F.arrow_udf("array<int>")
     def bounds(histories: pa.Array) -> pa.Array:
-        cuts = [segment_bounds(loads.values.to_numpy(), min_gain, min_length) for loads in histories]
+        cuts = [segment_bounds(h.values.to_numpy(), min_gain, min_length) for h in histories]
         return pa.array(cuts, pa.list_(pa.int32()))
 
     segments = """transform(sequence(1, size(bounds) - 1),

@@ -10,7 +10,8 @@ from metricframes.functions.units import NANOS_PER_MILLISECOND, as_milliseconds
 from metricframes.model import TIMER
 from metricframes.operators.distributions import describe, describe_groups
 from metricframes.operators.sequences import in_order, previous
-from metricframes.operators.skew import split_by_size
+from metricframes.operators.skew import join_salted, split_by_size
+from metricframes.sources.folders import checkpoint
 
 
 def app_timer_percentiles(observations: DataFrame, registries: DataFrame) -> DataFrame:
@@ -69,18 +70,18 @@ def straggler_executors(
     """Compare each executor's median task time with the median over its application."""
     members = in_applications(executors(registries)).select("registry_id", "app_id", "node_name")
     samples = samples_of(observations, TIMER).where(F.col("metric_name").endswith(TASK_RUN_TIME))
-    medians = (
+    medians = checkpoint(
         describe(samples.select("registry_id", "seq", "value"), ["registry_id"])
         .where(F.col("n_samples") >= min_samples)
         .selectExpr("registry_id", "n_samples", "p50 as value")
         .join(members, "registry_id")
     )
     app_medians = (
-        describe_groups(split_by_size(medians, ["app_id"], measured_on=members), ["app_id"])
+        describe_groups(split_by_size(medians, ["app_id"]), ["app_id"])
         .where(F.col("n_samples") >= min_executors)
         .selectExpr("app_id", "p50 as app_median")
     )
-    return medians.join(app_medians, "app_id").select(
+    return join_salted(medians, app_medians, ["app_id"], ["registry_id"]).select(
         *members.columns,
         "n_samples",
         (F.col("value") / NANOS_PER_MILLISECOND).alias("median_ms"),

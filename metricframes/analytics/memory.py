@@ -15,7 +15,7 @@ from metricframes.functions.times import (
 from metricframes.model import GAUGE
 from metricframes.operators.observations import usable
 from metricframes.operators.sequences import explode_range, in_order, previous
-from metricframes.operators.skew import split_by_size
+from metricframes.operators.skew import join_salted, split_by_size
 
 
 def app_heap_totals(
@@ -116,15 +116,15 @@ def heap_growth_trend(observations: DataFrame, min_readings: int = 10) -> DataFr
     readings = _whole_readings(observations, name.endswith(HEAP_USED) | (name == HEAP_USED[1:]))
     origins = (
         readings.groupBy("registry_id")
-        .agg(F.max("ts").alias("last"), F.min("ts").alias("first"), F.min("value_long").alias("low"))
+        .agg(
+            F.min("ts").alias("first"), F.max("ts").alias("last"), F.min("value_long").alias("low")
+        )
         .where("first < last")
     )
     seconds = seconds_between("last", "ts")
     growth = F.expr("double(cast(value_long as decimal(20)) - low)")
     return (
-        readings.drop("metric_name")
-        .distinct()
-        .join(origins, "registry_id")
+        join_salted(readings.drop("metric_name").distinct(), origins, ["registry_id"], ["seq"])
         .groupBy("registry_id", "low")
         .agg(
             F.count("*").alias("n_readings"),

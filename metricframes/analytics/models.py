@@ -27,6 +27,7 @@ from metricframes.functions.fields import any_of
 from metricframes.functions.times import MINUTE, seconds_between, window_time
 from metricframes.functions.values import finite
 from metricframes.model import GAUGE, HISTOGRAM
+from metricframes.operators.skew import join_salted
 from metricframes.sources.folders import checkpoint
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -129,9 +130,9 @@ def early_features(
         "gc_pace": "log1p(abs(regr_slope(gc_ms, age)))",
         "cpu_load": "avg(cpu)",
     }
+    signals = _signals(observations, ["heap_used", "heap_max", "gc_ms", "cpu"], "ts")
     measured = (
-        _signals(observations, ["heap_used", "heap_max", "gc_ms", "cpu"], "ts")
-        .join(members.select("registry_id", "started_at"), "registry_id")
+        join_salted(signals, members.select("registry_id", "started_at"), ["registry_id"], ["seq"])
         .withColumn("age", seconds_between("started_at", "ts"))
         .where(F.col("age") < early_seconds)
         .groupBy("registry_id")

@@ -8,9 +8,11 @@ from metricframes.functions.names import short_name
 from metricframes.functions.times import MINUTE, window_number
 from metricframes.functions.values import gauge_number
 from metricframes.operators.observations import usable
+from metricframes.operators.skew import join_salted
 from metricframes.sources.folders import checkpoint
 
 METRIC = ("scope", "kind", "short_name")
+OCCASION = ("scope", "member_of", "exit_minute", "failed")
 
 # Keeps a metric that hardly varies between normal exits from earning a boundless score.
 SMALLEST_SPREAD = 0.25
@@ -37,43 +39,43 @@ def rank_root_causes(
     that only grows does, so ``score`` compares the shift with the ``usual_shift`` of the same
     metric before the executors that finished normally.
 
-    Each scope is reduced to moments per minute first, so a failure reads a few rows per metric
-    and never the samples of its neighbours.
+    Each scope is reduced to moments per minute, and ranked once per minute in which any of its
+    executors left. A failure then picks from three short lists, however many neighbours it has.
     """
     exits = (
         executors(registries)
         .where("stopped_at is not null and exit_reason is not null")
         .selectExpr("registry_id", "app_id", "node_name", "exit_reason", "stopped_at as failed_at")
     )
-    ages = F.explode(F.sequence(F.lit(0), F.lit(recent_minutes + baseline_minutes - 1)))
+    scoped = exits.selectExpr("*", f"exit_reason != '{FINISHED}' as failed", _SCOPES).withColumn(
+        "exit_minute", window_number("failed_at", MINUTE)
+    )
     looks = (
-        exits.selectExpr("registry_id", "exit_reason", "failed_at", _SCOPES)
-        .withColumn("age", ages)
-        .withColumn("minute", window_number("failed_at", MINUTE) - F.col("age"))
-        .withColumn("recent", F.col("age") < recent_minutes)
+        scoped.select(*OCCASION)
+        .distinct()
+        .selectExpr("*", f"explode(sequence(0, {recent_minutes + baseline_minutes - 1})) as age")
+        .selectExpr(*OCCASION, "exit_minute - age as minute", f"age < {recent_minutes} as recent")
     )
     seen = looks.join(_minute_moments(observations, registries), ["scope", "member_of", "minute"])
     shifts = checkpoint(_shifts(seen, min_samples))
-
-    is_normal = F.col("exit_reason") == FINISHED
     usual = (
-        shifts.where(is_normal)
+        shifts.where("not failed")
         .groupBy(*METRIC)
         .agg(F.avg("shift").alias("usual_shift"), F.stddev_samp("shift").alias("usual_spread"))
     )
-    spread = F.greatest(F.coalesce("usual_spread", F.lit(1.0)), F.lit(SMALLEST_SPREAD))
-    best_first = Window.partitionBy("registry_id").orderBy(F.desc("score"), *METRIC)
-    evidence = ["baseline_mean", "recent_mean", "shift", "usual_shift", "score"]
-    return (
-        shifts.where(~is_normal)
-        .join(usual, list(METRIC), "left")
-        .withColumn("score", F.round(F.expr("abs(shift - zeroifnull(usual_shift))") / spread, 9))
-        .withColumn("position", F.row_number().over(best_first))
-        .where(F.col("position") <= top)
-        .join(exits, ["registry_id", "exit_reason"])
-        .select(*exits.columns, "position", *METRIC, *evidence)
+    spread = f"greatest(coalesce(usual_spread, 1), {SMALLEST_SPREAD})"
+    scored = join_salted(shifts.where("failed"), usual, METRIC, OCCASION, "left").selectExpr(
+        "*", f"round(abs(shift - zeroifnull(usual_shift)) / {spread}, 9) as score"
     )
 
+    def best(rows: DataFrame, *keys: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), *METRIC))
+        return rows.withColumn("position", position).where(F.col("position") <= top)
+
+    evidence = ["baseline_mean", "recent_mean", "shift", "usual_shift", "score"]
+    candidates = join_salted(scoped, best(scored, *OCCASION), OCCASION, ["registry_id"])
+    return best(candidates, "registry_id").select(*exits.columns, "position", *METRIC, *evidence)
+
 
 def _minute_moments(observations: DataFrame, registries: DataFrame) -> DataFrame:
     """Count, sum and sum of squares of every metric per scope and minute."""
@@ -106,7 +108,7 @@ def _minute_moments(observations: DataFrame, registries: DataFrame) -> DataFrame
 def _shifts(seen: DataFrame, min_samples: int) -> DataFrame:
     """The standardised difference of the two periods' means, damped where samples are few."""
     return (
-        seen.groupBy("registry_id", "exit_reason", *METRIC)
+        seen.groupBy(*OCCASION, "kind", "short_name")
         .agg(
             F.expr("least(sum(if(recent, n, 0)), sum(if(recent, 0, n))) as n"),
             F.expr("sum(if(recent, total, null)) / sum(if(recent, n, null)) as recent_mean"),

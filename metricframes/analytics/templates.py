@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from metricframes.functions.names import segments
 from metricframes.model import DEFAULT_TAG
+from metricframes.operators.skew import join_salted
 from metricframes.sources.folders import checkpoint
 
 WILDCARD = "*"
@@ -21,7 +22,10 @@ def name_volumes(observations: DataFrame, points: DataFrame, tag: str = DEFAULT_
     return (
         uses.where("metric_name is not null")
         .groupBy("metric_name")
-        .agg(F.expr("count_if(not is_point) as n_observations"), F.expr("count_if(is_point) as n_points"))
+        .agg(
+            F.expr("count_if(not is_point) as n_observations"),
+            F.expr("count_if(is_point) as n_points"),
+        )
     )
 
 
@@ -78,9 +82,9 @@ def _mask_varying(names: DataFrame, context: Column, needed: Column) -> DataFram
         .where("varies")
     )
     id_positions = (
-        slots.join(varying, "slot", "left_semi")
+        join_salted(slots, varying, ["slot"], ["metric_name"], "left_semi")
         .groupBy("metric_name")
         .agg(F.collect_list("position").alias("ids"))
     )
-    masked = F.expr(f"transform(parts, (part, i) -> if(array_contains(ids, i), '{WILDCARD}', part))")
+    masked = F.expr(f"transform(parts, (p, i) -> if(array_contains(ids, i), '{WILDCARD}', p))")
     return names.join(id_positions, "metric_name", "left").withColumn("parts", masked).drop("ids")

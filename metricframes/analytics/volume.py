@@ -16,14 +16,14 @@ from metricframes.model import SERIES
 from metricframes.operators.observations import identified
 from metricframes.operators.schedules import Ticks, latest_times
 from metricframes.operators.sequences import explode_range, in_order, previous
-from metricframes.operators.skew import split_by_size
+from metricframes.operators.skew import join_salted, split_by_size
 
 
 def series_catalog(observations: DataFrame, late_seconds: float = 10) -> DataFrame:
     """Every series with its volume, lifetime, longest silence and arrival delays."""
     rows = identified(observations).select(*SERIES, "ts", "seq", "received_at")
     delay = seconds_between("ts", "received_at")
-    return (
+    catalog = (
         in_order(split_by_size(rows, SERIES).without_copies(), "ts", "seq")
         .scan(before=previous(F.col("ts")))
         .rows()
@@ -36,13 +36,12 @@ def series_catalog(observations: DataFrame, late_seconds: float = 10) -> DataFra
             F.max(delay).alias("max_delay_seconds"),
             F.count_if(delay > late_seconds).alias("n_late"),
         )
-        .join(latest_times(rows), "registry_id")
-        .selectExpr(
-            "* except (latest, max_delay_seconds, n_late)",
-            f"(latest - unix_micros(last_ts)) / {SECOND} as idle_seconds",
-            "max_delay_seconds",
-            "n_late",
-        )
+    )
+    return join_salted(catalog, latest_times(rows), ["registry_id"], ["metric_name"]).selectExpr(
+        "* except (latest, max_delay_seconds, n_late)",
+        f"(latest - unix_micros(last_ts)) / {SECOND} as idle_seconds",
+        "max_delay_seconds",
+        "n_late",
     )
 
 
@@ -69,7 +68,8 @@ def series_churn(observations: DataFrame, period: int = 10 * SECOND) -> DataFram
     )
     changes = """inline(array(
         struct(enters as step, n as change, if(enters = first_step, n, 0) as new, 0L as retired),
-        struct(leaves as step, -n as change, 0L as new, if(leaves > last_step, n, 0) as retired)))"""
+        struct(leaves as step, -n as change, 0L as new, if(leaves > last_step, n, 0) as retired)
+    ))"""
     return (
         hours.selectExpr(
             "*",

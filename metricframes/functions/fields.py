@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from metricframes.functions.values import finite, value_columns
+from metricframes.functions.values import finite, is_finite, value_columns
 from metricframes.model import FIELD_MAPS, FIELD_TYPES
 
 
@@ -63,6 +63,14 @@ def has_writable_field() -> Column:
     return any_of(map(in_map, FIELD_TYPES))
 
 
+def has_non_finite_field() -> Column:
+    """Whether a double field with a key is NaN or infinite."""
+    return F.exists(
+        F.map_entries("double_fields"),
+        lambda entry: (entry["key"] != "") & ~is_finite(entry["value"]),
+    )
+
+
 def sorted_tags() -> Column:
     """The tags that have a key and a value, as entries in code point order."""
     return F.expr("sort_array(filter(map_entries(tags), tag -> tag.key != '' and tag.value != ''))")

@@ -19,7 +19,7 @@ def convert_rates(summary: DataFrame, unit: str) -> DataFrame:
     }
     label = F.col("rate_unit")
     source_nanos = look_up(label, {text: nanos for text, (_, nanos) in sources.items()})
-    new_label = look_up(label, {text: rate_label(word, unit) for text, (word, _) in sources.items()})
+    new_label = look_up(label, {old: rate_label(word, unit) for old, (word, _) in sources.items()})
     return _rescale(summary, RATE_FIELDS, F.lit(unit_nanos(unit)), source_nanos).withColumn(
         "rate_unit", F.coalesce(new_label, label)
     )

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from metricframes.functions.times import floor_div
 from metricframes.functions.weighted import ORDER_FIELDS, SUMMARY_SCHEMA, summarise_groups
 from metricframes.model import DISTRIBUTION_FIELDS, QUANTILES
-from metricframes.operators.skew import Groups, split_by_size
-from metricframes.sources.folders import checkpoint
+from metricframes.operators.skew import Groups, join_salted, split_by_size
+from metricframes.sources.folders import checkpoint, scratch_table
 
 # Bits settled by the first pass (64 buckets per doubling) and by each further pass.
 FIRST_PASS_BITS = 7
@@ -62,11 +62,12 @@ def describe(samples: DataFrame, keys: Sequence[str], *extras: Column) -> DataFr
     Identical rows count once, so ``samples`` needs a column that tells its samples apart.
     ``extras`` are further aggregates to compute for each group.
     """
-    return describe_groups(split_by_size(samples, keys).without_copies(), keys, *extras)
+    groups = split_by_size(samples, keys).without_copies()
+    return describe_groups(groups.settled(), keys, *extras)
 
 
 def describe_groups(groups: Groups, keys: Sequence[str], *extras: Column) -> DataFrame:
-    """Like ``describe``, for samples that are already split by ``keys`` or by some of them."""
+    """Like ``describe``, for settled samples that are split by ``keys`` or by some of them."""
 
     def by_selection(samples: DataFrame) -> DataFrame:
         aliases = [f"key_{index}" for index in range(len(keys))]
@@ -85,17 +86,17 @@ def describe_groups(groups: Groups, keys: Sequence[str], *extras: Column) -> Dat
         return described.join(samples.groupBy(*keys).agg(*extras), list(keys))
 
     def split_again(samples: DataFrame) -> DataFrame:
-        return describe_groups(split_by_size(checkpoint(samples), keys), keys, *extras)
+        return describe_groups(split_by_size(samples, keys), keys, *extras)
 
     crowded_plan = by_selection if set(keys) == set(groups.keys) else split_again
     return groups.transform(lambda samples: _by_sorting(samples, keys, extras), crowded_plan).rows()
 
 
-def describe_steps(groups: Groups, decay: Decay) -> Groups:
+def describe_steps(groups: Groups, decay: Decay) -> DataFrame:
     """The distribution of each group's samples so far, at each step that has a ``due`` sample.
 
-    The samples have ``step``, ``second``, ``value`` and ``due``. A result row is identified by
-    the keys, ``step`` and ``newest``, the second that ages are counted from. A step that spans a
+    The settled samples have ``step``, ``second``, ``value`` and ``due``. A result row is identified
+    by the keys, ``step`` and ``newest``, the second that ages are counted from. A step that spans a
     long time can also yield rows for some of its earlier seconds.
     """
     keys = list(groups.keys)
@@ -105,8 +106,7 @@ def describe_steps(groups: Groups, decay: Decay) -> Groups:
 
     def in_blocks(samples: DataFrame) -> DataFrame:
         block_keys = [*keys, "block"]
-        blocks = split_by_size(_into_blocks(checkpoint(samples), decay), block_keys)
-        described = blocks.transform(
+        described = split_by_size(_into_blocks(samples, decay), block_keys).transform(
             lambda rows: in_one_task(rows.repartition(*block_keys), block_keys),
             lambda rows: _by_selection(rows, block_keys, decay),
         )
@@ -115,7 +115,7 @@ def describe_steps(groups: Groups, decay: Decay) -> Groups:
     return groups.transform(
         lambda samples: in_one_task(samples, keys),
         in_blocks if decay.horizon else lambda samples: _by_selection(samples, keys, decay),
-    )
+    ).rows()
 
 
 def _by_sorting(samples: DataFrame, keys: Sequence[str], extras: Sequence[Column]) -> DataFrame:
@@ -169,13 +169,17 @@ def _with_fields(summaries: DataFrame, keys: list[str]) -> DataFrame:
 
 def _by_selection(samples: DataFrame, keys: list[str], decay: Decay) -> DataFrame:
     cell = [*keys, "step", "second", "due"]
-    counts = checkpoint(samples.groupBy(*cell, "value").count())
-    summaries = checkpoint(_summarise(_buckets(samples, cell).repartition(*keys), keys, decay))
+    samples = samples.withColumn("prefix", F.expr(_leading_bits("value", FIRST_PASS_BITS)))
+    summaries = scratch_table(_summarise(_buckets(samples, cell).repartition(*keys), keys, decay))
 
     wanted = summaries.selectExpr(
         *keys, "step as report", "newest", "posexplode(picks) as (field, prefix)", "ranks"
     ).selectExpr(*keys, "report", "newest", "field", "prefix", "ranks[field] as rank")
     width = wanted.agg(F.max(F.expr(_bit_width("prefix")))).first()[0] or 0
+    bucket = [*keys, "prefix"]
+    wanted_buckets = wanted.select(*bucket).distinct()
+    in_question = join_salted(samples, wanted_buckets, bucket, ["second", "value"])
+    counts = checkpoint(in_question.groupBy(*cell, "value").count())
     for known_bits in range(FIRST_PASS_BITS, width, LATER_PASS_BITS):
         wanted = _settle_more_bits(counts, wanted, keys, decay, known_bits)
 
@@ -188,7 +192,7 @@ def _by_selection(samples: DataFrame, keys: list[str], decay: Decay) -> DataFram
 def _buckets(samples: DataFrame, cell: list[str]) -> DataFrame:
     """Merge the samples that share their leading bits, keeping their mean and variance."""
     return (
-        samples.groupBy(*cell, F.expr(f"{_leading_bits('value', FIRST_PASS_BITS)} as prefix"))
+        samples.groupBy(*cell, "prefix")
         .agg(
             F.count("*").alias("count"),
             F.avg("value").alias("mean"),

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from metricframes.model import SERIES
+from metricframes.operators.skew import join_salted
+
 DENY = "deny"
 
 _MATCHERS = {
@@ -37,16 +40,32 @@ def apply_rules(
     id decides, and a series that no rule fits is kept. Rows without a kind or name belong to no
     series and are dropped.
     """
+    decided = _decide(observations, rules, max_inlined)
+    kept = decided.where(f"rule.verdict is distinct from '{DENY}'")
+    return kept.select(*observations.columns, "rule.rule_id")
+
+
+def rule_usage(observations: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each rule with the ``n_series`` and ``n_rows`` that it decides; 0 for a dead rule."""
+    series = observations.groupBy(*SERIES).agg(
+        F.count("*").alias("n_rows"), F.min("seq").alias("seq")
+    )
+    usage = (
+        _decide(series, rules, MAX_INLINED_RULES)
+        .groupBy("rule.rule_id")
+        .agg(F.count("*").alias("n_series"), F.sum("n_rows").alias("n_rows"))
+    )
+    return rules.join(usage, "rule_id", "left").fillna(0, ["n_series", "n_rows"])
+
+
+def _decide(observations: DataFrame, rules: DataFrame, max_inlined: int) -> DataFrame:
+    """Add ``rule``, the id and verdict of the deciding rule, to the rows that have a series."""
     rows = observations.where("kind is not null and metric_name is not null")
     rules = rules.where(F.isnotnull("match_text") & F.col("match_on").isin(*_MATCHERS))
     listed = rules.orderBy("rule_id").limit(max_inlined + 1).collect()
     if len(listed) <= max_inlined:
-        decided = rows.withColumn("rule", _first_fitting(listed))
-    else:
-        decided = rows.join(_decide_by_join(rows, rules), ["kind", "metric_name"], "left")
-    return decided.where(f"rule.verdict is distinct from '{DENY}'").select(
-        *observations.columns, "rule.rule_id"
-    )
+        return rows.withColumn("rule", _first_fitting(listed))
+    return join_salted(rows, _decide_by_join(rows, rules), ["kind", "metric_name"], ["seq"], "left")
 
 
 def _first_fitting(rules: list[Row]) -> Column:

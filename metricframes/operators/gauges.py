@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from metricframes.functions.fields import field_maps, no_fields
 from metricframes.functions.names import field_key, group_name
 from metricframes.functions.times import MILLISECOND, window_start
-from metricframes.functions.values import finite, gauge_number, is_finite
+from metricframes.functions.values import gauge_number, is_finite
 from metricframes.model import (
     DEFAULT_PREFIX,
     DEFAULT_TAG,
@@ -68,25 +68,28 @@ def group_gauges(
     as ``names`` saves a pass over the summary.
     """
     point = ["registry_id", "group_name", "report_time"]
+    has_value = " or ".join(f"member.{name} is not null" for name in VALUE_COLUMNS)
+    winners = f"""filter(members, (member, i) ->
+        not get(members, i + 1).field_key <=> member.field_key and ({has_value})) as fields"""
 
-    def to_groups(members: DataFrame, *parts: Column) -> DataFrame:
-        reading = F.max_by(F.struct("field_key", *VALUE_COLUMNS), "metric_name")
+    def to_groups(members: DataFrame, part: Column) -> DataFrame:
+        member = F.struct("field_key", "metric_name", *VALUE_COLUMNS)
         return (
-            members.groupBy(*point, "field_key")
-            .agg(reading.alias("field"))
-            .where(" or ".join(f"field.{name} is not null" for name in VALUE_COLUMNS))
-            .groupBy(*point, *parts)
-            .agg(F.sort_array(F.collect_list("field")).alias("fields"))
-            .select(*point, "fields")
+            members.withColumn("part", part)
+            .repartition(*point, "part")
+            .groupBy(*point, "part")
+            .agg(F.sort_array(F.collect_list(member)).alias("members"))
+            .selectExpr(*point, winners)
         )
 
     if names is None:
         names = split_metric_names(gauges.select("registry_id", "metric_name").distinct())
     groups = split_by_size(split_metric_names(gauges), point[:2], measured_on=names).transform(
-        lambda members: to_groups(members.repartition(*point)),
+        lambda members: to_groups(members, F.lit(0)),
         lambda members: to_groups(members, F.pmod(F.hash("field_key"), PARTS_OF_CROWDED_GROUP)),
     )
-    return groups.rows().select(
+    with_fields = groups.rows().where("size(fields) > 0")
+    return with_fields.select(
         "registry_id",
         F.lit(prefix).alias("measurement"),
         F.col("report_time").alias("point_time"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from metricframes.functions.values import typed_reading, value_columns
 from metricframes.model import GAUGE, KINDS, TIMER, require_kinds
 from metricframes.operators.sequences import explode_range
+from metricframes.sources.folders import checkpoint
 
 ACCEPTED = "accepted"
 REPEAT = "repeat"
@@ -83,18 +84,19 @@ def named(observations: DataFrame, kind: str, ending: str) -> DataFrame:
 def judge_observations(observations: DataFrame) -> DataFrame:
     """Every row with a ``verdict``: ``accepted``, ``repeat`` or the first fault that it has.
 
-    Copies are counted on the map side, so a row delivered a million times is shuffled once per
-    task rather than a million times to one task.
+    Copies are counted on the map side and written out again by many tasks, so a row that was
+    delivered a million times never gathers in one.
     """
     fault = (
-        F.when(F.col("copy") > 1, REPEAT)
-        .when(F.isnull("ts"), "no_time")
+        F.when(F.isnull("ts"), "no_time")
         .when(F.isnull("metric_name"), "no_name")
         .when(F.isnull("kind") | ~F.col("kind").isin(*KINDS), "unknown_kind")
         .when((F.col("kind") != GAUGE) & F.isnull("value_long"), "no_value")
         .when((F.col("kind") == TIMER) & (F.col("value_long") < 0), "negative_duration")
     )
-    counted = observations.groupBy(*observations.columns).count()
-    return explode_range(counted, "copy", F.lit(1), F.col("count")).select(
-        *observations.columns, fault.otherwise(ACCEPTED).alias("verdict")
+    columns = observations.columns
+    counted = checkpoint(observations.groupBy(*columns).count())
+    repeats = explode_range(counted, "copy", F.lit(2), F.col("count"), spread_by=["seq"])
+    return counted.select(*columns, fault.otherwise(ACCEPTED).alias("verdict")).union(
+        repeats.select(*columns, F.lit(REPEAT))
     )

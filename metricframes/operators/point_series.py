@@ -3,12 +3,25 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricframes.functions.fields import field_map, present_fields, writable_fields
+from metricframes.functions.fields import (
+    field_map,
+    has_non_finite_field,
+    present_fields,
+    writable_fields,
+)
+from metricframes.functions.names import short_name
 from metricframes.functions.times import MINUTE, seconds_between, window_number, window_start
-from metricframes.model import COUNTER, FIELD_MAPS, FIELD_TYPES, measurement_name
+from metricframes.model import (
+    COUNTER,
+    DEFAULT_PREFIX,
+    DEFAULT_TAG,
+    FIELD_TYPES,
+    GAUGE,
+    measurement_name,
+)
 from metricframes.operators.points import series_points
 from metricframes.operators.sequences import in_order, previous
-from metricframes.operators.skew import split_by_size
+from metricframes.operators.skew import join_salted, split_by_size
 
 POINT_SERIES = ("registry_id", "measurement", "metric_name")
 
@@ -26,20 +39,19 @@ def changed_points(points: DataFrame, heartbeat: int = COARSE_WINDOW) -> DataFra
         filled = F.map_filter(field_map(field_type), lambda _, value: value.isNotNull())
         return F.sort_array(F.map_entries(filled)).alias(field_type)
 
-    rows = series_points(points).withColumns(
-        {
-            "content": F.struct(*map(entries, FIELD_TYPES)),
-            "window": window_number("point_time", heartbeat),
-        }
-    )
+    compared = {
+        "content": F.struct(*map(entries, FIELD_TYPES)),
+        "window": window_number("point_time", heartbeat),
+    }
     reason = F.expr(
         """case when before is null then 'first'
                 when before.content != content then 'changed'
                 when before.window < window then 'heartbeat' end"""
     )
     return (
-        in_order(split_by_size(rows, POINT_SERIES), "point_time", "point_id")
-        .scan(before=previous(F.struct("content", "window")))
+        in_order(split_by_size(series_points(points), POINT_SERIES), "point_time", "point_id")
+        .transform(lambda rows: rows.withColumns(compared))
+        .scan(before=previous(F.struct(*compared)))
         .rows()
         .select(*points.columns, "metric_name", reason.alias("reason"))
         .where("reason is not null")
@@ -85,7 +97,8 @@ def last_report_per_window(points: DataFrame, window: int = COARSE_WINDOW) -> Da
         return rows.withColumn("latest", F.max("point_time").over(Window.partitionBy(*keys)))
 
     def by_join(rows: DataFrame) -> DataFrame:
-        return rows.join(rows.groupBy(*keys).agg(F.max("point_time").alias("latest")), keys)
+        latest = rows.groupBy(*keys).agg(F.max("point_time").alias("latest"))
+        return join_salted(rows, latest, keys, ["point_id"])
 
     groups = split_by_size(points.withColumn("window", window_number("point_time", window)), keys)
     marked = groups.transform(in_one_task, by_join).rows()
@@ -168,7 +181,6 @@ def field_type_conflicts(points: DataFrame) -> DataFrame:
     return (
         points.where("measurement is not null")
         .select("*", F.posexplode(keys_by_type).alias("type_rank", "keys"))
-        .drop(*FIELD_MAPS)
         .withColumn("field_key", F.explode("keys"))
         .groupBy(*field, "type_rank")
         .agg(
@@ -188,6 +200,29 @@ def field_type_conflicts(points: DataFrame) -> DataFrame:
     )
 
 
+def report_spoilers(points: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """The metrics whose NaN or infinite fields get whole reports refused, and what that costs.
+
+    Only gauges are cleaned before sending, and a report is one request. Per measurement and
+    short name, the result counts the spoilt reports, their registries and all their points.
+    """
+    report = ["registry_id", "point_time"]
+    sent = points.where("measurement is not null and point_time is not null")
+    is_gauge = F.col("measurement").isin(prefix, measurement_name(GAUGE, prefix))
+    name = short_name(F.coalesce(F.col("tags")[DEFAULT_TAG], F.lit(""))).alias("short_name")
+    spoilers = sent.where(~is_gauge & has_non_finite_field()).select(*report, "measurement", name)
+    return (
+        join_salted(spoilers.distinct(), sent.groupBy(*report).count(), report, ["short_name"])
+        .groupBy("measurement", "short_name")
+        .agg(
+            F.count("*").alias("n_reports"),
+            F.count_distinct("registry_id").alias("n_registries"),
+            F.sum("count").alias("n_points_lost"),
+            F.max("point_time").alias("last_time"),
+        )
+    )
+
+
 def shared_series(points: DataFrame) -> DataFrame:
     """The stored series that several registries write into, and how much they collide."""
     stored = ["measurement", "metric_name"]

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from metricframes.functions.fields import (
     any_of,
     field_count,
+    has_non_finite_field,
     has_writable_field,
     present_fields,
     writable_fields,
 )
 from metricframes.functions.units import look_up
-from metricframes.functions.values import is_finite
 from metricframes.model import (
     DEFAULT_PREFIX,
     DEFAULT_TAG,
@@ -86,7 +86,10 @@ def to_points(
 
 
 def to_columnar_points(
-    summary: DataFrame, kind: str | None = None, prefix: str = DEFAULT_PREFIX, tag: str = DEFAULT_TAG
+    summary: DataFrame,
+    kind: str | None = None,
+    prefix: str = DEFAULT_PREFIX,
+    tag: str = DEFAULT_TAG,
 ) -> DataFrame:
     """Like ``to_points``, but every field and label stays a column of its own."""
     points = _of_kind(summary, kind).select(*_identity(prefix, tag), "*")
@@ -138,17 +141,15 @@ def _identity(prefix: str, tag: str) -> list[Column]:
     ]
 
 
-def writable_points(points: DataFrame) -> DataFrame:
-    """The points that a store can take, reduced to their writable fields, with ``n_fields``.
+def is_writable() -> Column:
+    """Whether a store can take a point: it needs a measurement, a time and a writable field."""
+    return F.expr("measurement is not null and point_time is not null") & has_writable_field()
 
-    A point needs a measurement, a time and at least one field.
-    """
-    return (
-        points.where("measurement is not null and point_time is not null")
-        .where(has_writable_field())
-        .withColumns(writable_fields())
-        .withColumn("n_fields", field_count())
-    )
+
+def writable_points(points: DataFrame) -> DataFrame:
+    """The points that a store can take, reduced to their writable fields, with ``n_fields``."""
+    cleaned = points.where(is_writable()).withColumns(writable_fields())
+    return cleaned.withColumn("n_fields", field_count())
 
 
 def series_points(points: DataFrame, tag: str = DEFAULT_TAG) -> DataFrame:
@@ -220,11 +221,7 @@ def judge_points(
         .when(F.isnull("complete"), "unknown_measurement")
         .when(F.coalesce(F.col("tags")[tag], F.lit("")) == "", "no_name")
         .when(~F.col("complete"), "missing_field")
-        .when(F.exists(F.map_values(present_fields("double")), _is_not_finite), "non_finite")
+        .when(has_non_finite_field(), "non_finite")
         .otherwise(OK)
     )
     return points.withColumn("complete", complete).withColumn("verdict", verdict).drop("complete")
-
-
-def _is_not_finite(value: Column) -> Column:
-    return ~is_finite(value)

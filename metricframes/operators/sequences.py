@@ -126,25 +126,37 @@ def in_order(groups: Groups, *order: str) -> Sequences:
     """Order each group by the named columns, ascending."""
 
     def cut_into_slices(rows: DataFrame) -> DataFrame:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranges = rows.repartitionByRange(partitions * SLICES_PER_PARTITION, *groups.keys, *order)
+        n_slices = _shuffle_partitions(rows) * SLICES_PER_PARTITION
+        ranges = rows.repartitionByRange(n_slices, *groups.keys, *order)
         # Range bounds come from a sample, so they are fixed before two branches rely on them.
         return checkpoint(ranges.withColumn("slice", F.spark_partition_id()))
 
     return Sequences(groups.transform(lambda rows: rows, cut_into_slices), order)
 
 
-def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+def explode_range(
+    rows: DataFrame, name: str, first: Column, last: Column, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Repeat each row for every whole number from ``first`` through ``last``, as column ``name``.
 
-    An empty range drops the row. Long ranges are generated in chunks to keep arrays small.
+    An empty range drops the row. Long ranges are generated in chunks to keep arrays small. Where
+    one range may be too long for a task, ``spread_by`` names columns to shuffle the chunks by.
     """
-    return (
+    chunks = (
         rows.withColumns({"range_first": first, "range_last": last})
         .where("range_first <= range_last")
         .selectExpr("*", f"explode(sequence(range_first, range_last, {RANGE_CHUNK})) as chunk")
-        .withColumn(
-            name, F.expr(f"explode(sequence(chunk, least(chunk + {RANGE_CHUNK - 1}, range_last)))")
-        )
-        .drop("range_first", "range_last", "chunk")
     )
+    if spread_by:
+        chunks = _shuffle_widely(chunks, *spread_by, "chunk")
+    numbers = F.expr(f"explode(sequence(chunk, least(chunk + {RANGE_CHUNK - 1}, range_last)))")
+    return chunks.withColumn(name, numbers).drop("range_first", "range_last", "chunk")
+
+
+def _shuffle_widely(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply; a stated width is not coalesced for being small."""
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

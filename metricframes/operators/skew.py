@@ -23,6 +23,8 @@ ROWS_SEEN_AT_LIMIT = 100
 
 MAX_BROADCAST_KEYS = 10_000
 
+SALTS = 16
+
 Plan = Callable[[DataFrame], DataFrame]
 
 
@@ -53,6 +55,10 @@ class Groups:
             lambda rows: rows.repartition(*self.keys).distinct(), lambda rows: rows.distinct()
         )
 
+    def settled(self) -> "Groups":
+        """Checkpoint the crowded part, for plans that pass over it several times."""
+        return self.transform(lambda rows: rows, checkpoint)
+
     def rows(self) -> DataFrame:
         """Both parts as one table."""
         return self.ordinary if self.crowded is None else self.ordinary.unionByName(self.crowded)
@@ -80,6 +86,23 @@ def split_by_size(
     )
 
 
+def join_salted(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join a ``summary`` with few rows per key back to rows in which a key may be very frequent.
+
+    A key's rows are divided by a hash of the columns ``spread_by``. That also lets adaptive
+    execution divide them further, which it never does in a join with an aggregate of the same key.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), SALTS))
+    copies = summary.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) as salt")
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def _crowded_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     limit = max_group_rows(rows.sparkSession)
     fraction = min(1.0, ROWS_SEEN_AT_LIMIT / limit)

@@ -100,7 +100,7 @@ class PointStore(MergedTable):
                 F.inline(field_entries()),
             )
         )
-        self.upsert(load, self._merge(fields), self._merge, touching=timed)
+        self.upsert(load, fields, self._merge, touching=timed)
 
     @staticmethod
     def _merge(fields: DataFrame) -> DataFrame:

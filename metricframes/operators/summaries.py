@@ -110,10 +110,11 @@ def gather_series(observations: DataFrame, schedule: Schedule, options: ReportOp
     rows = usable(observations, *options.kinds).selectExpr(
         *SERIES, "seq", "unix_micros(ts) as micros", *values
     )
-    return split_by_size(rows, SERIES).transform(
+    series = split_by_size(rows, SERIES).transform(
         lambda ordinary: schedule.assign(ordinary).repartition(*SERIES).distinct(),
         lambda crowded: schedule.assign(crowded.distinct()),
     )
+    return series.settled() if options.has_distributions else series
 
 
 def series_states(
@@ -263,11 +264,11 @@ def _distributions(
     if options.scope == DECAYED:
         second = floor_div(F.col("micros"), SECOND)
         samples = _samples(series, second.alias("second"), due.alias("due"))
-        return distributions.describe_steps(samples, distributions.RECENT).rows(), [*keys, "newest"]
+        return distributions.describe_steps(samples, distributions.RECENT), [*keys, "newest"]
     if single_step:
         return distributions.describe_groups(_samples(series), SERIES), list(SERIES)
     samples = _samples(series, F.expr("0L as second"), due.alias("due"))
-    return distributions.describe_steps(samples, distributions.EQUAL).rows(), keys
+    return distributions.describe_steps(samples, distributions.EQUAL), keys
 
 
 def _with_window_distributions(

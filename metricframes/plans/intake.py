@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from metricframes.functions.times import HOUR, micros_between
 from metricframes.model import COUNTER, GAUGE, HISTOGRAM, METER, SERIES, TIMER, VALUE_COLUMNS
 from metricframes.operators import gauges
-from metricframes.operators.filtering import apply_rules
+from metricframes.operators.filtering import apply_rules, rule_usage
 from metricframes.operators.observations import (
     ACCEPTED,
     Metric,
@@ -16,7 +16,6 @@ from metricframes.operators.observations import (
 from metricframes.operators.settings import validate_settings
 from metricframes.operators.stores import SeriesStateTable
 from metricframes.plans.outputs import output_folder, store_by_day
-from metricframes.sources.folders import checkpoint
 from metricframes.sources.replay import time_slices
 from metricframes.sources.tables import read_checked_table, read_table
 
@@ -45,7 +44,7 @@ def observation_intake(
     """
     observations = read_checked_table(spark, data_dir, "observations")
     folder = output_folder(spark, output_dir, "observation_intake")
-    judged = checkpoint(judge_observations(observations))
+    judged = judge_observations(observations)
     is_sound = F.col("verdict") == ACCEPTED
     sound = judged.where(is_sound).drop("verdict")
     accepted = store_by_day(sound, f"{folder}/accepted", "ts", "kind")
@@ -114,6 +113,12 @@ def filter_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_rules(observations, read_table(spark, data_dir, "filter_rules"))
 
 
+def filter_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many series and rows each filter rule decides, which shows dead and shadowed rules."""
+    observations = read_table(spark, data_dir, "observations")
+    return rule_usage(observations, read_table(spark, data_dir, "filter_rules"))
+
+
 def sanitize_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """All gauge rows, with NaN and the infinities replaced by null."""
     readings = read_table(spark, data_dir, "observations").where(F.col("kind") == GAUGE)

@@ -1,6 +1,7 @@
 with present as (
   select point_id, list(field_type || ' ' || field_key) as fields,
-         bool_or(field_key = 'value') as has_value, bool_or(not isfinite(value_double)) as non_finite
+         bool_or(field_key = 'value') as has_value,
+         bool_or(not isfinite(value_double)) as non_finite
   from {{entries}}
   where field_key <> ''
   group by all),
@@ -18,7 +19,8 @@ needs as (
      'needed': ['long count', 'long min', 'long max'] || spread},
     {'measurement': 'SparkMetrics-Meter', 'needed': ['long count'] || rates},
     {'measurement': 'SparkMetrics-Timer',
-     'needed': ['long count', 'double min', 'double max', 'string duration_unit'] || spread || rates}
+     'needed': ['long count', 'double min', 'double max', 'string duration_unit']
+               || spread || rates}
     ], max_depth := 2)
   from sets)
 select point_id,

@@ -1,6 +1,7 @@
 -- Sink settings with their port and period read.
 select *,
-       if(regexp_full_match(prop_port, '[+-]?[0-9]+'), try_cast(prop_port as integer), null) as port,
+       if(regexp_full_match(prop_port, '[+-]?[0-9]+'),
+          try_cast(prop_port as integer), null) as port,
        if(regexp_full_match(coalesce(prop_period, '10'), '[+-]?[0-9]+'),
           try_cast(coalesce(prop_period, '10') as integer), null) as period,
        case translate(coalesce(prop_unit, 'seconds'),

@@ -5,7 +5,8 @@ with marked as (
   from seen),
 shares as (
   select *, [if(slots_since < 0, marks * 0.0,
-                marks / 5 * if(slot = first_slot, 1, 1 - exp(-5 / tau)) * exp(-5 * slots_since / tau))
+                marks / 5 * if(slot = first_slot, 1, 1 - exp(-5 / tau))
+                  * exp(-5 * slots_since / tau))
              for tau in [60, 300, 900]] as share
   from marked),
 summed as (
@@ -27,7 +28,8 @@ select registry_id, kind, metric_name, tick,
        if(abs(m1) < 1e-12, 0, m1) as m1_rate,
        if(abs(m5) < 1e-12, 0, m5) as m5_rate,
        if(abs(m15) < 1e-12, 0, m15) as m15_rate,
-       case kind when 'meter' then 'events/second' when 'timer' then 'calls/second' end as rate_unit,
+       case kind when 'meter' then 'events/second' when 'timer' then 'calls/second' end
+         as rate_unit,
        if(kind = 'timer', 'milliseconds', null) as duration_unit,
        case kind when 'histogram' then 11 when 'meter' then 6 when 'timer' then 17 else 1 end
          as n_fields

@@ -5,7 +5,7 @@ with hours as (
   where kind = 'timer'
   group by all)
 select hour_start,
-       (row_number() over (partition by hour_start order by p99 desc, registry_id, metric_name))::int
+       row_number() over (partition by hour_start order by p99 desc, registry_id, metric_name)::int
          as position,
        registry_id, metric_name, n_samples, p99
 from hours

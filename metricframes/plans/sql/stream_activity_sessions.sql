@@ -1,6 +1,7 @@
 with pauses as (
   select *, epoch_us(received_at)
-            - epoch_us(lag(received_at) over (partition by registry_id order by received_at)) as pause
+            - epoch_us(lag(received_at) over (partition by registry_id order by received_at))
+           as pause
   from (select distinct seq, registry_id, received_at from observations)),
 numbered as (
   select *, count(*) filter (pause > 30000000)

@@ -49,6 +49,11 @@ def field_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_series.field_type_conflicts(_points(spark, data_dir))
 
 
+def report_spoilers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics whose NaN or infinite fields get whole reports refused, and the points lost."""
+    return point_series.report_spoilers(_points(spark, data_dir))
+
+
 def shared_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored series that several processes write into, as the name is the only tag."""
     return point_series.shared_series(_points(spark, data_dir))

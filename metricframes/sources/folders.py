@@ -42,6 +42,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, whose true size Spark can plan joins by."""
+    path = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return read_folder(rows.sparkSession, path, rows.schema)
+
+
 def write_partitions(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
     """Write a partitioned Parquet table and return it as stored.
 

@@ -49,7 +49,7 @@ class MergedTable:
     def upsert(
         self, load: str, changes: DataFrame, merge: Rewrite, touching: DataFrame | None = None
     ) -> None:
-        """Merge ``changes``, one row per key, into the table.
+        """Merge ``changes`` into the table.
 
         ``merge`` gets stored rows together with the changes and reduces them to one row per key.
         ``touching`` names, in its partition column, the partitions that the changes can fall
@@ -58,7 +58,7 @@ class MergedTable:
 
         def merged(stored: DataFrame) -> DataFrame:
             if not exists(self._spark, f"{self._path}/rows"):
-                return changes
+                return merge(changes)
             if touching is not None:
                 touched = touching.agg(F.collect_set(self._partition_column)).first()[0]
                 stored = stored.where(F.col(self._partition_column).isin(touched))

@@ -81,7 +81,7 @@ class MeterRates(_SeriesTableJob):
         series = Window.partitionBy(*_SERIES)
         merged = (
             rows.withColumns(
-                {"since": F.min("first_slot").over(series), "until": F.max("last_slot").over(series)}
+                dict(since=F.min("first_slot").over(series), until=F.max("last_slot").over(series))
             )
             .groupBy(*_SERIES, "since", "until")
             .agg(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from metricframes.sinks.delivery import Destination, WriteOptions, write_points
+from metricframes.sources.tables import spread
 from metricframes.streaming.job import StreamJob
 
 
@@ -27,4 +28,4 @@ class PointDelivery(StreamJob):
         self.options = options
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        write_points(batch, self.destination, self.options)
+        write_points(spread(batch), self.destination, self.options)

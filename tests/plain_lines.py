@@ -44,7 +44,8 @@ def assert_spells(line: str, point: dict) -> None:
         else:
             spelling = str(value).lower() if type(value) is bool else f"{value}i"
         patterns.append(f"{re.escape(escaped(key, ', ='))}={spelling}")
-    whole = f"{re.escape(series_key(point))} {','.join(patterns)} {epoch_millis(point['point_time'])}"
+    millis = epoch_millis(point["point_time"])
+    whole = f"{re.escape(series_key(point))} {','.join(patterns)} {millis}"
     match = re.fullmatch(whole, line)
     assert match, (line, point)
     assert list(map(float, match.groups())) == doubles

@@ -158,7 +158,8 @@ def test_templates_mask_ids_and_keep_metrics_apart(spark):
 
 def test_templates_account_for_every_name(spark, data_dir):
     observed = [row["metric_name"] for row in stored_rows(data_dir, "observations")]
-    tagged = [(row["tags"] or {}).get("metricsTag") for row in stored_rows(data_dir, "metric_points")]
+    points = stored_rows(data_dir, "metric_points")
+    tagged = [(point["tags"] or {}).get("metricsTag") for point in points]
     rows = rows_of(analyses.metric_name_templates(spark, data_dir))
     assert len(rows) < sum(row["n_names"] for row in rows) == len({*observed, *tagged} - {None})
     assert sum(row["n_observations"] for row in rows) == len(observed) - observed.count(None)

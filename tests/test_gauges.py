@@ -49,7 +49,7 @@ def test_the_last_colliding_name_wins_before_values_are_cleaned(spark):
 
 def test_any_table_can_be_reported_as_metrics(spark):
     log = spark.createDataFrame(
-        [(1, at(1), "GET", 40, {"a": 1}), (2, at(2), "GET", None, {"b": 2}), (3, None, "PUT", 9, {})],
+        [(1, at(1), "GET", 40, {}), (2, at(2), "GET", None, {"b": 2}), (3, None, "PUT", 9, {})],
         "id bigint, time timestamp, verb string, size int, extra map<string, int>",
     )
     metrics = [

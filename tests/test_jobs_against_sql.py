@@ -10,6 +10,7 @@ JOBS = all_jobs()
 
 JOBS_WITH_A_PLAN_FOR_CROWDED_GROUPS = [
     "app_timer_percentiles",
+    "best_effort_delivery",
     "change_only_points",
     "count_increase",
     "downsample_points",

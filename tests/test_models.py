@@ -46,7 +46,7 @@ def test_the_forecast_beats_the_previous_minute_on_held_out_processes(spark, lar
 
 
 @pytest.mark.parametrize(("registry_id", "predicted"), [(4, 0.3), (5, 0.5)])
-def test_a_case_needs_three_minutes_before_it_and_may_be_the_only_one(spark, registry_id, predicted):
+def test_a_case_needs_three_earlier_minutes_and_may_be_the_only_one(spark, registry_id, predicted):
     loads = [(0, 0.1), (60, 0.2), (120, 0.3), (180, 0.4), (181, 0.6), (240, math.nan), (300, 0.9)]
     updates = [(time, "gauge", "a.jvm.cpu.load", load, registry_id) for time, load in loads]
     [case] = rows_of(models.train_load_forecast(observations(spark, updates)).scored)

@@ -144,7 +144,8 @@ def test_lines_of_a_report_equal_the_lines_of_its_points(spark, awkward_dir):
 
 
 def test_gauges_without_a_value_give_no_line(example):
-    lines = [row["line"] for row in rows_of(mf.report_lines(mf.periodic_report(example, end=at(30))))]
+    report = mf.periodic_report(example, end=at(30))
+    lines = [row["line"] for row in rows_of(mf.report_lines(report))]
     assert len(lines) == 22
     assert {
         f"SparkMetrics-Gauge,metricsTag=jvm.heap.usage value=0.5 {START_MILLIS + 10_000}",
@@ -212,7 +213,8 @@ def model_decayed(samples: list[tuple[float, int]], tick: float) -> dict:
 def test_worked_distributions(spark, samples, scope, mean, stddev, quantiles):
     table = observations(spark, [(time, "histogram", "h", value) for time, value in samples])
     [row] = rows_of(mf.snapshot(table, at(70), mf.ReportOptions(["histogram"], scope)))
-    assert [row[name] for name in ("mean", "stddev", *QUANTILES)] == approx([mean, stddev, *quantiles])
+    assert (row["mean"], row["stddev"]) == approx((mean, stddev))
+    assert [row[name] for name in QUANTILES] == quantiles
 
 
 def test_decayed_distributions_over_all_magnitudes_and_before_1970(spark, configure, either_plan):
@@ -262,7 +264,8 @@ def assert_rates_follow_the_recurrence(spark, marks: list[tuple[float, int]], pe
 def test_rates_stay_exact_over_thirty_days(spark):
     chance = Random(2)
     days = [0, 1, 2, 9, 10, 29]
-    marks = [(86_400 * (chance.choice(days) + chance.random()), chance.randrange(9)) for _ in range(900)]
+    times = [86_400 * (chance.choice(days) + chance.random()) for _ in range(900)]
+    marks = [(time, chance.randrange(9)) for time in times]
     assert_rates_follow_the_recurrence(spark, marks, period=600)
 
 
@@ -281,4 +284,5 @@ def test_a_period_in_nanoseconds_is_not_rounded(spark):
         [(1, at(0), at(3), 1_000_000_001)],
         "registry_id bigint, started_at timestamp, stopped_at timestamp, period_nanos bigint",
     )
-    assert history(rows_of(mf.counter_summary(table, mf.Timetable(timetable))), "c", "count") == [1, 11]
+    rows = rows_of(mf.counter_summary(table, mf.Timetable(timetable)))
+    assert history(rows, "c", "count") == [1, 11]

@@ -120,7 +120,8 @@ def test_reservoirs_are_full_recent_and_unchanged(spark, data_dir, either_plan):
         assert len(inside) == min(len(rows), 1_028)
         assert all(kept[row["seq"]].items() <= row.items() for row in inside)
         oldest_kept = min(row["ts"] for row in inside)
-        ahead = [(row["ts"] - oldest_kept).total_seconds() for row in rows if row["seq"] not in kept]
+        dropped = [row["ts"] for row in rows if row["seq"] not in kept]
+        ahead = [(time - oldest_kept).total_seconds() for time in dropped]
         assert max(ahead, default=0) <= 2_400
 
 
@@ -134,4 +135,5 @@ def test_a_reservoir_favours_recent_rows_as_drawing_by_weight_does(spark):
     kept = sorted(row["seq"] for row in rows_of(decaying_reservoirs(table, size)))
     found = sum(seq <= len(times) - size for seq in kept)
     assert abs(found - np.mean(n_older)) < 4 * np.std(n_older)
-    assert sorted(row["seq"] for row in rows_of(decaying_reservoirs(table.repartition(7), size))) == kept
+    drawn_again = rows_of(decaying_reservoirs(table.repartition(7), size))
+    assert sorted(row["seq"] for row in drawn_again) == kept

@@ -28,7 +28,7 @@ def points(spark, *rows: dict):
 
 @pytest.fixture
 def interrupted_publish(monkeypatch):
-    """Make the next publication stop at its worst: a partition replaced by only part of its rows."""
+    """Make the next publication stop at its worst: with only part of a partition in place."""
     publish = merged_table.write_partitions
 
     def half_publish(rows, path, *partition_columns):
@@ -109,7 +109,8 @@ def test_intake_fails_on_a_missing_or_mistyped_column(spark, awkward_dir, tmp_pa
 
 
 def test_an_interrupted_load_is_finished_and_counted_once(spark, tmp_path, interrupted_publish):
-    first = observations(spark, [(5, "counter", "a", 1), (5, "counter", "b", 2), (5, "gauge", "g", 7)])
+    counted = [(5, "counter", "a", 1), (5, "counter", "b", 2)]
+    first = observations(spark, [*counted, (5, "gauge", "g", 7)])
     second = observations(spark, [(9, "counter", "a", 10), (1, "gauge", "g", "older")])
     SeriesStateTable(spark, str(tmp_path)).add("first", first)
     interrupted_publish()
@@ -132,7 +133,7 @@ def test_a_point_load_overwrites_by_field_and_leaves_other_days_alone(spark, tmp
     assert folders(tmp_path, "rows/point_day=2024-01-02/*") == untouched
     assert folders(tmp_path, "staging/load-*") == []
     fields = store.read().select("point_id", "field_key", "value_long", "value_string").collect()
-    assert sorted(map(tuple, fields)) == [(5, "b", 1, None), (6, "a", 1, None), (7, "a", None, "new")]
+    assert sorted(fields) == [(5, "b", 1, None), (6, "a", 1, None), (7, "a", None, "new")]
 
 
 def test_the_point_store_is_the_same_however_it_is_loaded(spark, awkward_dir):

@@ -60,9 +60,12 @@ def test_ticks_are_emitted_as_they_close_and_never_revised(spark, feed, folder,
     def job():
         requests = mf.WriteOptions(mf.RecordingTransport(str(tmp_path / "requests")))
         store = mf.Destination("http://store.invalid")
-        return mf.ReportStream(spark, folder, 10, "seconds", 0, destination=store, write_options=requests)
+        return mf.ReportStream(
+            spark, folder, lateness_seconds=0, destination=store, write_options=requests
+        )
 
-    job().catch_up(feed(*ALL_KINDS, (29, "counter", "jobs.active", 0), (31, "gauge", "state", "UP")))
+    later = [(29, "counter", "jobs.active", 0), (31, "gauge", "state", "UP")]
+    job().catch_up(feed(*ALL_KINDS, *later))
     in_batch = mf.periodic_report(observations(spark, ALL_KINDS), end=at(30))
     assert_same_rows(job().result().select(*in_batch.columns).toArrow(), in_batch.toArrow())
 
@@ -74,7 +77,7 @@ def test_ticks_are_emitted_as_they_close_and_never_revised(spark, feed, folder,
     assert recorded_points(spark, str(tmp_path / "requests")).count() == 22 + 7
 
 
-def test_a_stream_equals_the_batch_report_at_a_period_shorter_than_a_slot(spark, awkward_dir, tmp_path):
+def test_a_stream_equals_the_batch_report_at_a_short_period(spark, awkward_dir, tmp_path):
     source = mf.read_table(spark, awkward_dir, "observations").where(
         "registry_id = 3 and received_at <= ts + interval 1 minute"
     )
@@ -112,7 +115,7 @@ def test_scopes_that_need_all_history_are_refused(spark, folder):
         mf.ReportStream(spark, folder, options=mf.ReportOptions(scope="lifetime"))
 
 
-def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, feed, folder, fail_before_commit):
+def test_a_batch_that_fails_after_writing_counts_once(spark, feed, folder, fail_before_commit):
     TimerWindows(spark, folder).catch_up(feed((1, "timer", "t", 1), (130, "timer", "t", 2)))
     fail_before_commit()
     stream = feed((131, "timer", "t", 3), (100, "timer", "t", 9, 1, 61), (250, "timer", "t", 4))
@@ -127,7 +130,7 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, feed, fold
     assert [row["value_long"] for row in rows_of(resumed.late_rows())] == [9]
 
 
-def test_an_alert_is_stored_open_and_updated_when_it_closes(spark, feed, folder, fail_before_commit):
+def test_an_alert_is_stored_open_and_updated_on_closing(spark, feed, folder, fail_before_commit):
     def alerts():
         rows = rows_of(CpuAlerts(spark, folder).result())
         return [(r["opened_at"], r["closed_at"], r["n_readings"], r["peak"]) for r in rows]
