@@ -2,19 +2,30 @@
 
 from pyspark.sql import SparkSession
 
+# Settings that suit these jobs anywhere. No result depends on them.
+RECOMMENDED_SETTINGS = {
+    # Reports fall into a few day folders, which need not be sorted apart before writing.
+    "spark.sql.maxConcurrentOutputFileWriters": 16,
+    # Small shuffle partitions can still be much work, as idle reports multiply their rows.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.codegen.cache.maxEntries": 1_000,
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     """Start a local session. On a cluster, pass the jobs the session that you already have."""
-    spark = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("metricframes")
-        .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", cores)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    one_machine = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("metricframes")
+    spark = builder.config(map=RECOMMENDED_SETTINGS | one_machine).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
