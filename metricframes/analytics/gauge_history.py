@@ -149,7 +149,10 @@ def gauge_correlation(
     second = tiled.selectExpr(
         *minute, "explode(sequence(0L, tiles - 1)) as tile", "metric_name as name_b", "number as b"
     )
-    pearson = F.expr("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))")
+    pearson = F.when(
+        F.expr("min(a) < max(a) and min(b) < max(b)"),
+        F.expr("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"),
+    )
     return (
         first.join(second, [*minute, "tile"])
         .where("name_a < name_b")

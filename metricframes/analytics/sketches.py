@@ -15,7 +15,7 @@ from metricframes.operators.skew import split_by_size
 RESERVOIR_SIZE = 1028
 
 # A crowded series' reservoir is drawn as a tournament: first in this many heats, then in fewer.
-RESERVOIR_HEATS = (262_144, 4_096, 64)
+RESERVOIR_HEATS = (4_096, 64)
 
 
 def approx_timer_percentiles(observations: DataFrame, rank_error: float = 0.0002) -> DataFrame:

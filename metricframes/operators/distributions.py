@@ -134,6 +134,7 @@ def _by_sorting(samples: DataFrame, keys: Sequence[str], extras: Sequence[Column
             "* except (sorted)",
             *(f"sorted[int(n_samples * {q} div 1000)] as {name}" for name, q in QUANTILES.items()),
         )
+        .transform(_without_rounding_noise)
     )
 
 
@@ -157,9 +158,13 @@ def _summarise(samples: DataFrame, keys: list[str], decay: Decay) -> DataFrame:
 
 def _with_fields(summaries: DataFrame, keys: list[str]) -> DataFrame:
     picks = [f"picks[{index}] as {name}" for index, name in enumerate(ORDER_FIELDS)]
-    return summaries.selectExpr(
-        *keys, "step", "newest", "weight", "mean", "stddev", *picks
-    ).withColumns(
+    moments = ["weight", "mean", "stddev"]
+    return _without_rounding_noise(summaries.selectExpr(*keys, "step", "newest", *moments, *picks))
+
+
+def _without_rounding_noise(described: DataFrame) -> DataFrame:
+    """Keep the mean within the extremes, and give equal samples a spread of exactly 0."""
+    return described.withColumns(
         {
             "mean": F.expr("least(greatest(mean, double(min)), double(max))"),
             "stddev": F.expr("if(min = max, 0D, stddev)"),

@@ -159,13 +159,14 @@ def series_points(points: DataFrame, tag: str = DEFAULT_TAG) -> DataFrame:
     )
 
 
-def combine_points(*points: DataFrame, ordered: bool = False) -> DataFrame:
+def combine_points(
+    *points: DataFrame, ordered: bool = False, prefix: str = DEFAULT_PREFIX, tag: str = DEFAULT_TAG
+) -> DataFrame:
     """Concatenate points tables, keeping duplicates; sorted into sending order if asked."""
     combined = reduce(DataFrame.unionByName, points)
     if not ordered:
         return combined
-    order = _sending_order(DEFAULT_PREFIX, DEFAULT_TAG)
-    return combined.orderBy("point_time", "registry_id", *order.values())
+    return combined.orderBy("point_time", "registry_id", *_sending_order(prefix, tag).values())
 
 
 def number_points(

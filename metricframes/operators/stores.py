@@ -120,7 +120,10 @@ class RetainedPoints(MergedTable):
     def add(self, load: str, points: DataFrame) -> None:
         """Store the points that belong to a series. A stored ``point_id`` is not added again."""
         dated = series_points(points).withColumn("point_day", utc_day("point_time"))
-        self.upsert(load, dated, lambda rows: rows.dropDuplicates(["point_id"]), touching=dated)
+        if self.is_new():
+            self.rewrite(load, lambda stored: dated)
+        else:
+            self.upsert(load, dated, lambda rows: rows.dropDuplicates(["point_id"]), touching=dated)
 
     def compact(self, window: int = COARSE_WINDOW) -> None:
         """Keep the newest day whole, and of older days each series' last report per window."""

@@ -248,12 +248,12 @@ def _continue(carried: DataFrame, cells: DataFrame, options: ReportOptions) -> D
     )
 
 
-def _samples(series: Groups, *columns: Column | str) -> Groups:
-    return series.transform(
-        lambda rows: rows.where(f"kind in {SAMPLED_KINDS}").select(
-            *SERIES, "step", F.expr("value_long as value"), *columns
-        )
-    )
+def _samples(series: Groups, options: ReportOptions, *columns: Column | str) -> Groups:
+    # Without a needless filter, the samples reuse the very shuffle that feeds the cells.
+    if options.covers(GAUGE, COUNTER, METER):
+        series = series.transform(lambda rows: rows.where(f"kind in {SAMPLED_KINDS}"))
+    value = F.col("value_long").alias("value")
+    return series.transform(lambda rows: rows.select(*SERIES, "step", value, *columns))
 
 
 def _distributions(
@@ -263,11 +263,11 @@ def _distributions(
     keys = [*SERIES, "step"]
     if options.scope == DECAYED:
         second = floor_div(F.col("micros"), SECOND)
-        samples = _samples(series, second.alias("second"), due.alias("due"))
+        samples = _samples(series, options, second.alias("second"), due.alias("due"))
         return distributions.describe_steps(samples, distributions.RECENT), [*keys, "newest"]
     if single_step:
-        return distributions.describe_groups(_samples(series), SERIES), list(SERIES)
-    samples = _samples(series, F.expr("0L as second"), due.alias("due"))
+        return distributions.describe_groups(_samples(series, options), SERIES), list(SERIES)
+    samples = _samples(series, options, F.expr("0L as second"), due.alias("due"))
     return distributions.describe_steps(samples, distributions.EQUAL), keys
 
 
@@ -277,7 +277,7 @@ def _with_window_distributions(
     """Describe the samples within the span before each report; without any, all fields are 0."""
     keys = [*SERIES, "step"]
     expired = schedule.step_after(F.col("micros") + round(options.span_seconds * SECOND))
-    in_span = _samples(series, "micros").transform(
+    in_span = _samples(series, options, "micros").transform(
         lambda samples: explode_range(samples, "step", F.col("step"), expired - 1)
     )
     described = distributions.describe_groups(in_span, keys)

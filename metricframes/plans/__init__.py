@@ -15,7 +15,7 @@ _SQL = files(__name__) / "sql"
 _INCLUDE = re.compile(r"\{\{(\w+)}}")
 
 
-def reference_sql(job: str) -> str:
+def result_sql(job: str) -> str:
     """The SQL that states a job's result, with each ``{{name}}`` from ``sql/shared`` filled in."""
 
     def expanded(source) -> str:
@@ -27,6 +27,6 @@ def reference_sql(job: str) -> str:
     return expanded(_SQL / f"{job}.sql")
 
 
-def jobs_with_reference_sql() -> list[str]:
+def jobs_with_sql() -> list[str]:
     """The names of the jobs whose result is stated in SQL."""
     return sorted(f.name.removesuffix(".sql") for f in _SQL.iterdir() if f.name.endswith(".sql"))

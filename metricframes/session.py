@@ -17,7 +17,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     """Start a local session. On a cluster, pass the jobs the session that you already have."""
     one_machine = {
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.shuffle.partitions": cores,

@@ -1,7 +1,6 @@
 """A stand-in receiver that keeps requests in a folder, for dry runs and audits."""
 
 import gzip
-import os
 import re
 import uuid
 
@@ -16,7 +15,7 @@ from metricframes.functions.line_format import NAME_SPECIALS, STRING_PATTERN, te
 from metricframes.operators.lines import split_lines
 from metricframes.operators.payloads import unpack_lines
 from metricframes.sinks.transport import Refused, Request, Transport
-from metricframes.sources.folders import read_folder
+from metricframes.sources.folders import full_uri, read_folder
 
 # What is kept of a request. The password is not.
 _RECORD = pa.schema(
@@ -42,12 +41,14 @@ _LINE_WITH_NON_FINITE_FIELD = re.compile(
 class RecordingTransport(Transport):
     """Records requests in ``folder``. Like a store, it refuses NaN and infinite fields.
 
-    Each task writes one Parquet file, which appears when the task ends. A retried task replaces
-    the file of its earlier attempt.
+    All executors must reach the folder. Each task writes one Parquet file, which appears when the
+    task ends; a retried task replaces the file of its earlier attempt.
     """
 
     def __init__(self, folder: str):
-        self.folder = folder if re.match(r"\w+:/", folder) else os.path.abspath(folder)
+        spark = SparkSession.getActiveSession()
+        uri = folder if spark is None else full_uri(spark, folder)
+        self.folder = re.sub(r"\As3a:", "s3:", uri)
         self._run = uuid.uuid4().hex
         self._records: list[dict] = []
         self._buffered_bytes = 0

@@ -41,6 +41,11 @@ class MergedTable:
         self._finish_staged_load()
         return read_folder(self._spark, f"{self._path}/rows", self._schema)
 
+    def is_new(self) -> bool:
+        """Whether the table has yet to take its first load."""
+        self._finish_staged_load()
+        return not exists(self._spark, f"{self._path}/rows")
+
     def has_load(self, load: str) -> bool:
         """Whether the load with this name has been applied."""
         self._finish_staged_load()
@@ -57,7 +62,7 @@ class MergedTable:
         """
 
         def merged(stored: DataFrame) -> DataFrame:
-            if not exists(self._spark, f"{self._path}/rows"):
+            if self.is_new():
                 return merge(changes)
             if touching is not None:
                 touched = touching.agg(F.collect_set(self._partition_column)).first()[0]

@@ -9,7 +9,7 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, memory="6g")
+    session = local_session(cores=2, memory="4g")
     yield session
     session.stop()
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from metricframes.plans import jobs_with_reference_sql, reference_sql
+from metricframes.plans import jobs_with_sql, result_sql
 from metricframes.plans.catalog import all_jobs
 from tests.comparison import assert_same_rows, run_sql
 
@@ -37,12 +37,12 @@ JOBS_WITH_A_PLAN_FOR_CROWDED_GROUPS = [
 
 
 def assert_matches_sql(spark, job: str, data_dir: str) -> None:
-    expected = run_sql(reference_sql(job), data_dir)
+    expected = run_sql(result_sql(job), data_dir)
     assert expected.num_rows > 0
     assert_same_rows(JOBS[job](spark, data_dir).toArrow(), expected)
 
 
-@pytest.mark.parametrize("job", jobs_with_reference_sql())
+@pytest.mark.parametrize("job", jobs_with_sql())
 def test_job_matches_its_sql(spark, data_dir, job):
     assert_matches_sql(spark, job, data_dir)
 

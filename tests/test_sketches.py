@@ -10,7 +10,7 @@ import pytest
 
 from metricframes.analytics.sketches import decaying_reservoirs
 from metricframes.model import KINDS
-from metricframes.plans import analyses, reference_sql
+from metricframes.plans import analyses, result_sql
 from tests.builders import arrow_table, observation, observations, rows_of, stored_rows
 from tests.comparison import assert_same_rows, run_sql
 
@@ -103,7 +103,7 @@ def test_name_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_heavy_names_are_found_among_many_light_ones(spark, busy_dir):
-    expected = run_sql(reference_sql("heavy_metric_names"), busy_dir)
+    expected = run_sql(result_sql("heavy_metric_names"), busy_dir)
     assert expected.num_rows > 5
     assert_same_rows(analyses.heavy_metric_names(spark, busy_dir).toArrow(), expected)
 

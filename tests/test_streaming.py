@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 import metricframes as mf
-from metricframes.plans import reference_sql, replays
+from metricframes.plans import replays, result_sql
 from metricframes.plans.intake import task_metrics
 from metricframes.sinks.recording import recorded_points
 from metricframes.sources.replay import even_loads, land
@@ -110,6 +110,28 @@ def test_samples_beyond_the_horizon_are_forgotten(spark, feed, folder, tmp_path)
     assert sorted(row.value_long for row in spark.read.parquet(str(held)).collect()) == [2, 3]
 
 
+@pytest.mark.parametrize(
+    ("retire_after_seconds", "counts"), [(None, [1] * 10 + [3]), (30, [1, 2])]
+)
+def test_a_registry_that_speaks_again_after_a_silence(
+    spark, feed, folder, retire_after_seconds, counts
+):
+    options = mf.ReportOptions(["counter"])
+    job = mf.ReportStream(spark, folder, options=options, retire_after_seconds=retire_after_seconds)
+    job.catch_up(feed((1, "counter", "c", 1), (90, "gauge", "clock", 0)))
+    job.finish(feed((101, "counter", "c", 2)))
+    assert [row["count"] for row in rows_of(job.result().orderBy("report_time"))] == counts
+
+
+def test_a_started_stream_reports_until_it_is_stopped(spark, feed, folder):
+    job = mf.ReportStream(spark, folder, options=mf.ReportOptions(["counter"]))
+    query = job.start(feed((1, "counter", "c", 1), (25, "counter", "c", 2)), "1 second")
+    query.processAllAvailable()
+    job.stop()
+    assert not query.isActive
+    assert [row["count"] for row in rows_of(job.result())] == [1]
+
+
 def test_scopes_that_need_all_history_are_refused(spark, folder):
     with pytest.raises(ValueError, match="lifetime"):
         mf.ReportStream(spark, folder, options=mf.ReportOptions(scope="lifetime"))
@@ -184,7 +206,7 @@ def test_a_session_survives_a_pause_of_exactly_the_gap_across_a_restart(spark, f
 @pytest.mark.parametrize("n_runs", [1, 4])
 def test_the_number_of_restarts_changes_nothing(spark, small_dir, job, n_runs):
     result = getattr(replays, job)(spark, small_dir, n_runs=n_runs)
-    assert_same_rows(result.toArrow(), run_sql(reference_sql(job), small_dir))
+    assert_same_rows(result.toArrow(), run_sql(result_sql(job), small_dir))
 
 
 def test_the_report_tells_how_many_rows_were_late(spark, tmp_path):
