@@ -222,7 +222,7 @@ def _settle_more_bits(
     target = [*keys, "report", "newest", "field"]
     ascending = Window.partitionBy(*target).orderBy("longer")
     return (
-        candidates.join(wanted, [*keys, "prefix"])
+        join_salted(candidates, wanted, [*keys, "prefix"], ["longer"])
         .where(f"step <= report and newest - second between 0 and {decay.horizon}")
         .groupBy(*target, "rank", "longer")
         .agg(F.sum(F.col("count") * decay.weight("newest - second")).alias("weight"))

@@ -5,17 +5,18 @@ slices by range partitioning. The window runs within each slice, then once more
 row per slice, and the two results are combined.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from metricframes.operators.skew import Groups, Plan
+from metricframes.operators.skew import Groups, Plan, max_group_rows
 from metricframes.sources.folders import checkpoint
 
-# More slices than shuffle partitions, so that hashing the slices leaves no partition idle.
-SLICES_PER_PARTITION = 4
+# A task gets several slices, so that hashing them gives all tasks about the same share.
+SLICES_PER_TASK = 4
 
 # The longest array that ``explode_range`` builds.
 RANGE_CHUNK = 4_096
@@ -126,7 +127,8 @@ def in_order(groups: Groups, *order: str) -> Sequences:
     """Order each group by the named columns, ascending."""
 
     def cut_into_slices(rows: DataFrame) -> DataFrame:
-        n_slices = _shuffle_partitions(rows) * SLICES_PER_PARTITION
+        tasks_needed = math.ceil(groups.estimated_crowded_rows / max_group_rows(rows.sparkSession))
+        n_slices = min(tasks_needed, _shuffle_partitions(rows)) * SLICES_PER_TASK
         ranges = rows.repartitionByRange(n_slices, *groups.keys, *order)
         # Range bounds come from a sample, so they are fixed before two branches rely on them.
         return checkpoint(ranges.withColumn("slice", F.spark_partition_id()))

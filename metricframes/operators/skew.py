@@ -34,7 +34,8 @@ class Groups:
 
     keys: tuple[str, ...]
     ordinary: DataFrame
-    crowded: DataFrame | None
+    crowded: DataFrame | None = None
+    estimated_crowded_rows: float = 0
 
     def transform(self, plan: Plan, crowded_plan: Plan | None = None) -> "Groups":
         """Apply ``plan`` to both parts, or ``crowded_plan`` to the crowded one if it is given."""
@@ -77,13 +78,15 @@ def split_by_size(
     This runs one light job, which reads only the key columns of ``rows``, or of ``measured_on``
     where another table tells the sizes more cheaply.
     """
-    keys = list(keys)
-    crowded = _crowded_keys(rows if measured_on is None else measured_on, keys)
-    if crowded is None:
-        return Groups(tuple(keys), rows, None)
-    return Groups(
-        tuple(keys), rows.join(crowded, keys, "left_anti"), rows.join(crowded, keys, "left_semi")
-    )
+    keys, limit = list(keys), max_group_rows(rows.sparkSession)
+    fraction = min(1.0, ROWS_SEEN_AT_LIMIT / limit)
+    measured = (rows if measured_on is None else measured_on).select(*keys)
+    sizes = measured.sample(fraction, seed=0).groupBy(*keys).count()
+    crowded, rows_seen = _fix_keys(sizes.where(f"count > {limit * fraction}"))
+    if not rows_seen:
+        return Groups(tuple(keys), rows)
+    parts = (rows.join(crowded, keys, how) for how in ("left_anti", "left_semi"))
+    return Groups(tuple(keys), *parts, estimated_crowded_rows=rows_seen / fraction)
 
 
 def join_salted(
@@ -103,14 +106,13 @@ def join_salted(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
-def _crowded_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    limit = max_group_rows(rows.sparkSession)
-    fraction = min(1.0, ROWS_SEEN_AT_LIMIT / limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    crowded = sizes.where(f"count > {limit * fraction}").drop("count")
-    listed = crowded.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+def _fix_keys(sizes: DataFrame) -> tuple[DataFrame | None, int]:
+    """The keys as a table that stays the same, broadcast if it is short, and their total count."""
+    listed = sizes.limit(MAX_BROADCAST_KEYS + 1).toArrow()
     if listed.num_rows == 0:
-        return None
+        return None, 0
     if listed.num_rows <= MAX_BROADCAST_KEYS:
-        return F.broadcast(rows.sparkSession.createDataFrame(listed, crowded.schema))
-    return checkpoint(crowded)
+        keys = sizes.sparkSession.createDataFrame(listed, sizes.schema).drop("count")
+        return F.broadcast(keys), sum(listed["count"].to_pylist())
+    sizes = checkpoint(sizes)
+    return sizes.drop("count"), sizes.agg(F.sum("count")).first()[0]

@@ -1,6 +1,8 @@
 """The life cycle that all streaming jobs share: start, stop, resume and finish."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -48,18 +50,39 @@ class StreamJob(ABC):
         """Catch up with an input that has ended, and flush whatever is still open."""
         self.catch_up(stream)
 
+    def query_settings(self) -> dict[str, object]:
+        """Settings for the query, where the session leaves them unset.
+
+        Spark never resizes a stateful shuffle, so it starts as wide as the cluster.
+        """
+        return {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
+
     def _start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        self._query = (
+        writer = (
             self.prepare(stream)
             .writeStream.foreachBatch(self.process)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with _defaults(stream.sparkSession, self.query_settings()):
+            self._query = writer.start()
         return self._query
 
 
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Fill in unset settings for a moment: a query keeps those that it starts with."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 class UpsertJob(StreamJob):
     """A job that keeps a table current by merging each batch into it exactly once."""
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from metricframes.sources.folders import make_folder, read_folder, write_partitions
 from metricframes.sources.replay import land
@@ -66,12 +65,5 @@ class ActivitySessions(StreamJob):
         """The closed sessions."""
         return read_folder(self.spark, f"{self.folder}/sessions", self.SCHEMA).drop("batch_id")
 
-    def _start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """A query keeps the settings that it starts with, so the session's are put back."""
-        settings = stream.sparkSession.conf
-        before = settings.get(_MERGE_BEFORE_SHUFFLE)
-        settings.set(_MERGE_BEFORE_SHUFFLE, "true")
-        try:
-            return super()._start(stream, **trigger)
-        finally:
-            settings.set(_MERGE_BEFORE_SHUFFLE, before)
+    def query_settings(self) -> dict[str, object]:
+        return super().query_settings() | {_MERGE_BEFORE_SHUFFLE: True}
