@@ -38,7 +38,7 @@ def delivery_accounting(attempts: DataFrame, settings: DataFrame) -> DataFrame:
     )
     hour_start = window_start("report_time", HOUR).alias("hour_start")
     return (
-        with_host(reports, settings)
+        with_host(reports, settings, spread_by="report_time")
         .groupBy("host_name", "database_name", hour_start)
         .agg(
             F.expr("count(*) as n_reports"),

@@ -33,9 +33,9 @@ def assign_templates(names: DataFrame, min_ids: int = 3, min_words: int = 50) ->
     """Add a ``template`` to distinct names: the name with ``*`` for each segment that is an id.
 
     Two kinds of evidence make a segment an id. One that looks generated is an id once ``min_ids``
-    values of the same look occur after the same kind of prefix; the leaf must also agree in what
-    follows, and needs ``min_words`` values, so ``p50``, ``p95`` and ``p99`` stay apart. Any other
-    segment is an id once ``min_words`` names differ in nothing else.
+    values of the same look follow prefixes of the same look. A leaf needs ``min_words`` of them,
+    so that ``p50``, ``p95`` and ``p99`` stay apart. Any other segment is an id once ``min_words``
+    names differ in nothing else.
     """
     parts = segments(F.col("metric_name"))
     looks = F.transform(parts, lambda part: F.regexp_replace(part, _ID_PATTERN, "0"))

@@ -23,8 +23,8 @@ class MergedTable:
     """A table at ``<path>/rows`` that takes each named load exactly once, from a single writer.
 
     The new content of the affected partitions is staged in full before any of them is replaced.
-    If a run stops while replacing them, the next use of the table finishes from the staged rows,
-    so nothing is lost and no load is merged twice.
+    If a run stops while replacing them, the next load first finishes from the staged rows, so
+    nothing is lost and no load is merged twice.
     """
 
     def __init__(
@@ -38,7 +38,6 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        self._finish_staged_load()
         return read_folder(self._spark, f"{self._path}/rows", self._schema)
 
     def is_new(self) -> bool:

@@ -12,6 +12,7 @@ from metricframes.operators.rates import NEGLIGIBLE_RATE, SLOT, SLOT_SECONDS, fa
 from metricframes.operators.settings import with_host
 from metricframes.operators.summaries import gauge_values
 from metricframes.sources.tables import VALUE_SCHEMA
+from metricframes.streaming.copies import combine_copies
 from metricframes.streaming.job import UpsertJob
 
 _SERIES = ("registry_id", "metric_name")
@@ -66,7 +67,7 @@ class MeterRates(_SeriesTableJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         marks = usable(stream, METER).select("seq", *_SERIES, "ts", "value_long")
-        return marks.dropDuplicates(["seq"])
+        return combine_copies(marks, "seq").dropDuplicates(["seq"])
 
     def changes(self, batch: DataFrame) -> DataFrame:
         slots = batch.groupBy(*_SERIES, window_number("ts", SLOT).alias("first_slot")).agg(
@@ -134,11 +135,10 @@ class DeliveryHealth(UpsertJob):
         self.slide = slide
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        attempts = stream.select(
-            "attempt_id", "registry_id", "sent_at", "elapsed_ms", "http_status"
-        ).dropDuplicates(["attempt_id"])
+        logged = stream.select("attempt_id", "registry_id", "sent_at", "elapsed_ms", "http_status")
+        attempts = combine_copies(logged, "attempt_id").dropDuplicates(["attempt_id"])
         return (
-            with_host(attempts, self.settings)
+            with_host(attempts, self.settings, spread_by="attempt_id")
             .groupBy("host_name", F.window("sent_at", self.length, self.slide))
             .agg(
                 F.count("*").alias("n_attempts"),

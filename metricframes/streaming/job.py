@@ -44,6 +44,7 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived so far, then stop."""
+        self.stop()
         self._start(stream, availableNow=True).awaitTermination()
 
     def finish(self, stream: DataFrame) -> None:

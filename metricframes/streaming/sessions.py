@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from metricframes.sources.folders import make_folder, read_folder, write_partitions
 from metricframes.sources.replay import land
+from metricframes.streaming.copies import combine_copies
 from metricframes.streaming.job import StreamJob
 
 _ARRIVAL_SCHEMA = "seq bigint, registry_id bigint, received_at timestamp"
@@ -36,7 +37,7 @@ class ActivitySessions(StreamJob):
         make_folder(self.spark, self._end_signal)
         signals = self.spark.readStream.schema(_ARRIVAL_SCHEMA).parquet(self._end_signal)
         return (
-            stream.select(*signals.columns)
+            combine_copies(stream.select(*signals.columns), "seq")
             .union(signals)
             .withWatermark("received_at", self.disorder)
             .dropDuplicates(["seq", "received_at"])

@@ -9,7 +9,8 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=2, memory="4g")
+    session = local_session(cores=4, memory="4g")
+    session.conf.set("spark.sql.shuffle.partitions", 2)
     yield session
     session.stop()
 

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is held to that SQL, on usual and on awkward tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from metricframes.plans import jobs_with_sql, result_sql
@@ -10,6 +12,7 @@ JOBS = all_jobs()
 
 JOBS_WITH_A_PLAN_FOR_CROWDED_GROUPS = [
     "app_timer_percentiles",
+    "backfill_discarded_reports",
     "best_effort_delivery",
     "change_only_points",
     "count_increase",
@@ -20,11 +23,13 @@ JOBS_WITH_A_PLAN_FOR_CROWDED_GROUPS = [
     "heap_headroom",
     "histogram_report_lifetime",
     "late_row_corrections",
+    "moving_rates",
     "on_demand_report",
     "ordered_report",
     "report_gaps",
     "retention_compaction",
     "run_over_run_latency",
+    "scheduled_report",
     "series_catalog",
     "snapshot_report",
     "state_durations",
@@ -36,23 +41,51 @@ JOBS_WITH_A_PLAN_FOR_CROWDED_GROUPS = [
 ]
 
 
-def assert_matches_sql(spark, job: str, data_dir: str) -> None:
+@pytest.fixture(scope="module")
+def finished() -> dict[tuple[str, str], dict[str, Future]]:
+    return {}
+
+
+@pytest.fixture
+def result_of(spark, request, finished):
+    """A job's result. On small tables planning takes the time, so a test's jobs run together."""
+    test = request.node.originalname
+    cases = [item for item in request.session.items if item.originalname == test]
+
+    def result(job: str, data_dir: str):
+        if (test, data_dir) not in finished:
+            with ThreadPoolExecutor(4) as pool:
+                finished[test, data_dir] = {
+                    name: pool.submit(lambda run: run(spark, data_dir).toArrow(), JOBS[name])
+                    for name in dict.fromkeys(case.callspec.params["job"] for case in cases)
+                }
+        return finished[test, data_dir][job].result()
+
+    return result
+
+
+def assert_matches_sql(result_of, job: str, data_dir: str) -> None:
     expected = run_sql(result_sql(job), data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[job](spark, data_dir).toArrow(), expected)
+    assert_same_rows(result_of(job, data_dir), expected)
 
 
 @pytest.mark.parametrize("job", jobs_with_sql())
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(spark, job, data_dir)
+def test_job_matches_its_sql(result_of, data_dir, job):
+    assert_matches_sql(result_of, job, data_dir)
 
 
 @pytest.mark.parametrize("job", JOBS_WITH_A_PLAN_FOR_CROWDED_GROUPS)
-def test_crowded_groups_give_the_same_result(spark, awkward_dir, crowded, job):
-    assert_matches_sql(spark, job, awkward_dir)
+def test_crowded_groups_give_the_same_result(result_of, awkward_dir, crowded, job):
+    assert_matches_sql(result_of, job, awkward_dir)
 
 
 @pytest.mark.parametrize("job", ["retention_compaction", "series_churn", "slowest_timers"])
-def test_time_zone_of_the_session_changes_nothing(spark, awkward_dir, configure, job):
+def test_time_zone_of_the_session_changes_nothing(result_of, awkward_dir, configure, job):
     configure("spark.sql.session.timeZone", "Asia/Kathmandu")
-    assert_matches_sql(spark, job, awkward_dir)
+    assert_matches_sql(result_of, job, awkward_dir)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_empty_tables_give_an_empty_result(result_of, empty_dir, job):
+    assert result_of(job, empty_dir).num_rows == 0

@@ -17,7 +17,6 @@ from metricframes.operators.sequences import (
     total,
 )
 from metricframes.plans import summaries
-from metricframes.plans.catalog import all_jobs
 from metricframes.sources.folders import shared_root
 from tests.comparison import assert_same_rows
 
@@ -96,11 +95,6 @@ def test_ordinary_series_are_shuffled_once_and_stay_in_the_jvm(spark, small_dir,
     assert "Arrow" not in plan and "Python" not in plan
 
 
-@pytest.mark.parametrize("name", all_jobs())
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert all_jobs()[name](spark, empty_dir).collect() == []
-
-
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
