@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
         merges.append(checkpoint(_lowest_neighbours(edges, seed)))
-        edges = checkpoint(_contract(edges, merges[-1]))
+        edges = checkpoint(_merged_edges(edges, merges[-1]))
 
     labels = merges.pop() if merges else edges.selectExpr("a as node", "b as component")
     for merge in reversed(merges):
@@ -42,7 +42,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _merged_edges(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return (
         edges.join(merge.selectExpr("node as a", "component as new_a"), "a")
         .join(merge.selectExpr("node as b", "component as new_b"), "b")

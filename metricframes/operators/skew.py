@@ -21,8 +21,10 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 # of twice the limit is then overlooked with a chance below 1e-14.
 ROWS_SEEN_AT_LIMIT = 100
 
+# More crowded keys than this are joined by a shuffle instead of a broadcast.
 MAX_BROADCAST_KEYS = 10_000
 
+# The number of parts into which a salted join divides the rows of each key.
 SALTS = 16
 
 Plan = Callable[[DataFrame], DataFrame]
@@ -102,8 +104,10 @@ def join_salted(
     execution divide them further, which it never does in a join with an aggregate of the same key.
     """
     salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), SALTS))
-    copies = summary.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) as salt")
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    # Unlike exploded copies, unpivoted ones count when Spark checks whether it may broadcast.
+    with_salts = summary.selectExpr("*", *(f"{salt} as salt_{salt}" for salt in range(SALTS)))
+    copies = with_salts.unpivot(summary.columns, None, "salt_name", "salt")
+    return salted.join(copies, [*keys, "salt"], how).drop("salt", "salt_name")
 
 
 def _fix_keys(sizes: DataFrame) -> tuple[DataFrame | None, int]:

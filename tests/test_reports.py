@@ -154,6 +154,14 @@ def test_gauges_without_a_value_give_no_line(example):
     } < set(lines)
 
 
+def test_a_count_beyond_64_bits_fails_no_other_series(spark):
+    updates = [(1, "counter", "big", 2**63 - 1), (11, "counter", "big", 1), (1, "counter", "c", 5)]
+    report = mf.periodic_report(observations(spark, updates))
+    assert history(rows_of(report), "big", "count") == [2**63 - 1, None]
+    assert history(rows_of(report), "c", "count") == [5, 5]
+    assert mf.report_lines(report).count() == 3
+
+
 def test_combined_points_of_the_five_summaries_are_in_sending_order(example):
     schedule = mf.ticks(example, end=at(10))
     summaries = {

@@ -11,6 +11,7 @@ from metricframes.plans.intake import task_metrics
 from metricframes.sinks.recording import recorded_points
 from metricframes.sources.replay import even_loads, land
 from metricframes.streaming import closing
+from metricframes.streaming.copies import combine_copies
 from metricframes.streaming.current import MeterRates
 from metricframes.streaming.reports import CpuAlerts, TimerWindows
 from metricframes.streaming.sessions import ActivitySessions
@@ -218,6 +219,11 @@ def test_the_report_tells_how_many_rows_were_late(spark, tmp_path):
     assert json.loads((tmp_path / "out" / "summary.json").read_text()) == {"n_late_rows": 2}
 
 
+def test_a_flood_of_copies_is_combined_before_any_shuffle(spark):
+    flood = spark.range(0, 9_000, 1, 2).selectExpr("if(id % 3 = 0, -1, id) as seq")
+    assert combine_copies(flood, "seq").count() == 6_000 + 2
+
+
 def test_one_mapping_serves_a_table_and_a_stream(spark, awkward_dir, tmp_path):
     tasks = mf.read_table(spark, awkward_dir, "task_runs")
     land(tasks, str(tmp_path / "landing"))
