@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from metricframes.functions.times import HOUR, MINUTE, micros_between, window_number, window_start
 from metricframes.operators.components import connected_components
 from metricframes.operators.settings import with_host
-from metricframes.operators.skew import join_salted
+from metricframes.operators.skew import join_skewed
 from metricframes.sources.folders import checkpoint
 
 REPORT = ("registry_id", "report_time")
@@ -83,7 +83,7 @@ def failure_incidents(attempts: DataFrame, registries: DataFrame, reach: int = M
         F.count("*").alias("n_reports"),
         F.count_distinct("registry_id").alias("n_registries"),
     )
-    return join_salted(labelled, incidents, ["incident"], REPORT).drop("incident")
+    return join_skewed(labelled, incidents, ["incident"]).drop("incident")
 
 
 def _bursts(members: DataFrame, reach: int) -> DataFrame:

@@ -25,7 +25,7 @@ from metricframes.operators.sequences import (
     sum_before,
     total,
 )
-from metricframes.operators.skew import join_salted, split_by_size
+from metricframes.operators.skew import join_skewed, split_by_size
 from metricframes.sources.folders import checkpoint
 
 GAUGE_SERIES = ("registry_id", "metric_name")
@@ -142,7 +142,7 @@ def gauge_correlation(
         .selectExpr(*GAUGE_SERIES, "minute", "number - centre as number")
     )
     tiles = values.groupBy(*minute).agg(F.ceil(F.count("*") / gauges_per_tile).alias("tiles"))
-    tiled = join_salted(values, tiles, minute, ["metric_name"])
+    tiled = join_skewed(values, tiles, minute)
     first = tiled.selectExpr(
         *minute, "pmod(hash(metric_name), tiles) as tile", "metric_name as name_a", "number as a"
     )

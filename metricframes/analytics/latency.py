@@ -10,7 +10,7 @@ from metricframes.functions.units import NANOS_PER_MILLISECOND, as_milliseconds
 from metricframes.model import TIMER
 from metricframes.operators.distributions import describe, describe_groups
 from metricframes.operators.sequences import in_order, previous
-from metricframes.operators.skew import join_salted, split_by_size
+from metricframes.operators.skew import join_skewed, split_by_size
 from metricframes.sources.folders import checkpoint
 
 
@@ -81,7 +81,7 @@ def straggler_executors(
         .where(F.col("n_samples") >= min_executors)
         .selectExpr("app_id", "p50 as app_median")
     )
-    return join_salted(medians, app_medians, ["app_id"], ["registry_id"]).select(
+    return join_skewed(medians, app_medians, ["app_id"]).select(
         *members.columns,
         "n_samples",
         (F.col("value") / NANOS_PER_MILLISECOND).alias("median_ms"),

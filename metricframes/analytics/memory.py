@@ -15,7 +15,7 @@ from metricframes.functions.times import (
 from metricframes.model import GAUGE
 from metricframes.operators.observations import usable
 from metricframes.operators.sequences import explode_range, in_order, previous
-from metricframes.operators.skew import join_salted, split_by_size
+from metricframes.operators.skew import join_skewed, split_by_size
 
 
 def app_heap_totals(
@@ -124,7 +124,7 @@ def heap_growth_trend(observations: DataFrame, min_readings: int = 10) -> DataFr
     seconds = seconds_between("last", "ts")
     growth = F.expr("double(cast(value_long as decimal(20)) - low)")
     return (
-        join_salted(readings.drop("metric_name").distinct(), origins, ["registry_id"], ["seq"])
+        join_skewed(readings.drop("metric_name").distinct(), origins, ["registry_id"])
         .groupBy("registry_id", "low")
         .agg(
             F.count("*").alias("n_readings"),

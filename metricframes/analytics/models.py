@@ -27,7 +27,7 @@ from metricframes.functions.fields import any_of
 from metricframes.functions.times import MINUTE, seconds_between, window_time
 from metricframes.functions.values import finite
 from metricframes.model import GAUGE, HISTOGRAM
-from metricframes.operators.skew import join_salted
+from metricframes.operators.skew import join_skewed
 from metricframes.sources.folders import checkpoint
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -132,7 +132,7 @@ def early_features(
     }
     signals = _signals(observations, ["heap_used", "heap_max", "gc_ms", "cpu"], "ts")
     measured = (
-        join_salted(signals, members.select("registry_id", "started_at"), ["registry_id"], ["seq"])
+        join_skewed(signals, members.select("registry_id", "started_at"), ["registry_id"])
         .withColumn("age", seconds_between("started_at", "ts"))
         .where(F.col("age") < early_seconds)
         .groupBy("registry_id")

@@ -8,7 +8,7 @@ from metricframes.functions.names import short_name
 from metricframes.functions.times import MINUTE, window_number
 from metricframes.functions.values import gauge_number
 from metricframes.operators.observations import usable
-from metricframes.operators.skew import join_salted
+from metricframes.operators.skew import join_skewed
 from metricframes.sources.folders import checkpoint
 
 METRIC = ("scope", "kind", "short_name")
@@ -64,7 +64,7 @@ def rank_root_causes(
         .agg(F.avg("shift").alias("usual_shift"), F.stddev_samp("shift").alias("usual_spread"))
     )
     spread = f"greatest(coalesce(usual_spread, 1), {SMALLEST_SPREAD})"
-    scored = join_salted(shifts.where("failed"), usual, METRIC, OCCASION, "left").selectExpr(
+    scored = join_skewed(shifts.where("failed"), usual, METRIC, "left").selectExpr(
         "*", f"round(abs(shift - zeroifnull(usual_shift)) / {spread}, 9) as score"
     )
 
@@ -73,7 +73,7 @@ def rank_root_causes(
         return rows.withColumn("position", position).where(F.col("position") <= top)
 
     evidence = ["baseline_mean", "recent_mean", "shift", "usual_shift", "score"]
-    candidates = join_salted(scoped, best(scored, *OCCASION), OCCASION, ["registry_id"])
+    candidates = join_skewed(scoped, best(scored, *OCCASION), OCCASION)
     return best(candidates, "registry_id").select(*exits.columns, "position", *METRIC, *evidence)
 
 

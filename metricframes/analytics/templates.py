@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from metricframes.functions.names import segments
 from metricframes.model import DEFAULT_TAG
-from metricframes.operators.skew import join_salted
+from metricframes.operators.skew import join_skewed
 from metricframes.sources.folders import checkpoint
 
 WILDCARD = "*"
@@ -82,7 +82,7 @@ def _mask_varying(names: DataFrame, context: Column, needed: Column) -> DataFram
         .where("varies")
     )
     id_positions = (
-        join_salted(slots, varying, ["slot"], ["metric_name"], "left_semi")
+        join_skewed(slots, varying, ["slot"], "left_semi")
         .groupBy("metric_name")
         .agg(F.collect_list("position").alias("ids"))
     )

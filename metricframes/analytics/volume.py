@@ -16,7 +16,7 @@ from metricframes.model import SERIES
 from metricframes.operators.observations import identified
 from metricframes.operators.schedules import Ticks, latest_times
 from metricframes.operators.sequences import explode_range, in_order, previous
-from metricframes.operators.skew import join_salted, split_by_size
+from metricframes.operators.skew import join_skewed, split_by_size
 
 
 def series_catalog(observations: DataFrame, late_seconds: float = 10) -> DataFrame:
@@ -37,7 +37,7 @@ def series_catalog(observations: DataFrame, late_seconds: float = 10) -> DataFra
             F.count_if(delay > late_seconds).alias("n_late"),
         )
     )
-    return join_salted(catalog, latest_times(rows), ["registry_id"], ["metric_name"]).selectExpr(
+    return join_skewed(catalog, latest_times(rows), ["registry_id"]).selectExpr(
         "* except (latest, max_delay_seconds, n_late)",
         f"(latest - unix_micros(last_ts)) / {SECOND} as idle_seconds",
         "max_delay_seconds",

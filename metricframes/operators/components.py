@@ -2,36 +2,63 @@
 
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricframes.operators.skew import join_skewed, max_group_rows
 from metricframes.sources.folders import checkpoint
 
+# An edge between two numbers is so small that a task can hold this many in place of one row.
+EDGES_PER_ROW = 10
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for each ``node`` that the edges ``a``-``b`` link to another node.
 
     Each pass merges every node into the neighbour with the lowest of a fresh set of hashes, which
     shrinks the graph by a constant share whatever its shape (Bögeholz, Brand and Todor, 2020).
-    A chain of any length therefore takes a logarithmic number of passes.
+    A chain of any length therefore takes a logarithmic number of passes. Where the nodes are
+    longs, the passes stop once the edges have been counted to fit one task, which does the rest.
+    A label is always one of its component's nodes.
     """
+    numbered = dict(edges.dtypes)["a"] == "bigint"
+    few = EDGES_PER_ROW * max_group_rows(edges.sparkSession) if numbered else 0
     merges = []
     edges = checkpoint(edges.where("a != b").distinct())
     for seed in count():
-        if edges.isEmpty():
+        if edges.count() <= few:
             break
         merges.append(checkpoint(_lowest_neighbours(edges, seed)))
         edges = checkpoint(_merged_edges(edges, merges[-1]))
 
-    labels = merges.pop() if merges else edges.selectExpr("a as node", "b as component")
+    if numbered:
+        labels = edges.coalesce(1).mapInArrow(_label_few_edges, "node long, component long")
+    else:
+        labels = merges.pop() if merges else edges.selectExpr("a as node", "b as component")
     for merge in reversed(merges):
         later = labels.selectExpr("node as component", "component as final")
-        labels = merge.join(later, "component", "left").selectExpr(
+        labels = join_skewed(merge, later, ["component"], "left").selectExpr(
             "node", "coalesce(final, component) as component"
         )
     return labels
 
 
+def _label_few_edges(batches):
+    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+    if not ends:
+        return
+    nodes, positions = np.unique(np.hstack(ends), return_inverse=True)
+    a, b = positions.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     lower_end = f"""least(struct(xxhash64(a, {seed}) as hash, a as node),
                           struct(xxhash64(b, {seed}) as hash, b as node))"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from metricframes.functions.times import floor_div
 from metricframes.functions.weighted import ORDER_FIELDS, SUMMARY_SCHEMA, summarise_groups
 from metricframes.model import DISTRIBUTION_FIELDS, QUANTILES
-from metricframes.operators.skew import Groups, join_salted, split_by_size
+from metricframes.operators.skew import Groups, join_skewed, split_by_size
 from metricframes.sources.folders import checkpoint, scratch_table
 
 # Bits settled by the first pass (64 buckets per doubling) and by each further pass.
@@ -183,7 +183,7 @@ def _by_selection(samples: DataFrame, keys: list[str], decay: Decay) -> DataFram
     width = wanted.agg(F.max(F.expr(_bit_width("prefix")))).first()[0] or 0
     bucket = [*keys, "prefix"]
     wanted_buckets = wanted.select(*bucket).distinct()
-    in_question = join_salted(samples, wanted_buckets, bucket, ["second", "value"])
+    in_question = join_skewed(samples, wanted_buckets, bucket)
     counts = checkpoint(in_question.groupBy(*cell, "value").count())
     for known_bits in range(FIRST_PASS_BITS, width, LATER_PASS_BITS):
         wanted = _settle_more_bits(counts, wanted, keys, decay, known_bits)
@@ -222,7 +222,7 @@ def _settle_more_bits(
     target = [*keys, "report", "newest", "field"]
     ascending = Window.partitionBy(*target).orderBy("longer")
     return (
-        join_salted(candidates, wanted, [*keys, "prefix"], ["longer"])
+        join_skewed(candidates, wanted, [*keys, "prefix"])
         .where(f"step <= report and newest - second between 0 and {decay.horizon}")
         .groupBy(*target, "rank", "longer")
         .agg(F.sum(F.col("count") * decay.weight("newest - second")).alias("weight"))

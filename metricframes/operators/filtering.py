@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from metricframes.model import SERIES
-from metricframes.operators.skew import join_salted
+from metricframes.operators.skew import join_skewed
 
 DENY = "deny"
 
@@ -65,7 +65,7 @@ def _decide(observations: DataFrame, rules: DataFrame, max_inlined: int) -> Data
     listed = rules.orderBy("rule_id").limit(max_inlined + 1).collect()
     if len(listed) <= max_inlined:
         return rows.withColumn("rule", _first_fitting(listed))
-    return join_salted(rows, _decide_by_join(rows, rules), ["kind", "metric_name"], ["seq"], "left")
+    return join_skewed(rows, _decide_by_join(rows, rules), ["kind", "metric_name"], "left")
 
 
 def _first_fitting(rules: list[Row]) -> Column:

@@ -21,7 +21,7 @@ from metricframes.model import (
 )
 from metricframes.operators.points import series_points
 from metricframes.operators.sequences import in_order, previous
-from metricframes.operators.skew import join_salted, split_by_size
+from metricframes.operators.skew import join_skewed, split_by_size
 
 POINT_SERIES = ("registry_id", "measurement", "metric_name")
 
@@ -98,7 +98,7 @@ def last_report_per_window(points: DataFrame, window: int = COARSE_WINDOW) -> Da
 
     def by_join(rows: DataFrame) -> DataFrame:
         latest = rows.groupBy(*keys).agg(F.max("point_time").alias("latest"))
-        return join_salted(rows, latest, keys, ["point_id"])
+        return join_skewed(rows, latest, keys)
 
     groups = split_by_size(points.withColumn("window", window_number("point_time", window)), keys)
     marked = groups.transform(in_one_task, by_join).rows()
@@ -212,7 +212,7 @@ def report_spoilers(points: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFram
     name = short_name(F.coalesce(F.col("tags")[DEFAULT_TAG], F.lit(""))).alias("short_name")
     spoilers = sent.where(~is_gauge & has_non_finite_field()).select(*report, "measurement", name)
     return (
-        join_salted(spoilers.distinct(), sent.groupBy(*report).count(), report, ["short_name"])
+        join_skewed(spoilers.distinct(), sent.groupBy(*report).count(), report)
         .groupBy("measurement", "short_name")
         .agg(
             F.count("*").alias("n_reports"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from metricframes.functions.times import floor_div
 from metricframes.operators.sequences import in_order, sum_before
-from metricframes.operators.skew import join_salted, split_by_size
+from metricframes.operators.skew import join_skewed, split_by_size
 
 REGISTRY = ["registry_id"]
 
@@ -75,7 +75,7 @@ class Ticks(Schedule):
             return rows.withColumn("last_step", F.lit(self.end // self.period).cast("bigint"))
         last_step = self.step_after(F.col("latest")).alias("last_step")
         ends = self.end.select(*REGISTRY, last_step)
-        return join_salted(rows, ends, REGISTRY, ["metric_name"], "left")
+        return join_skewed(rows, ends, REGISTRY, "left")
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("at", F.col("step") * self.period)
@@ -150,14 +150,14 @@ class Timetable(Schedule):
 
     def assign(self, rows: DataFrame) -> DataFrame:
         return (
-            join_salted(rows, self._table, REGISTRY, ["seq"])
+            join_skewed(rows, self._table, REGISTRY)
             .withColumn("step", self._periods_until(F.col("micros")) + 1)
             .where("step <= last_step")
             .select(*rows.columns, "step")
         )
 
     def bound(self, rows: DataFrame) -> DataFrame:
-        return join_salted(rows, self._table, REGISTRY, ["metric_name"])
+        return join_skewed(rows, self._table, REGISTRY)
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", "origin + step * period_nanos div 1000 as at")
@@ -187,7 +187,7 @@ class Instants(Schedule):
 
         A busy registry has many of both, so joining them on the registry would be quadratic.
         """
-        seen = join_salted(rows, self._extents, REGISTRY, ["seq"]).where("micros < last_at")
+        seen = join_skewed(rows, self._extents, REGISTRY).where("micros < last_at")
         merged = seen.select(*rows.columns, F.lit(1).alias("is_row")).unionByName(
             self._instants.selectExpr(*REGISTRY, "at as micros", "0 as is_row"),
             allowMissingColumns=True,
@@ -201,7 +201,7 @@ class Instants(Schedule):
         )
 
     def bound(self, rows: DataFrame) -> DataFrame:
-        return join_salted(rows, self._extents.drop("last_at"), REGISTRY, ["metric_name", "step"])
+        return join_skewed(rows, self._extents.drop("last_at"), REGISTRY)
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         numbered = (

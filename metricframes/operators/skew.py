@@ -24,9 +24,6 @@ ROWS_SEEN_AT_LIMIT = 100
 # More crowded keys than this are joined by a shuffle instead of a broadcast.
 MAX_BROADCAST_KEYS = 10_000
 
-# The number of parts into which a salted join divides the rows of each key.
-SALTS = 16
-
 Plan = Callable[[DataFrame], DataFrame]
 
 
@@ -91,23 +88,18 @@ def split_by_size(
     return Groups(tuple(keys), *parts, estimated_crowded_rows=rows_seen / fraction)
 
 
-def join_salted(
-    rows: DataFrame,
-    summary: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
+def join_skewed(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join a ``summary`` with few rows per key back to rows in which a key may be very frequent.
 
-    A key's rows are divided by a hash of the columns ``spread_by``. That also lets adaptive
-    execution divide them further, which it never does in a join with an aggregate of the same key.
+    Adaptive execution cuts just the crowded partitions into many tasks, each with a copy of its
+    part of the summary. It declines to do so if the join shares its partitioning with an aggregate
+    before or after it, so the join gets a derived key of its own.
     """
-    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), SALTS))
-    # Unlike exploded copies, unpivoted ones count when Spark checks whether it may broadcast.
-    with_salts = summary.selectExpr("*", *(f"{salt} as salt_{salt}" for salt in range(SALTS)))
-    copies = with_salts.unpivot(summary.columns, None, "salt_name", "salt")
-    return salted.join(copies, [*keys, "salt"], how).drop("salt", "salt_name")
+    route = F.pmod(F.hash(*keys), 2).cast("tinyint")
+    left, right = (side.withColumn("route", route) for side in (rows, summary))
+    return left.join(right, [*keys, "route"], how).drop("route")
 
 
 def _fix_keys(sizes: DataFrame) -> tuple[DataFrame | None, int]:

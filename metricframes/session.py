@@ -1,4 +1,9 @@
-"""A Spark session for running the jobs on one machine."""
+"""Session settings, and a session for running the jobs on one machine."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.codegen.cache.maxEntries": 1_000,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A checkpoint's files go when nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -29,3 +36,30 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     spark = builder.config(map=RECOMMENDED_SETTINGS | one_machine).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+@cache
+def local_shared_folder() -> tempfile.TemporaryDirectory:
+    """What stands in for a cluster's shared folder on one machine, until this process ends."""
+    return tempfile.TemporaryDirectory(prefix="metricframes-", ignore_cleanup_errors=True)
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Apply session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's usual width of a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,14 +1,18 @@
 """Folders on the cluster's shared file system: scratch space, outputs and small marker files."""
 
 import json
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from metricframes.session import changed_settings, local_shared_folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Frees the executors' disks as soon as a write is over, instead of at some later collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder that the session names in ``spark.checkpoint.dir``.
@@ -20,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="metricframes-")
+        root = local_shared_folder().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
@@ -43,9 +47,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table, whose true size Spark can plan joins by."""
-    path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    """Like ``checkpoint``, but as a Parquet table, whose true size Spark can plan joins by.
+
+    The table is removed when the application ends.
+    """
+    return ScratchTables(rows.sparkSession).keep(rows)
+
+
+def write_new_table(rows: DataFrame, path: str, **options: object) -> DataFrame:
+    """Write a Parquet table where nothing is yet, and return it as stored."""
+    with changed_settings(rows.sparkSession, RELEASE_SHUFFLES):
+        rows.write.options(**options).parquet(path)
     return read_folder(rows.sparkSession, path, rows.schema)
 
 
@@ -142,9 +154,42 @@ class ScratchFolders:
         if name in self._own:
             file_system, location = _locate(self._spark, self.path(name))
             file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
             self._own.remove(name)
 
 
+class ScratchTables:
+    """Intermediate Parquet tables in the shared folder.
+
+    A table lasts until it is discarded, the ``with`` block ends or the application does.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders = ScratchFolders(spark, shared_root(spark))
+        self._names: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "ScratchTables":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard(*self._names)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and return them as stored."""
+        name = self._folders.create("table")
+        table = write_new_table(rows, self._folders.path(name))
+        file_system, location = _locate(self._spark, self._folders.path(name))
+        file_system.deleteOnExit(location)
+        self._names[table] = name
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that ``keep`` returned."""
+        for table in tables:
+            self._folders.discard(self._names.pop(table))
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path object, with the same credentials as Spark's readers."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
