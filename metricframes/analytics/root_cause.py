@@ -1,18 +1,23 @@
 """Ranking the metrics that changed most just before an executor failed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricframes.analytics.fleet import FINISHED, executors
 from metricframes.functions.names import short_name
-from metricframes.functions.times import MINUTE, window_number
+from metricframes.functions.times import MINUTE, SECOND, window_number
 from metricframes.functions.values import gauge_number
 from metricframes.operators.observations import usable
 from metricframes.operators.skew import join_skewed
 from metricframes.sources.folders import checkpoint
 
 METRIC = ("scope", "kind", "short_name")
-OCCASION = ("scope", "member_of", "exit_minute", "failed")
+OCCASION = ("scope", "member_of", "exit_slot", "failed")
+
+# Readings are summed in slots of this length. The slot in which an executor left doesn't count.
+SLOT = 10 * SECOND
 
 # Keeps a metric that hardly varies between normal exits from earning a boundless score.
 SMALLEST_SPREAD = 0.25
@@ -27,19 +32,20 @@ def rank_root_causes(
     observations: DataFrame,
     registries: DataFrame,
     top: int = 10,
-    recent_minutes: int = 2,
-    baseline_minutes: int = 15,
+    recent_seconds: Sequence[int] = (60, 120),
+    history_minutes: int = 17,
     min_samples: int = 3,
 ) -> DataFrame:
     """For each failed executor, the ``top`` metrics that best explain the failure.
 
     Metrics are looked at in three scopes: the executor itself, its application and its node.
-    ``shift`` is how far a metric's mean moved in the ``recent_minutes`` up to the minute of the
-    exit, in standard deviations of the samples. Some metrics move before every exit, as a total
-    that only grows does, so ``score`` compares the shift with the ``usual_shift`` of the same
-    metric before the executors that finished normally.
+    ``shift`` is how far a metric's mean in the ``recent_seconds`` before the exit lies from that in
+    the rest of the ``history_minutes``, in standard deviations of the samples. Nothing after the
+    exit counts. Some metrics move before every exit, as a total that only grows does, so ``score``
+    compares the shift with the ``usual_shift`` of the same metric before the executors that
+    finished normally. A metric is ranked by whichever recent span gives it the higher score.
 
-    Each scope is reduced to moments per minute, and ranked once per minute in which any of its
+    Each scope is reduced to moments per slot, and ranked once per slot in which any of its
     executors left. A failure then picks from three short lists, however many neighbours it has.
     """
     exits = (
@@ -48,37 +54,46 @@ def rank_root_causes(
         .selectExpr("registry_id", "app_id", "node_name", "exit_reason", "stopped_at as failed_at")
     )
     scoped = exits.selectExpr("*", f"exit_reason != '{FINISHED}' as failed", _SCOPES).withColumn(
-        "exit_minute", window_number("failed_at", MINUTE)
+        "exit_slot", window_number("failed_at", SLOT)
     )
     looks = (
         scoped.select(*OCCASION)
         .distinct()
-        .selectExpr("*", f"explode(sequence(0, {recent_minutes + baseline_minutes - 1})) as age")
-        .selectExpr(*OCCASION, "exit_minute - age as minute", f"age < {recent_minutes} as recent")
+        .selectExpr("*", f"explode(sequence(1, {history_minutes * MINUTE // SLOT})) as age")
+        .selectExpr("*", "exit_slot - age as slot")
+    )
+    seen = (
+        looks.join(_slot_moments(observations, registries), ["scope", "member_of", "slot"])
+        .withColumn("recent_seconds", F.explode(F.lit(list(recent_seconds))))
+        .withColumn("recent", F.expr(f"age * {SLOT // SECOND} <= recent_seconds"))
     )
-    seen = looks.join(_minute_moments(observations, registries), ["scope", "member_of", "minute"])
     shifts = checkpoint(_shifts(seen, min_samples))
+    spanned_metric = [*METRIC, "recent_seconds"]
     usual = (
         shifts.where("not failed")
-        .groupBy(*METRIC)
+        .groupBy(*spanned_metric)
         .agg(F.avg("shift").alias("usual_shift"), F.stddev_samp("shift").alias("usual_spread"))
     )
     spread = f"greatest(coalesce(usual_spread, 1), {SMALLEST_SPREAD})"
-    scored = join_skewed(shifts.where("failed"), usual, METRIC, "left").selectExpr(
-        "*", f"round(abs(shift - zeroifnull(usual_shift)) / {spread}, 9) as score"
+    evidence = ["recent_seconds", "baseline_mean", "recent_mean", "shift", "usual_shift", "score"]
+    scored = (
+        join_skewed(shifts.where("failed"), usual, spanned_metric, "left")
+        .selectExpr("*", f"round(abs(shift - zeroifnull(usual_shift)) / {spread}, 9) as score")
+        .groupBy(*OCCASION, "kind", "short_name")
+        .agg(F.max_by(F.struct(*evidence), F.struct("score", "recent_seconds")).alias("evidence"))
+        .select(*OCCASION, "kind", "short_name", "evidence.*")
     )
 
     def best(rows: DataFrame, *keys: str) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), *METRIC))
         return rows.withColumn("position", position).where(F.col("position") <= top)
 
-    evidence = ["baseline_mean", "recent_mean", "shift", "usual_shift", "score"]
     candidates = join_skewed(scoped, best(scored, *OCCASION), OCCASION)
     return best(candidates, "registry_id").select(*exits.columns, "position", *METRIC, *evidence)
 
 
-def _minute_moments(observations: DataFrame, registries: DataFrame) -> DataFrame:
-    """Count, sum and sum of squares of every metric per scope and minute."""
+def _slot_moments(observations: DataFrame, registries: DataFrame) -> DataFrame:
+    """Count, sum and sum of squares of every metric per scope and slot."""
     return (
         usable(observations)
         .select(
@@ -86,12 +101,12 @@ def _minute_moments(observations: DataFrame, registries: DataFrame) -> DataFrame
             "registry_id",
             "kind",
             "metric_name",
-            window_number("ts", MINUTE).alias("minute"),
+            window_number("ts", SLOT).alias("slot"),
             gauge_number().alias("number"),
         )
         .where("number is not null")
         .distinct()
-        .groupBy("registry_id", "kind", "metric_name", "minute")
+        .groupBy("registry_id", "kind", "metric_name", "slot")
         .agg(
             F.expr("count(*) as n"),
             F.expr("sum(number) as total"),
@@ -100,7 +115,7 @@ def _minute_moments(observations: DataFrame, registries: DataFrame) -> DataFrame
         .join(registries.select("registry_id", "app_id", "node_name"), "registry_id")
         .withColumn("short_name", short_name(F.col("metric_name")))
         .selectExpr("*", _SCOPES)
-        .groupBy(*METRIC, "member_of", "minute")
+        .groupBy(*METRIC, "member_of", "slot")
         .agg(*(F.sum(name).alias(name) for name in ("n", "total", "squares")))
     )
 
@@ -108,7 +123,7 @@ def _minute_moments(observations: DataFrame, registries: DataFrame) -> DataFrame
 def _shifts(seen: DataFrame, min_samples: int) -> DataFrame:
     """The standardised difference of the two periods' means, damped where samples are few."""
     return (
-        seen.groupBy(*OCCASION, "kind", "short_name")
+        seen.groupBy(*OCCASION, "kind", "short_name", "recent_seconds")
         .agg(
             F.expr("least(sum(if(recent, n, 0)), sum(if(recent, 0, n))) as n"),
             F.expr("sum(if(recent, total, null)) / sum(if(recent, n, null)) as recent_mean"),

@@ -35,24 +35,23 @@ def assign_templates(names: DataFrame, min_ids: int = 3, min_words: int = 50) ->
     Two kinds of evidence make a segment an id. One that looks generated is an id once ``min_ids``
     values of the same look follow prefixes of the same look. A leaf needs ``min_words`` of them,
     so that ``p50``, ``p95`` and ``p99`` stay apart. Any other segment is an id once ``min_words``
-    names differ in nothing else.
+    names differ in nothing else but their generated parts. The first test is then repeated, as
+    such a word has kept the prefixes of the segments after it apart.
     """
-    parts = segments(F.col("metric_name"))
-    looks = F.transform(parts, lambda part: F.regexp_replace(part, _ID_PATTERN, "0"))
-    shaped = checkpoint(names.withColumns({"parts": parts, "looks": looks}))
-
-    generated = _mask_varying(
-        shaped,
+    generated = dict(
         context=F.expr("struct(slice(looks, 1, position + 1), position = size(parts) - 1)"),
         needed=F.expr(f"if(position = size(parts) - 1, {min_words}, {min_ids})"),
     )
-    worded = _mask_varying(
-        checkpoint(generated),
-        context=F.expr("struct(position, transform(parts, (p, i) -> if(i = position, '.', p)))"),
+    worded = dict(
+        context=F.expr("struct(position, transform(looks, (p, i) -> if(i = position, '.', p)))"),
         # Where all else is an id, the one segment left is the metric itself.
         needed=F.expr(f"if(size(array_remove(parts, '{WILDCARD}')) > 1, {min_words}, null)"),
     )
-    return worded.select(*names.columns, F.array_join("parts", ".").alias("template"))
+    looks = F.transform("parts", lambda part: F.regexp_replace(part, _ID_PATTERN, "0"))
+    masked = names.withColumn("parts", segments(F.col("metric_name")))
+    for evidence in (generated, worded, generated):
+        masked = _mask_varying(checkpoint(masked.withColumn("looks", looks)), **evidence)
+    return masked.select(*names.columns, F.array_join("parts", ".").alias("template"))
 
 
 def summarise_templates(names: DataFrame) -> DataFrame:
@@ -71,6 +70,29 @@ def summarise_templates(names: DataFrame) -> DataFrame:
     )
 
 
+def runaway_templates(registrations: DataFrame) -> DataFrame:
+    """The templates of registered names, with how many series each creates within one process.
+
+    Every process adds a series per metric, which is expected. A template whose
+    ``most_in_one_registry`` is high holds an id, and its series multiply as a process runs.
+    """
+    series = registrations.select("registry_id", "metric_name").dropna().distinct()
+    names = assign_templates(series.select("metric_name").distinct())
+    return (
+        join_skewed(series, names, ["metric_name"])
+        .groupBy("template", "registry_id")
+        .agg(F.count("*").alias("n_series"), F.min("metric_name").alias("example_name"))
+        .groupBy("template")
+        .agg(
+            F.sum("n_series").alias("n_series"),
+            F.count("*").alias("n_registries"),
+            F.max("n_series").alias("most_in_one_registry"),
+            F.expr("min(struct(-n_series, registry_id)).registry_id as worst_registry_id"),
+            F.min("example_name").alias("example_name"),
+        )
+    )
+
+
 def _mask_varying(names: DataFrame, context: Column, needed: Column) -> DataFrame:
     """Replace each part that takes ``needed`` different values in its ``context``."""
     slots = names.select("*", F.posexplode("parts").alias("position", "part")).select(

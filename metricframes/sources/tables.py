@@ -42,6 +42,9 @@ SCHEMAS = {
         error_text string""",
     "filter_rules": """
         rule_id bigint, verdict string, kind string, match_on string, match_text string""",
+    "metric_registrations": """
+        registration_id bigint, registry_id bigint, registered_at timestamp, kind string,
+        metric_name string""",
 }
 
 
