@@ -34,6 +34,7 @@ from metricframes.operators.reports import (
     timer_summary,
 )
 from metricframes.operators.schedules import Closing, Instants, Timetable
+from metricframes.operators.settings import destinations
 from metricframes.operators.summaries import ReportOptions, report
 from metricframes.sinks.data_source import LineStore
 from metricframes.sinks.delivery import (
@@ -41,14 +42,16 @@ from metricframes.sinks.delivery import (
     WriteOptions,
     deliver,
     report_payloads,
+    summary_payloads,
     write_points,
 )
 from metricframes.sinks.recording import RecordingTransport
 from metricframes.sources.tables import read_stream, read_table
-from metricframes.streaming.delivery import PointDelivery
-from metricframes.streaming.reports import ReportStream
+from metricframes.streaming.delivery import BestEffortDelivery, PointDelivery
+from metricframes.streaming.reports import ReportStream, busy_registries
 
 __all__ = [
+    "BestEffortDelivery",
     "Closing",
     "Destination",
     "Instants",
@@ -62,11 +65,13 @@ __all__ = [
     "WriteOptions",
     "as_observations",
     "batch_payloads",
+    "busy_registries",
     "combine_points",
     "convert_durations",
     "convert_rates",
     "counter_summary",
     "deliver",
+    "destinations",
     "export_lines",
     "filter_metrics",
     "from_columnar_points",
@@ -87,6 +92,7 @@ __all__ = [
     "sanitize_gauges",
     "snapshot",
     "split_metric_names",
+    "summary_payloads",
     "ticks",
     "timer_summary",
     "to_columnar_points",

@@ -9,8 +9,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
+from metricframes.functions.runs import run_starts
 from metricframes.model import QUANTILES
 
 # The fields that are samples themselves, in ascending order.
@@ -41,7 +41,7 @@ def summarise_groups(
     """
     weight_by_age = np.append(weights, 0)
     for table in _whole_groups(batches, keys):
-        starts = _group_starts(table, keys)
+        starts = run_starts(table, keys)
         columns = {name: table[name].to_numpy() for name in table.column_names if name not in keys}
         owners, summaries = [], []
         for start, end in zip(starts, [*starts[1:], table.num_rows]):
@@ -106,7 +106,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         last_held = [held[-1][-1:]] if held else []
-        cut = _group_starts(pa.Table.from_batches([*last_held, batch]), keys)[-1]
+        cut = run_starts(pa.Table.from_batches([*last_held, batch]), keys)[-1]
         if cut > 0:
             cut -= len(last_held)
             yield pa.Table.from_batches([*held, batch[:cut]])
@@ -116,14 +116,6 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
         yield pa.Table.from_batches(held)
 
 
-def _group_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
-    begins = np.zeros(table.num_rows, dtype=bool)
-    begins[0] = True
-    for key in keys:
-        begins[1:] |= pc.not_equal(table[key][1:], table[key][:-1]).to_numpy().astype(bool)
-    return np.flatnonzero(begins)
-
-
 def _to_arrow(parts: list[np.ndarray]) -> pa.Array:
     values = np.concatenate(parts)
     if values.ndim == 1:

@@ -134,7 +134,7 @@ def _by_sorting(samples: DataFrame, keys: Sequence[str], extras: Sequence[Column
             "* except (sorted)",
             *(f"sorted[int(n_samples * {q} div 1000)] as {name}" for name, q in QUANTILES.items()),
         )
-        .transform(_without_rounding_noise)
+        .withColumns(_tidy_moments(*map(F.col, ("mean", "stddev", "min", "max"))))
     )
 
 
@@ -156,20 +156,24 @@ def _summarise(samples: DataFrame, keys: list[str], decay: Decay) -> DataFrame:
     )
 
 
+def summary_fields(summary: Column) -> list[Column]:
+    """The ten distribution fields, from a struct of ``mean``, ``stddev`` and ``picks``."""
+    fields = {name: summary["picks"][index] for index, name in enumerate(ORDER_FIELDS)}
+    fields |= _tidy_moments(summary["mean"], summary["stddev"], fields["min"], fields["max"])
+    return [fields[name].alias(name) for name in DISTRIBUTION_FIELDS]
+
+
 def _with_fields(summaries: DataFrame, keys: list[str]) -> DataFrame:
-    picks = [f"picks[{index}] as {name}" for index, name in enumerate(ORDER_FIELDS)]
-    moments = ["weight", "mean", "stddev"]
-    return _without_rounding_noise(summaries.selectExpr(*keys, "step", "newest", *moments, *picks))
+    fields = summary_fields(F.struct("mean", "stddev", "picks"))
+    return summaries.select(*keys, "step", "newest", "weight", *fields)
 
 
-def _without_rounding_noise(described: DataFrame) -> DataFrame:
+def _tidy_moments(mean: Column, stddev: Column, low: Column, high: Column) -> dict[str, Column]:
     """Keep the mean within the extremes, and give equal samples a spread of exactly 0."""
-    return described.withColumns(
-        {
-            "mean": F.expr("least(greatest(mean, double(min)), double(max))"),
-            "stddev": F.expr("if(min = max, 0D, stddev)"),
-        }
-    )
+    return {
+        "mean": F.least(F.greatest(mean, low.cast("double")), high.cast("double")),
+        "stddev": F.when(low == high, 0.0).otherwise(stddev),
+    }
 
 
 def _by_selection(samples: DataFrame, keys: list[str], decay: Decay) -> DataFrame:

@@ -1,6 +1,6 @@
 """Operators that only concern gauges: cleaning readings and grouping by name prefix."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricframes.functions.fields import field_maps, no_fields
@@ -16,11 +16,6 @@ from metricframes.model import (
     measurement_name,
 )
 from metricframes.operators.observations import usable
-from metricframes.operators.skew import split_by_size
-
-# A group with too many leaves for one row is sent as this many points of the same series and
-# time, which a store merges field by field.
-PARTS_OF_CROWDED_GROUP = 65_536
 
 
 def sanitize_gauges(observations: DataFrame) -> DataFrame:
@@ -56,39 +51,27 @@ def mark_shadowed(names: DataFrame) -> DataFrame:
 
 
 def group_gauges(
-    gauges: DataFrame,
-    prefix: str = DEFAULT_PREFIX,
-    tag: str = DEFAULT_TAG,
-    names: DataFrame | None = None,
+    gauges: DataFrame, prefix: str = DEFAULT_PREFIX, tag: str = DEFAULT_TAG
 ) -> DataFrame:
     """Turn a gauge summary into one point per name prefix and report, with a field per leaf.
 
     Of names that claim the same field, the last in code point order wins. A winner without a
-    value removes the field, and a group without fields gives no point. Passing ``gauge_names``
-    as ``names`` saves a pass over the summary.
+    value removes the field, and a group without fields gives no point. The reports of a group are
+    spread over all tasks, and only the fields of one point are ever gathered.
     """
     point = ["registry_id", "group_name", "report_time"]
+    member = F.struct("field_key", "metric_name", *VALUE_COLUMNS)
     has_value = " or ".join(f"member.{name} is not null" for name in VALUE_COLUMNS)
     winners = f"""filter(members, (member, i) ->
         not get(members, i + 1).field_key <=> member.field_key and ({has_value})) as fields"""
-
-    def to_groups(members: DataFrame, part: Column) -> DataFrame:
-        member = F.struct("field_key", "metric_name", *VALUE_COLUMNS)
-        return (
-            members.withColumn("part", part)
-            .repartition(*point, "part")
-            .groupBy(*point, "part")
-            .agg(F.sort_array(F.collect_list(member)).alias("members"))
-            .selectExpr(*point, winners)
-        )
-
-    if names is None:
-        names = split_metric_names(gauges.select("registry_id", "metric_name").distinct())
-    groups = split_by_size(split_metric_names(gauges), point[:2], measured_on=names).transform(
-        lambda members: to_groups(members, F.lit(0)),
-        lambda members: to_groups(members, F.pmod(F.hash("field_key"), PARTS_OF_CROWDED_GROUP)),
+    with_fields = (
+        split_metric_names(gauges)
+        .repartition(*point)
+        .groupBy(*point)
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .selectExpr(*point, winners)
+        .where("size(fields) > 0")
     )
-    with_fields = groups.rows().where("size(fields) > 0")
     return with_fields.select(
         "registry_id",
         F.lit(prefix).alias("measurement"),

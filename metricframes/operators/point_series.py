@@ -11,15 +11,8 @@ from metricframes.functions.fields import (
 )
 from metricframes.functions.names import short_name
 from metricframes.functions.times import MINUTE, seconds_between, window_number, window_start
-from metricframes.model import (
-    COUNTER,
-    DEFAULT_PREFIX,
-    DEFAULT_TAG,
-    FIELD_TYPES,
-    GAUGE,
-    measurement_name,
-)
-from metricframes.operators.points import series_points
+from metricframes.model import COUNTER, DEFAULT_PREFIX, DEFAULT_TAG, FIELD_TYPES, measurement_name
+from metricframes.operators.points import reported_points, series_points
 from metricframes.operators.sequences import in_order, previous
 from metricframes.operators.skew import join_skewed, split_by_size
 
@@ -204,13 +197,12 @@ def report_spoilers(points: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFram
     """The metrics whose NaN or infinite fields get whole reports refused, and what that costs.
 
     Only gauges are cleaned before sending, and a report is one request. Per measurement and
-    short name, the result counts the spoilt reports, their registries and all their points.
+    short name, the result counts the spoilt reports, their registries and the points sent in them.
     """
     report = ["registry_id", "point_time"]
-    sent = points.where("measurement is not null and point_time is not null")
-    is_gauge = F.col("measurement").isin(prefix, measurement_name(GAUGE, prefix))
+    sent = reported_points(points, prefix)
     name = short_name(F.coalesce(F.col("tags")[DEFAULT_TAG], F.lit(""))).alias("short_name")
-    spoilers = sent.where(~is_gauge & has_non_finite_field()).select(*report, "measurement", name)
+    spoilers = sent.where(has_non_finite_field()).select(*report, "measurement", name)
     return (
         join_skewed(spoilers.distinct(), sent.groupBy(*report).count(), report)
         .groupBy("measurement", "short_name")

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from metricframes.functions.fields import (
     any_of,
     field_count,
+    has_fields,
     has_non_finite_field,
     has_writable_field,
     present_fields,
     writable_fields,
 )
 from metricframes.functions.units import look_up
+from metricframes.functions.values import is_finite
 from metricframes.model import (
     DEFAULT_PREFIX,
     DEFAULT_TAG,
@@ -152,6 +154,22 @@ def writable_points(points: DataFrame) -> DataFrame:
     return cleaned.withColumn("n_fields", field_count())
 
 
+def reported_points(points: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """The points that go out when each report is sent as one request.
+
+    Only gauges are cleared of NaN and infinities; in any other kind they are a fault that the
+    store should get to refuse.
+    """
+    is_gauge = F.col("measurement").isin(prefix, measurement_name(GAUGE, prefix))
+    doubles = F.map_filter("double_fields", lambda _, value: is_finite(value) | ~is_gauge)
+    return (
+        points.where("measurement is not null and point_time is not null")
+        .withColumn("double_fields", doubles)
+        .withColumns({f"{t}_fields": present_fields(t) for t in FIELD_TYPES})
+        .where(has_fields())
+    )
+
+
 def series_points(points: DataFrame, tag: str = DEFAULT_TAG) -> DataFrame:
     """The points that have a measurement, a time and a name, which is added as ``metric_name``."""
     return points.withColumn("metric_name", F.col("tags")[tag]).where(

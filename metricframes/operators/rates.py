@@ -37,6 +37,11 @@ def gain(rate: str) -> float:
     return -math.expm1(-SLOT_SECONDS / MOVING_RATES[rate]) / SLOT_SECONDS
 
 
+def folded_marks(rate: str) -> str:
+    """The column in which a row that stands for several slots has their marks, faded to its own."""
+    return rate.replace("_rate", "_marks")
+
+
 def _share(rate: str, marks: str) -> Column:
     return F.expr(f"{marks} * if(slot = first_slot, 1 / {SLOT_SECONDS}, {gain(rate)!r}D)")
 
@@ -58,8 +63,11 @@ def with_rate_history(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
         older = F.zeroifnull(F.sum(rate).over(previous_block)) * fade(rate, str(BLOCK_SLOTS))
         return (recent + older) * fade(rate, f"{offset} - 1")
 
+    def marks(rate: str) -> str:
+        return folded_marks(rate) if folded_marks(rate) in cells.columns else "marks"
+
     return cells.withColumns(
-        {rate: _share(rate, "marks") / fade(rate, offset) for rate in MOVING_RATES}
+        {rate: _share(rate, marks(rate)) / fade(rate, offset) for rate in MOVING_RATES}
     ).withColumns(
         {"slot_marks": F.sum("marks").over(slots.rangeBetween(0, 0))}
         | {rate: at_slot_start(rate) for rate in MOVING_RATES}

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricframes.functions.times import floor_div
-from metricframes.operators.sequences import in_order, sum_before
-from metricframes.operators.skew import join_skewed, split_by_size
+from metricframes.model import SERIES
+from metricframes.operators.sequences import in_order, sum_before, total
+from metricframes.operators.skew import Groups, join_skewed, split_by_size
 
 REGISTRY = ["registry_id"]
 
@@ -24,9 +25,16 @@ class Schedule(ABC):
 
     single_report = False
 
+    def split(self, rows: DataFrame) -> Groups:
+        """Divide observations by the size of the groups that ``gather`` brings together."""
+        return split_by_size(rows, SERIES)
+
     @abstractmethod
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``step``, the first report after each row's ``micros``."""
+    def gather(self, groups: Groups) -> Groups:
+        """The rows by series, each once and with ``step``, the first report after its ``micros``.
+
+        The rows of ordinary groups are shuffled once.
+        """
 
     @abstractmethod
     def bound(self, rows: DataFrame) -> DataFrame:
@@ -65,10 +73,13 @@ class Ticks(Schedule):
     def step_after(self, micros: Column) -> Column:
         return floor_div(micros, self.period) + 1
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        if isinstance(self.end, int):
-            rows = rows.where(F.col("micros") < self.end)
-        return rows.withColumn("step", self.step_after(F.col("micros")))
+    def gather(self, groups: Groups) -> Groups:
+        def with_steps(rows: DataFrame) -> DataFrame:
+            if isinstance(self.end, int):
+                rows = rows.where(F.col("micros") < self.end)
+            return rows.withColumn("step", self.step_after(F.col("micros")))
+
+        return groups.without_copies().transform(with_steps)
 
     def bound(self, rows: DataFrame) -> DataFrame:
         if isinstance(self.end, int):
@@ -91,8 +102,10 @@ class Once(Schedule):
     def step_after(self, micros: Column) -> Column:
         return F.when(micros < self.at, 1).otherwise(2).cast("bigint")
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("micros") < self.at).selectExpr("*", "1L as step")
+    def gather(self, groups: Groups) -> Groups:
+        return groups.without_copies().transform(
+            lambda rows: rows.where(F.col("micros") < self.at).selectExpr("*", "1L as step")
+        )
 
     def bound(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", "1L as last_step")
@@ -108,8 +121,8 @@ class Closing(Schedule):
     ticks: Ticks
     single_report = True
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", "1L as step")
+    def gather(self, groups: Groups) -> Groups:
+        return groups.without_copies().transform(lambda rows: rows.selectExpr("*", "1L as step"))
 
     def bound(self, rows: DataFrame) -> DataFrame:
         return self.ticks.bound(rows).withColumns(
@@ -148,13 +161,24 @@ class Timetable(Schedule):
     def labels(self) -> list[str]:
         return self._labels
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        return (
-            join_skewed(rows, self._table, REGISTRY)
-            .withColumn("step", self._periods_until(F.col("micros")) + 1)
-            .where("step <= last_step")
-            .select(*rows.columns, "step")
+    def split(self, rows: DataFrame) -> Groups:
+        return split_by_size(rows, REGISTRY)
+
+    def gather(self, groups: Groups) -> Groups:
+        """One shuffle by registry serves the copies, this join and each series' windows."""
+
+        def with_steps(joined: DataFrame) -> DataFrame:
+            return (
+                joined.withColumn("step", self._periods_until(F.col("micros")) + 1)
+                .where("step <= last_step")
+                .select(*groups.ordinary.columns, "step")
+            )
+
+        registries = groups.without_copies().transform(
+            lambda rows: with_steps(rows.join(self._table, REGISTRY)),
+            lambda rows: with_steps(join_skewed(rows, self._table, REGISTRY)),
         )
+        return registries.subdivided_by("kind", "metric_name")
 
     def bound(self, rows: DataFrame) -> DataFrame:
         return join_skewed(rows, self._table, REGISTRY)
@@ -174,34 +198,39 @@ class Instants(Schedule):
         self._instants = table.where("report_time is not null").select(
             *REGISTRY, F.unix_micros("report_time").alias("at"), *self._labels
         )
-        self._extents = self._instants.groupBy(*REGISTRY).agg(
-            F.count("*").alias("last_step"), F.max("at").alias("last_at")
-        )
+        self._extents = self._instants.groupBy(*REGISTRY).agg(F.count("*").alias("last_step"))
 
     @property
     def labels(self) -> list[str]:
         return self._labels
 
-    def assign(self, rows: DataFrame) -> DataFrame:
+    def split(self, rows: DataFrame) -> Groups:
+        both = rows.select(*REGISTRY).union(self._instants.select(*REGISTRY))
+        return split_by_size(rows, REGISTRY, measured_on=both)
+
+    def gather(self, groups: Groups) -> Groups:
         """Merge rows and instants into one time order and count the instants passed.
 
         A busy registry has many of both, so joining them on the registry would be quadratic.
         """
-        seen = join_skewed(rows, self._extents, REGISTRY).where("micros < last_at")
-        merged = seen.select(*rows.columns, F.lit(1).alias("is_row")).unionByName(
-            self._instants.selectExpr(*REGISTRY, "at as micros", "0 as is_row"),
-            allowMissingColumns=True,
+        instants = self._instants.groupBy(*REGISTRY, F.col("at").alias("micros")).agg(
+            F.count("*").alias("n_instants")
         )
-        return (
-            in_order(split_by_size(merged, REGISTRY), "micros", "is_row", "seq")
-            .scan(passed=sum_before(F.expr("1 - is_row")))
-            .rows()
-            .where("is_row = 1")
-            .selectExpr(*rows.columns, "passed + 1 as step")
+        # Later joins imply this filter for only some readers of the shuffle, which would split it.
+        identified = F.isnotnull("registry_id")
+        both = groups.extended_by(instants).transform(lambda rows: rows.where(identified))
+        # An instant has no kind, and so comes before the rows of its own time.
+        merged = in_order(both.without_copies(), "micros", "kind", "seq")
+        counted = merged.scan(passed=sum_before(F.col("n_instants")), n=total(F.col("n_instants")))
+        seen = counted.groups.transform(
+            lambda rows: rows.where("n_instants is null and passed < n").selectExpr(
+                *groups.ordinary.columns, "passed + 1 as step"
+            )
         )
+        return seen.subdivided_by("kind", "metric_name")
 
     def bound(self, rows: DataFrame) -> DataFrame:
-        return join_skewed(rows, self._extents.drop("last_at"), REGISTRY)
+        return join_skewed(rows, self._extents, REGISTRY)
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         numbered = (

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from metricframes.operators.skew import Groups, Plan, max_group_rows
+from metricframes.session import shuffle_partitions
 from metricframes.sources.folders import checkpoint
 
 # A task gets several slices, so that hashing them gives all tasks about the same share.
@@ -128,7 +129,7 @@ def in_order(groups: Groups, *order: str) -> Sequences:
 
     def cut_into_slices(rows: DataFrame) -> DataFrame:
         tasks_needed = math.ceil(groups.estimated_crowded_rows / max_group_rows(rows.sparkSession))
-        n_slices = min(tasks_needed, _shuffle_partitions(rows)) * SLICES_PER_TASK
+        n_slices = min(tasks_needed, shuffle_partitions(rows.sparkSession)) * SLICES_PER_TASK
         ranges = rows.repartitionByRange(n_slices, *groups.keys, *order)
         # Range bounds come from a sample, so they are fixed before two branches rely on them.
         return checkpoint(ranges.withColumn("slice", F.spark_partition_id()))
@@ -150,15 +151,11 @@ def explode_range(
         .selectExpr("*", f"explode(sequence(range_first, range_last, {RANGE_CHUNK})) as chunk")
     )
     if spread_by:
-        chunks = _shuffle_widely(chunks, *spread_by, "chunk")
+        chunks = shuffle_widely(chunks, *spread_by, "chunk")
     numbers = F.expr(f"explode(sequence(chunk, least(chunk + {RANGE_CHUNK - 1}, range_last)))")
     return chunks.withColumn(name, numbers).drop("range_first", "range_last", "chunk")
 
 
-def _shuffle_widely(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle rows that are about to multiply; a stated width is not coalesced for being small."""
-    return rows.repartition(_shuffle_partitions(rows), *keys)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_widely(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle rows ahead of costly work; a stated width is not coalesced for being small."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

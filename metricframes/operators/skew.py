@@ -35,6 +35,18 @@ class Groups:
     ordinary: DataFrame
     crowded: DataFrame | None = None
     estimated_crowded_rows: float = 0
+    crowded_keys: DataFrame | None = None
+
+    def extended_by(self, more: DataFrame) -> "Groups":
+        """Add rows of another table, each to the part that its group is in."""
+        if self.crowded is None:
+            return self.transform(lambda rows: rows.unionByName(more, allowMissingColumns=True))
+
+        def with_part(how: str) -> Plan:
+            part = more.join(self.crowded_keys, self.crowded_keys.columns, how)
+            return lambda rows: rows.unionByName(part, allowMissingColumns=True)
+
+        return self.transform(with_part("left_anti"), with_part("left_semi"))
 
     def transform(self, plan: Plan, crowded_plan: Plan | None = None) -> "Groups":
         """Apply ``plan`` to both parts, or ``crowded_plan`` to the crowded one if it is given."""
@@ -85,7 +97,7 @@ def split_by_size(
     if not rows_seen:
         return Groups(tuple(keys), rows)
     parts = (rows.join(crowded, keys, how) for how in ("left_anti", "left_semi"))
-    return Groups(tuple(keys), *parts, estimated_crowded_rows=rows_seen / fraction)
+    return Groups(tuple(keys), *parts, rows_seen / fraction, crowded)
 
 
 def join_skewed(
@@ -97,7 +109,7 @@ def join_skewed(
     part of the summary. It declines to do so if the join shares its partitioning with an aggregate
     before or after it, so the join gets a derived key of its own.
     """
-    route = F.pmod(F.hash(*keys), 2).cast("tinyint")
+    route = F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)) < 0
     left, right = (side.withColumn("route", route) for side in (rows, summary))
     return left.join(right, [*keys, "route"], how).drop("route")
 

@@ -1,6 +1,8 @@
 """Tables that grow load by load: series state, merged points and points under retention."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricframes.functions.fields import field_entries, sorted_tags, writable_fields
@@ -31,23 +33,41 @@ class SeriesStateTable(MergedTable):
         super().__init__(spark, path, self.SCHEMA, "kind")
 
     def add(self, load: str, observations: DataFrame) -> None:
-        """Merge one load of observations, unless it has been merged before."""
-        if self.has_load(load):
+        """Merge what is new in a load of observations, which may still be growing.
+
+        How far the load has been read, by arrival and ``seq``, is committed with the state. A
+        series counts the load once, in however many parts it is merged.
+        """
+        arrival = "array(unix_micros(received_at), seq)"
+        n_parts = next(n for n in count() if not self.has_load(f"{load}/{n}"))
+        read_until = self.note_of(f"{load}/{n_parts - 1}") if n_parts else [-(1 << 62), 0]
+        end = observations.agg(F.expr(f"max({arrival})")).first()[0]
+        if end is None or end <= read_until:
             return
+
+        def through(position: list[int]) -> Column:
+            return F.expr(arrival) <= F.lit(position).cast("array<bigint>")
+
         sample = f"if(kind in {SAMPLED_KINDS}, value_long, null)"
-        rows = usable(observations).select(*SERIES, "ts", "seq", *VALUE_COLUMNS).distinct()
+        rows = (
+            usable(observations.where(through(end)))
+            .select(*SERIES, "ts", "seq", *VALUE_COLUMNS, through(read_until).alias("was_read"))
+            .distinct()
+        )
         states = rows.withColumn("count", count_increment()).selectExpr(
             *SERIES,
             "ts as first_ts",
             "ts as last_ts",
             "seq as last_seq",
-            "0L as n_loads",
+            "bigint(was_read) as n_loads",
             *(f"if(kind = '{GAUGE}', {name}, null) as {name}" for name in VALUE_COLUMNS),
-            "count",
+            "count * int(not was_read) as count",
             f"{sample} as min",
             f"{sample} as max",
         )
-        self.upsert(load, self._merge(states).withColumn("n_loads", F.expr("1L")), self._merge)
+        is_first_part = F.expr("bigint(n_loads = 0)")
+        changes = self._merge(states).withColumn("n_loads", is_first_part)
+        self.upsert(f"{load}/{n_parts}", changes, self._merge, note=end)
 
     @staticmethod
     def _merge(states: DataFrame) -> DataFrame:

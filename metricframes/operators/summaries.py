@@ -1,13 +1,14 @@
 """Reports: the fields of every series at every time of a schedule.
 
-All five kinds go through one plan. Observations are reduced to *cells*, at most one per series,
+All five kinds take the same steps. Observations are reduced to *cells*, at most one per series,
 step and rate slot. A window over each series' cells gives its *state* after every step that
 brought something new, and each state is then repeated until the next one. The window never
 holds more rows than the series has reports and slots, however many updates it had.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ from metricframes.operators import distributions, rates
 from metricframes.operators.observations import usable
 from metricframes.operators.schedules import Schedule
 from metricframes.operators.sequences import explode_range
-from metricframes.operators.skew import Groups, split_by_size
+from metricframes.operators.skew import Groups
 
 DECAYED = "decayed"
 WINDOW = "window"
@@ -96,61 +97,53 @@ def report(
     in the four value columns. A histogram's extremes are also given exactly, as ``min_long`` and
     ``max_long``. Rows delivered more than once count once.
     """
-    series = gather_series(observations, schedule, options)
-    states = series_states(series, options, single_step=schedule.single_report)
-    reports = repeat_states(schedule.bound(states), F.col("step"))
-    if options.scope == WINDOW and options.has_distributions:
-        reports = _with_window_distributions(reports, series, schedule, options)
-    return report_fields(schedule.stamp(reports), options, schedule.labels)
-
-
-def gather_series(observations: DataFrame, schedule: Schedule, options: ReportOptions) -> Groups:
-    """The usable observations by series, each once and with the step that first sees it."""
     values = VALUE_COLUMNS if options.covers(GAUGE) else ["value_long"]
-    rows = usable(observations, *options.kinds).selectExpr(
-        *SERIES, "seq", "unix_micros(ts) as micros", *values
+    groups = schedule.split(
+        usable(observations, *options.kinds).selectExpr(
+            *SERIES, "seq", "unix_micros(ts) as micros", *values
+        )
     )
-    series = split_by_size(rows, SERIES).transform(
-        lambda ordinary: schedule.assign(ordinary).repartition(*SERIES).distinct(),
-        lambda crowded: schedule.assign(crowded.distinct()),
+    # Samples take a branch of their own, whose one shuffle feeds both counts and distributions.
+    sampled = [kind for kind in options.kinds if options.scope and kind in SAMPLED_KINDS]
+    others = [kind for kind in options.kinds if kind not in sampled]
+    branches = [replace(options, kinds=kinds) for kinds in (sampled, others) if kinds]
+    series = [_gather(groups, schedule, branch) for branch in branches]
+    states = reduce(
+        lambda first, second: first.unionByName(second, allowMissingColumns=True),
+        (series_states(*pair, schedule.single_report) for pair in zip(series, branches)),
     )
-    return series.settled() if options.has_distributions else series
+    reports = schedule.bound(states)
+    if not schedule.single_report:
+        reports = repeat_states(reports, F.col("step"))
+    if options.scope == WINDOW and sampled:
+        reports = _with_window_distributions(reports, series[0], schedule, options)
+    return report_fields(schedule.stamp(reports), options, schedule.labels)
 
 
 def series_states(
-    series: Groups,
-    options: ReportOptions,
-    single_step: bool = False,
-    carried: DataFrame | None = None,
-    due: Column | None = None,
+    series: Groups, options: ReportOptions, single_step: bool = False, extras: Sequence[Column] = ()
 ) -> DataFrame:
     """Each series' state after every step that brought it a row, valid until ``next_step``.
 
-    To continue an earlier run, pass the last state of each series as ``carried``. The rows that
-    are not ``due`` were counted in that run and only serve as older samples.
+    Rows may stand for several older ones. All then have an ``increment`` and ``folded_marks``, and
+    those of samples that no longer count have no value. ``extras`` are further aggregates, taken
+    over the rows of each state's last cell.
     """
-    due = F.lit(True) if due is None else due
-    cells = series.transform(lambda rows: _cells(rows.where(due), options))
-    if carried is None:
-        states = cells.transform(lambda part: _accumulate(part, options)).rows()
-    else:
-        states = _continue(carried, cells.rows(), options)
+    states = series.transform(lambda rows: _accumulate(_cells(rows, options, extras), options))
     if options.scope == WINDOW or not options.has_distributions:
-        return states
-
-    described, keys = _distributions(series, options, single_step, due)
+        return states.rows()
+    described, keys = _distributions(series, options, single_step)
     packed = described.select(*keys, F.struct(*DISTRIBUTION_FIELDS).alias("distribution"))
-    states = states.join(packed.hint("merge"), keys, "left")
-    if carried is None:
-        return states
-    return states.withColumn(
-        "distribution", F.coalesce("distribution", "carried_distribution")
-    ).drop("carried_distribution")
+    return states.rows().join(packed.hint("merge"), keys, "left")
 
 
 def repeat_states(states: DataFrame, first_step: Column) -> DataFrame:
-    """One row per report: each state from ``first_step`` until the next state or the end."""
-    return explode_range(states, "step", first_step, F.expr("least(next_step - 1, last_step)"))
+    """One row per report: each state from ``first_step`` until the next state or the end.
+
+    States are dealt out in chunks before they multiply, so a long silence is shared by all tasks.
+    """
+    last = F.expr("least(next_step - 1, last_step)")
+    return explode_range(states, "step", first_step, last, spread_by=["registry_id", "metric_name"])
 
 
 def report_fields(
@@ -191,13 +184,28 @@ def count_increment() -> Column:
     )
 
 
-def _cells(rows: DataFrame, options: ReportOptions) -> DataFrame:
-    is_rated = F.expr(f"kind in {RATED_KINDS}")
+def _gather(groups: Groups, schedule: Schedule, options: ReportOptions) -> Groups:
+    """The rows of some of the kinds by series, each once and with the step that first sees it."""
+    unused = [] if options.covers(GAUGE) else [n for n in VALUE_COLUMNS if n != "value_long"]
+    series = schedule.gather(
+        groups.transform(lambda rows: rows.where(F.col("kind").isin(*options.kinds)).drop(*unused))
+    )
+    return series.settled() if options.has_distributions else series
+
+
+def _cells(rows: DataFrame, options: ReportOptions, extras: Sequence[Column]) -> DataFrame:
+    is_rated, is_folded = F.expr(f"kind in {RATED_KINDS}"), "increment" in rows.columns
     slot = F.when(is_rated, floor_div(F.col("micros"), rates.SLOT)).otherwise(0)
     aggregates = [
         floor_div(F.max("micros"), SECOND).alias("newest"),
-        F.try_sum(count_increment()).alias("increment"),
+        F.try_sum("increment" if is_folded else count_increment()).alias("increment"),
+        *extras,
     ]
+    if is_folded:
+        aggregates += [
+            F.sum(F.when(is_rated, F.coalesce(marks, "increment"))).alias(marks)
+            for marks in map(rates.folded_marks, MOVING_RATES)
+        ]
     if options.covers(GAUGE):
         recency = F.expr(f"if(kind = '{GAUGE}', struct(micros, seq), null)")
         aggregates.append(F.max_by(F.struct(*VALUE_COLUMNS), recency).alias("reading"))
@@ -216,58 +224,31 @@ def _accumulate(cells: DataFrame, options: ReportOptions) -> DataFrame:
             "next_step": F.lead("step").over(ordered),
         }
     )
-    if "carried" in cells.columns:
-        states = states.withColumn("carried", F.first("carried").over(so_far)).withColumn(
-            "first_slot", F.coalesce("carried.first_slot", "first_slot")
-        )
     if options.covers(*RATED_KINDS):
         states = rates.with_rate_history(states, SERIES)
     return states.where("next_step is null or next_step > step").drop("block", "increment", "marks")
 
 
-def _continue(carried: DataFrame, cells: DataFrame, options: ReportOptions) -> DataFrame:
-    """Accumulate new cells behind one opening cell per series that stands for its past."""
-    moving = list(MOVING_RATES) if options.covers(*RATED_KINDS) else []
-    columns = [*SERIES, "step", "slot", "newest", F.col("count").alias("increment")]
-    columns.append(F.struct("slot", "first_slot", *moving).alias("carried"))
-    if moving:
-        columns.append(F.col("slot_marks").alias("marks"))
-    if options.covers(GAUGE):
-        columns.append("reading")
-    if options.has_distributions:
-        columns.append(F.col("distribution").alias("carried_distribution"))
-
-    opened = carried.select(*columns).unionByName(cells, allowMissingColumns=True)
-    remains = {
-        rate: F.col(f"carried.{rate}") * rates.fade(rate, "slot - carried.slot") for rate in moving
-    }
-    return (
-        _accumulate(opened, options)
-        .withColumns({rate: F.col(rate) + F.zeroifnull(remains[rate]) for rate in moving})
-        .drop("carried")
-    )
-
-
-def _samples(series: Groups, options: ReportOptions, *columns: Column | str) -> Groups:
+def _samples(series: Groups, *columns: Column | str) -> Groups:
     # Without a needless filter, the samples reuse the very shuffle that feeds the cells.
-    if options.covers(GAUGE, COUNTER, METER):
-        series = series.transform(lambda rows: rows.where(f"kind in {SAMPLED_KINDS}"))
+    if "increment" in series.ordinary.columns:
+        is_sample = f"kind in {SAMPLED_KINDS} and value_long is not null"
+        series = series.transform(lambda rows: rows.where(is_sample))
     value = F.col("value_long").alias("value")
     return series.transform(lambda rows: rows.select(*SERIES, "step", value, *columns))
 
 
 def _distributions(
-    series: Groups, options: ReportOptions, single_step: bool, due: Column
+    series: Groups, options: ReportOptions, single_step: bool
 ) -> tuple[DataFrame, list[str]]:
     """The distribution after every step with a sample, and the columns that find its state."""
-    keys = [*SERIES, "step"]
+    keys, due = [*SERIES, "step"], F.expr("true as due")
     if options.scope == DECAYED:
-        second = floor_div(F.col("micros"), SECOND)
-        samples = _samples(series, options, second.alias("second"), due.alias("due"))
+        samples = _samples(series, floor_div(F.col("micros"), SECOND).alias("second"), due)
         return distributions.describe_steps(samples, distributions.RECENT), [*keys, "newest"]
     if single_step:
-        return distributions.describe_groups(_samples(series, options), SERIES), list(SERIES)
-    samples = _samples(series, options, F.expr("0L as second"), due.alias("due"))
+        return distributions.describe_groups(_samples(series), SERIES), list(SERIES)
+    samples = _samples(series, F.expr("0L as second"), due)
     return distributions.describe_steps(samples, distributions.EQUAL), keys
 
 
@@ -277,7 +258,7 @@ def _with_window_distributions(
     """Describe the samples within the span before each report; without any, all fields are 0."""
     keys = [*SERIES, "step"]
     expired = schedule.step_after(F.col("micros") + round(options.span_seconds * SECOND))
-    in_span = _samples(series, options, "micros").transform(
+    in_span = _samples(series, "micros").transform(
         lambda samples: explode_range(samples, "step", F.col("step"), expired - 1)
     )
     described = distributions.describe_groups(in_span, keys)

@@ -10,10 +10,11 @@ from metricframes.analytics import (
     root_cause,
     sketches,
     templates,
+    utilisation,
     volume,
 )
 from metricframes.plans.outputs import output_folder
-from metricframes.sources.folders import write_partitions
+from metricframes.sources.folders import replace_table
 from metricframes.sources.tables import read_table
 
 
@@ -44,6 +45,11 @@ def metric_name_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return templates.summarise_templates(templates.assign_templates(names))
 
 
+def runaway_name_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The templates of registered names, to find those whose series multiply as a process runs."""
+    return templates.runaway_templates(read_table(spark, data_dir, "metric_registrations"))
+
+
 def app_timer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's latency percentiles per minute, pooled over its processes."""
     return latency.app_timer_percentiles(*_fleet(spark, data_dir))
@@ -114,6 +120,13 @@ def gauge_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return gauge_history.cpu_change_points(_observations(spark, data_dir))
 
 
+def executor_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its life each executor ran tasks, to find applications that hold too many."""
+    return utilisation.executor_utilisation(
+        read_table(spark, data_dir, "task_runs"), read_table(spark, data_dir, "registries")
+    )
+
+
 def approx_timer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timer's hourly percentiles in bounded memory."""
     return sketches.approx_timer_percentiles(_observations(spark, data_dir))
@@ -125,7 +138,7 @@ def mergeable_histogram_rollup(
     """Store a small sketch per histogram name and hour, and merge them into daily percentiles."""
     folder = output_folder(spark, output_dir, "mergeable_histogram_rollup")
     hourly = sketches.hourly_histogram_sketches(_observations(spark, data_dir))
-    return sketches.daily_percentiles(write_partitions(hourly, f"{folder}/sketches", "sample_day"))
+    return sketches.daily_percentiles(replace_table(hourly, f"{folder}/sketches", "sample_day"))
 
 
 def approx_series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from metricframes.operators.observations import (
 )
 from metricframes.operators.settings import validate_settings
 from metricframes.operators.stores import SeriesStateTable
-from metricframes.plans.outputs import output_folder, store_by_day
+from metricframes.plans.outputs import accumulate_by_day, output_folder
 from metricframes.sources.replay import time_slices
 from metricframes.sources.tables import read_checked_table, read_table
 
@@ -40,15 +40,18 @@ def observation_intake(
 ) -> DataFrame:
     """Store the sound updates once, by kind and day, and quarantine the rest with a verdict.
 
-    The result counts the stored rows per registry and verdict.
+    Each run adds the rows that are not stored yet. The result counts all stored rows per registry
+    and verdict.
     """
     observations = read_checked_table(spark, data_dir, "observations")
     folder = output_folder(spark, output_dir, "observation_intake")
     judged = judge_observations(observations)
     is_sound = F.col("verdict") == ACCEPTED
     sound = judged.where(is_sound).drop("verdict")
-    accepted = store_by_day(sound, f"{folder}/accepted", "ts", "kind")
-    quarantined = store_by_day(judged.where(~is_sound), f"{folder}/quarantine", "received_at")
+    accepted = accumulate_by_day(sound, f"{folder}/accepted", ["seq"], "ts", "kind")
+    quarantined = accumulate_by_day(
+        judged.where(~is_sound), f"{folder}/quarantine", ["seq", "verdict"], "received_at"
+    )
     return (
         accepted.withColumn("verdict", F.lit(ACCEPTED))
         .unionByName(quarantined)
@@ -66,7 +69,7 @@ def incremental_series_state(
 ) -> DataFrame:
     """Merge six-hour loads, oldest first, into a table of every series' running state.
 
-    Loads that an earlier run has merged are skipped, so a load must be complete when it is run.
+    What an earlier run has merged is skipped, and a load that has grown since adds the rest.
     """
     folder = output_folder(spark, output_dir, "incremental_series_state")
     state = SeriesStateTable(spark, f"{folder}/series_state")

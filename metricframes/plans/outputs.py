@@ -1,16 +1,23 @@
-"""Where and how the ready-made jobs write."""
+"""Where and how the ready-made jobs write.
+
+A job that derives a result ``stores`` it: a rerun replaces all that the job wrote to that folder
+before. A job that takes rows in ``accumulates`` them: each run adds the rows that are new.
+"""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metricframes.functions.times import utc_day
 from metricframes.operators.points import from_columnar_points, to_columnar_points
 from metricframes.sources.folders import (
+    add_new_rows,
     new_folder,
-    write_line_files,
+    replace_line_files,
+    replace_table,
     write_marker,
-    write_partitions,
 )
 
 logger = logging.getLogger("metricframes")
@@ -23,10 +30,25 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return folder
 
 
+def folder_name(text: str) -> Column:
+    """A short, safe folder name for each value of a column. Plain words stand for themselves."""
+    outline = F.left(F.regexp_replace(F.lower(text), "[^a-z0-9]+", "_"), F.lit(32))
+    hashed = F.concat(outline, F.lit("."), F.left(F.sha2(text, 256), F.lit(16)))
+    return F.when(F.col(text).rlike(r"\A[a-z0-9_-]{1,48}\z"), F.col(text)).otherwise(hashed)
+
+
+def accumulate_by_day(
+    rows: DataFrame, path: str, keys: Sequence[str], time: str, *first_split_by: str
+) -> DataFrame:
+    """Add the rows with new ``keys`` to a table split by the UTC day of ``time``; return it all."""
+    dated = rows.withColumn("day", utc_day(time))
+    return add_new_rows(dated, path, keys, *first_split_by, "day").drop("day")
+
+
 def store_by_day(rows: DataFrame, path: str, time: str, *first_split_by: str) -> DataFrame:
     """Write a table split by the UTC day of ``time``, and return it as stored."""
     dated = rows.withColumn("day", utc_day(time))
-    return write_partitions(dated, path, *first_split_by, "day").drop("day")
+    return replace_table(dated, path, *first_split_by, "day").drop("day")
 
 
 def store_points(points: DataFrame, folder: str, *first_split_by: str) -> DataFrame:
@@ -41,7 +63,7 @@ def store_report(report: DataFrame, folder: str, *first_split_by: str) -> DataFr
 
 def store_lines(lines: DataFrame, folder: str, time: str) -> DataFrame:
     """Write UTF-8 text files under ``<folder>/lines``, split by day, and return their lines."""
-    return write_line_files(lines.withColumn("day", utc_day(time)), f"{folder}/lines", "day")
+    return replace_line_files(lines.withColumn("day", utc_day(time)), f"{folder}/lines", "day")
 
 
 def record_figures(spark: SparkSession, folder: str, **figures: object) -> None:

@@ -7,7 +7,7 @@ from metricframes.functions.fields import field_entries
 from metricframes.model import DEFAULT_TAG, VALUE_COLUMNS
 from metricframes.operators import lines, payloads
 from metricframes.operators.settings import destinations
-from metricframes.plans.outputs import output_folder, record_figures, store_lines, store_points
+from metricframes.plans.outputs import accumulate_by_day, output_folder, record_figures, store_lines
 from metricframes.sinks.delivery import (
     Destination,
     WriteOptions,
@@ -15,13 +15,26 @@ from metricframes.sinks.delivery import (
     report_payloads,
     write_points,
 )
-from metricframes.sinks.recording import RecordingTransport, recorded_points, recorded_requests
-from metricframes.sources.folders import checkpoint, write_partitions
+from metricframes.sinks.recording import (
+    OutageDrill,
+    RecordingTransport,
+    recorded_points,
+    recorded_requests,
+)
+from metricframes.sources.folders import add_new_rows, checkpoint
 from metricframes.sources.tables import read_table, spread
 
 # The address on requests that only a recording transport will see.
 STAND_IN = Destination("http://stand-in.invalid")
 
+# The receiving host that is down when outages are rehearsed.
+DEAD_HOST = "tsdb-c.metrics.example"
+
+
+def outage_drill(folder: str) -> WriteOptions:
+    """Options that send to stand-in stores with outages, which record in ``<folder>/requests``."""
+    return WriteOptions(OutageDrill(f"{folder}/requests", DEAD_HOST), retry_pause_seconds=0)
+
 
 def export_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the points table as line files, and record how many points had to be skipped."""
@@ -43,9 +56,10 @@ def import_lines(spark: SparkSession, data_dir: str, output_dir: str | None = No
     spooled = read_table(spark, data_dir, "spooled_lines")
     judged = checkpoint(lines.import_lines(spread(spooled)))
     is_sound = F.col("status") == lines.OK
-    points = store_points(judged.where(is_sound).drop("line_text", "status"), folder)
+    sound = judged.where(is_sound).drop("line_text", "status")
+    points = accumulate_by_day(sound, f"{folder}/points", ["line_id"], "point_time")
     broken = judged.where(~is_sound).select(*spooled.columns, "status")
-    quarantined = write_partitions(broken, f"{folder}/quarantine", "status")
+    quarantined = add_new_rows(broken, f"{folder}/quarantine", ["line_id"], "status")
 
     fields = points.select(
         "line_id",
@@ -70,7 +84,7 @@ def bulk_write_points(
     """Send every point to its sink's database, recorded in a folder, and total what arrived."""
     requests = f"{output_folder(spark, output_dir, 'bulk_write_points')}/requests"
     write_points(
-        spread(read_table(spark, data_dir, "metric_points")),
+        read_table(spark, data_dir, "metric_points"),
         destinations(read_table(spark, data_dir, "sink_settings")),
         WriteOptions(RecordingTransport(requests)),
     )

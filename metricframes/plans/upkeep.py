@@ -9,7 +9,7 @@ from metricframes.operators.point_series import POINT_SERIES
 from metricframes.operators.points import OK, from_points, judge_points, number_points
 from metricframes.operators.settings import reporting_periods
 from metricframes.operators.stores import PointStore, RetainedPoints
-from metricframes.plans.outputs import output_folder, store_by_day, store_points
+from metricframes.plans.outputs import accumulate_by_day, output_folder, store_by_day, store_points
 from metricframes.sources.folders import unique_name
 from metricframes.sources.replay import even_loads
 from metricframes.sources.tables import read_table
@@ -39,8 +39,13 @@ def point_validation(
     folder = output_folder(spark, output_dir, "point_validation")
     judged = judge_points(_points(spark, data_dir))
     is_sound = F.col("verdict") == OK
-    sound = store_points(judged.where(is_sound).drop("verdict"), folder)
-    quarantined = store_by_day(judged.where(~is_sound), f"{folder}/quarantine", "point_time")
+    sound, quarantined = (
+        accumulate_by_day(rows, f"{folder}/{table}", ["point_id"], "point_time")
+        for table, rows in [
+            ("points", judged.where(is_sound).drop("verdict")),
+            ("quarantine", judged.where(~is_sound)),
+        ]
+    )
     return quarantined.select("point_id", "verdict").union(sound.select("point_id", F.lit(OK)))
 
 

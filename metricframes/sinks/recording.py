@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from metricframes.functions.line_format import NAME_SPECIALS, STRING_PATTERN, text_pattern
+from metricframes.functions.times import HOUR, MILLISECOND, MINUTE
 from metricframes.operators.lines import split_lines
 from metricframes.operators.payloads import unpack_lines
 from metricframes.sinks.transport import Refused, Request, Transport
@@ -25,6 +26,7 @@ _RECORD = pa.schema(
         "retention_policy": pa.string(),
         "consistency": pa.string(),
         "user_name": pa.string(),
+        "label": pa.string(),
         "n_points": pa.int64(),
         "body": pa.binary(),
     }
@@ -56,10 +58,8 @@ class RecordingTransport(Transport):
         self._draft: str | None = None
 
     def send(self, request: Request) -> None:
-        text = (gzip.decompress(request.body) if request.gzip else request.body).decode()
-        if "NaN" in text or "Infinity" in text:
-            if any(map(_LINE_WITH_NON_FINITE_FIELD.match, text.split("\n"))):
-                raise Refused("a field is NaN or infinite")
+        text = gzip.decompress(request.body) if request.gzip else request.body
+        self.examine(request, text.decode())
         record = {name: getattr(request, name) for name in _RECORD.names}
         if not request.gzip:
             record["body"] = gzip.compress(request.body)
@@ -68,6 +68,12 @@ class RecordingTransport(Transport):
         if self._buffered_bytes >= _BYTES_PER_ROW_GROUP:
             self._flush()
 
+    def examine(self, request: Request, text: str) -> None:
+        """Raise the error, if any, with which the receiver answers a request of these lines."""
+        if "NaN" in text or "Infinity" in text:
+            if any(map(_LINE_WITH_NON_FINITE_FIELD.match, text.split("\n"))):
+                raise Refused("a field is NaN or infinite")
+
     def close(self) -> None:
         self._flush()
         if self._writer is not None:
@@ -90,6 +96,25 @@ class RecordingTransport(Transport):
         self._records, self._buffered_bytes = [], 0
 
 
+class OutageDrill(RecordingTransport):
+    """A recording stand-in for a fleet of stores with outages, to rehearse best-effort delivery.
+
+    ``dead_host`` never answers. The others refuse a request whose last point is from the first
+    minute of a UTC hour.
+    """
+
+    def __init__(self, folder: str, dead_host: str):
+        super().__init__(folder)
+        self.dead_host = dead_host
+
+    def examine(self, request: Request, text: str) -> None:
+        if request.url.partition("://")[2].rpartition(":")[0] == self.dead_host:
+            raise ConnectionError(f"no answer from {request.url}")
+        if int(text.rpartition(" ")[2]) * MILLISECOND % HOUR < MINUTE:
+            raise Refused(f"{request.url} is down for its hourly maintenance")
+        super().examine(request, text)
+
+
 def recorded_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The requests that a ``RecordingTransport`` has accepted."""
     return read_folder(spark, folder, from_arrow_schema(_RECORD))

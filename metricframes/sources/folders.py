@@ -2,8 +2,10 @@
 
 import json
 import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricframes.session import changed_settings, local_shared_folder
@@ -56,30 +58,69 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 def write_new_table(rows: DataFrame, path: str, **options: object) -> DataFrame:
     """Write a Parquet table where nothing is yet, and return it as stored."""
+    _write_new(rows, path, **options)
+    return read_folder(rows.sparkSession, path, rows.schema)
+
+
+def _write_new(rows: DataFrame, path: str, **options: object) -> None:
     with changed_settings(rows.sparkSession, RELEASE_SHUFFLES):
         rows.write.options(**options).parquet(path)
-    return read_folder(rows.sparkSession, path, rows.schema)
 
 
-def write_partitions(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
-    """Write a partitioned Parquet table and return it as stored.
+def replace_table(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
+    """Make ``rows`` the whole content of a partitioned Parquet table, and return it as stored.
 
-    The partitions that ``rows`` fall into are replaced and everything else at ``path`` stays,
-    so a rerun adds nothing and a run over one day leaves the other days alone.
+    The rows are staged in full first, so a run that fails leaves the earlier output as it was.
+    That output is not deleted, but set aside in the folder ``_replaced`` next to the table.
     """
-    _replacing_partitions(rows, partition_columns).parquet(path)
+    _publish(rows.sparkSession, rows.write.partitionBy(*partition_columns).parquet, path)
     return read_folder(rows.sparkSession, path, rows.schema)
 
 
-def write_line_files(lines: DataFrame, path: str, *partition_columns: str) -> DataFrame:
-    """Like ``write_partitions``, but write and return the column ``line`` as UTF-8 text."""
-    _replacing_partitions(lines.select("line", *partition_columns), partition_columns).text(path)
+def replace_line_files(lines: DataFrame, path: str, *partition_columns: str) -> DataFrame:
+    """Like ``replace_table``, but write and return the column ``line`` as UTF-8 text."""
+    writer = lines.select("line", *partition_columns).write.partitionBy(*partition_columns)
+    _publish(lines.sparkSession, writer.text, path)
     return lines.sparkSession.read.text(path, lineSep="\n").selectExpr("value as line")
 
 
-def _replacing_partitions(rows: DataFrame, partition_columns: tuple[str, ...]) -> DataFrameWriter:
+def _publish(spark: SparkSession, write: Callable[[str], None], path: str) -> None:
+    parent, _, name = path.rpartition("/")
+    version = unique_name(name)
+    write(f"{parent}/_{version}")
+    if exists(spark, path):
+        make_folder(spark, f"{parent}/_replaced")
+        _rename(spark, path, f"{parent}/_replaced/{version}")
+    _rename(spark, f"{parent}/_{version}", path)
+
+
+def _rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def add_new_rows(
+    rows: DataFrame, path: str, keys: Sequence[str], *partition_columns: str
+) -> DataFrame:
+    """Append the rows whose ``keys`` a partitioned table lacks, and return the whole table.
+
+    Loads may overlap, repeat, and bring late rows for old partitions. Only stored rows within the
+    load's range of the first key are compared, so that key should grow over time.
+    """
+    if exists(rows.sparkSession, path):
+        in_range = F.col(keys[0]).between(*rows.agg(F.min(keys[0]), F.max(keys[0])).first())
+        stored = read_folder(rows.sparkSession, path, rows.schema).where(in_range)
+        new = rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+        rows = new.select(*rows.columns)
+    rows.write.mode("append").partitionBy(*partition_columns).parquet(path)
+    return read_folder(rows.sparkSession, path, rows.schema)
+
+
+def write_partitions(rows: DataFrame, path: str, *partition_columns: str) -> None:
+    """Replace the partitions that ``rows`` fall into, which must be given whole, and no others."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return writer.partitionBy(*partition_columns)
+    writer.partitionBy(*partition_columns).parquet(path)
 
 
 def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -178,9 +219,11 @@ class ScratchTables:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as stored."""
         name = self._folders.create("table")
-        table = write_new_table(rows, self._folders.path(name))
-        file_system, location = _locate(self._spark, self._folders.path(name))
+        path = self._folders.path(name)
+        _write_new(rows, path)
+        file_system, location = _locate(self._spark, path)
         file_system.deleteOnExit(location)
+        table = read_folder(self._spark, path, rows.schema)
         self._names[table] = name
         return table
 

@@ -1,4 +1,4 @@
-"""A partitioned Parquet table that is kept up to date load by load."""
+"""Partitioned Parquet tables that are kept up to date load by load."""
 
 from collections.abc import Callable
 from urllib.parse import quote
@@ -48,10 +48,19 @@ class MergedTable:
     def has_load(self, load: str) -> bool:
         """Whether the load with this name has been applied."""
         self._finish_staged_load()
-        return exists(self._spark, self._done_marker(load))
+        return self._is_done(load)
+
+    def note_of(self, load: str) -> object:
+        """The note that was committed together with an applied load."""
+        return read_marker(self._spark, self._done_marker(load))["note"]
 
     def upsert(
-        self, load: str, changes: DataFrame, merge: Rewrite, touching: DataFrame | None = None
+        self,
+        load: str,
+        changes: DataFrame,
+        merge: Rewrite,
+        touching: DataFrame | None = None,
+        note: object = None,
     ) -> None:
         """Merge ``changes`` into the table.
 
@@ -68,26 +77,91 @@ class MergedTable:
                 stored = stored.where(F.col(self._partition_column).isin(touched))
             return merge(stored.unionByName(changes))
 
-        self.rewrite(load, merged)
+        self.rewrite(load, merged, note)
 
-    def rewrite(self, load: str, new_partitions: Rewrite) -> None:
+    def rewrite(self, load: str, new_partitions: Rewrite, note: object = None) -> None:
         """Replace the partitions that ``new_partitions`` returns rows for, given the table."""
         if self.has_load(load):
             return
         folder = self._staging.create("load")
         rows = new_partitions(self.read()).select(*self._schema.names)
         rows.write.parquet(self._staging.path(folder))
-        write_marker(self._spark, self._staging.path("latest"), {"load": load, "folder": folder})
+        staged = {"load": load, "folder": folder, "note": note}
+        write_marker(self._spark, self._staging.path("latest"), staged)
         self._finish_staged_load()
 
     def _finish_staged_load(self) -> None:
         staged = read_marker(self._spark, self._staging.path("latest"))
-        if staged is None or exists(self._spark, self._done_marker(staged["load"])):
+        if staged is None or self._is_done(staged["load"]):
             return
         rows = read_folder(self._spark, self._staging.path(staged["folder"]), self._schema)
         write_partitions(rows, f"{self._path}/rows", self._partition_column)
         write_marker(self._spark, self._done_marker(staged["load"]), staged)
         self._staging.discard(staged["folder"])
 
+    def _is_done(self, load: str) -> bool:
+        return read_marker(self._spark, self._done_marker(load)) is not None
+
     def _done_marker(self, load: str) -> str:
         return f"{self._path}/loads/{quote(load, safe='')}.done"
+
+
+class LoggedTable:
+    """A table that takes frequent, small batches of changes, in ascending order of their numbers.
+
+    A batch writes only its own rows, to ``<path>/changes``, and readers ``merge`` them with the
+    rest. Once per ``cycle`` of batch numbers they are compacted into a ``MergedTable``, and their
+    places are used again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_column: str,
+        merge: Rewrite,
+        cycle: int,
+    ):
+        self._spark = spark
+        self._log = f"{path}/changes"
+        self._schema = schema
+        self._columns = StructType.fromDDL(schema).names
+        self._compacted = MergedTable(spark, path, schema, partition_column)
+        self._merge = merge
+        self._cycle = cycle
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a recent batch has written any change."""
+        cycle, place = divmod(batch_id, self._cycle)
+        return not self._logged().where(f"place = {place} and cycle = {cycle}").isEmpty()
+
+    def add(self, batch_id: int, changes: DataFrame) -> None:
+        """Take a batch. Taking the latest one again changes nothing."""
+        cycle, place = divmod(batch_id, self._cycle)
+        if (pending := self._pending_cycle()) not in (None, cycle):
+            rows = self._changes_of(pending)
+            self._compacted.upsert(f"cycle-{pending}", rows, self._merge, touching=rows)
+        stamped = changes.selectExpr(*self._columns, f"{cycle}L as cycle", f"{place} as place")
+        write_partitions(stamped, self._log, "place")
+
+    def read(self, compacted_where: str = "true") -> DataFrame:
+        """The current rows. A condition can leave compacted rows unread that are not needed."""
+        pending = self._pending_cycle()
+        rows = self._compacted.read().where(compacted_where)
+        if pending is not None:
+            rows = self._merge(rows.unionByName(self._changes_of(pending)))
+        return rows.select(*self._columns)
+
+    def _pending_cycle(self) -> int | None:
+        """The cycle whose changes have not been compacted. Only the latest can be."""
+        if not exists(self._spark, self._log):
+            return None
+        cycle = self._logged().agg(F.max("cycle")).first()[0]
+        return None if self._compacted.has_load(f"cycle-{cycle}") else cycle
+
+    def _changes_of(self, cycle: int) -> DataFrame:
+        return self._logged().where(F.col("cycle") == cycle).select(*self._columns)
+
+    def _logged(self) -> DataFrame:
+        return read_folder(self._spark, self._log, f"{self._schema}, cycle bigint, place int")

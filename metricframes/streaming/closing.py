@@ -1,157 +1,186 @@
-"""Jobs that hold observations back until their time window can get no more rows.
+"""Holding observations in Spark's keyed state until their time window can get no more rows.
 
-Exact quantiles and ordered scans need all the rows of a window. Keeping those in a state row per
-series would put the busiest series into one task. So waiting rows lie in a Parquet table, and
-closed windows go through the batch operators, which spread a busy series over the cluster and
+Exact quantiles and ordered scans need all the rows of a window. So rows wait in the state store,
+under many keys, and event-time timeouts release them once the watermark has passed their window.
+The released rows go through the batch operators, which spread a busy series over the cluster and
 give the very values of a batch run.
 
-Observations must be streamed in order of ``received_at``. Windows close by that clock rather than
-by event time, so a process whose clock runs ahead cannot make the rows of others late.
+Observations must be streamed in order of ``received_at``. The watermark follows that clock rather
+than ``ts``, so a process whose clock runs ahead cannot make the rows of others late.
 """
 
 from abc import abstractmethod
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from metricframes.functions.times import micros_between
-from metricframes.sources.folders import (
-    ScratchFolders,
-    read_folder,
-    read_marker,
-    write_marker,
-    write_partitions,
-)
+from metricframes.functions.times import MILLISECOND, micros_between
+from metricframes.sources.folders import ScratchTables
 from metricframes.sources.tables import SCHEMAS
-from metricframes.streaming.job import StreamJob
+from metricframes.streaming.job import WatermarkedJob
 
-_BEGINNING_OF_TIME = -(2**62)
+_BEGINNING_OF_TIME = -(1 << 62)
 
 
 @dataclass(frozen=True)
-class Release:
-    """The rows of the windows that have closed ``since`` a time, and older ones kept as history.
+class Holder:
+    """Decides, inside tasks, how rows are keyed and what is remembered of them once released.
 
-    A release that was cut short is repeated with the same ``since`` and at least the same rows.
+    This one remembers nothing, so rows need not meet: each parcel that a task reads is a key.
     """
 
-    rows: DataFrame
-    since: int
-    state_path: str
-    previous_state_path: str | None
+    window: int
 
+    def parcels(self, rows: pa.Table) -> Iterator[tuple[int, int, pa.Table]]:
+        """Divide some rows among the keys ``(owner, part)``."""
+        yield rows["seq"][0].as_py(), 0, rows
 
-@dataclass(frozen=True)
-class _Progress:
-    """How far a job has come, and the names of the folders with its waiting rows and its state."""
+    def release(
+        self, owner: int, history: pa.Table, closed: pa.Table, until: int
+    ) -> tuple[pa.Table, pa.Table]:
+        """The rows to hand on now that all is closed ``until`` a time, and the new history."""
+        return closed, history
 
-    number: int = 0
-    batch_id: int = -1
-    closed_until: int = _BEGINNING_OF_TIME
-    held: str | None = None
-    state: str | None = None
+    def expiry(self, owner: int, history: pa.Table) -> int | None:
+        """A time after which ``release`` would shorten the history even without new rows."""
+        return None
 
 
-class ClosingJob(StreamJob):
-    """Hands each epoch-aligned ``window`` to ``emit`` once, when it has closed.
+def release_closed(rows: DataFrame, clock: DataFrame, holder: Holder) -> DataFrame:
+    """A stream of ``rows``, each in the micro-batch in which the window of its ``ts`` closes.
 
-    A row received more than ``lateness`` after its time is late and goes to a side table. Both
-    lengths are in microseconds.
+    ``clock`` has ``received_at`` with a watermark. Rows marked ``late`` pass straight through, as
+    do those of windows that have already closed, which get that mark. Nothing is dropped.
+    """
+    schema = to_arrow_schema(rows.schema.toNullable())
+
+    def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            _, firsts = np.unique(batch["seq"].to_numpy(), return_index=True)
+            owners, parts, parcels = zip(*holder.parcels(pa.table(batch.take(firsts)).cast(schema)))
+            columns = [list(owners), list(parts), pa.array(map(_serialise, parcels), pa.binary())]
+            yield pa.record_batch(columns, ["owner", "part", "parcel"])
+
+    def hold(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
+        arrivals = _read([parcel for frame in frames for parcel in frame["parcel"]], schema)
+        released = _advance(holder, key[0], arrivals, state)
+        if released.num_rows:
+            yield pd.DataFrame({"parcel": [_serialise(released)]})
+
+    def unwrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _read(batch["parcel"].to_pylist(), schema).combine_chunks().to_batches()
+
+    # The clock's rows have done their work once the watermark has seen them. Parcels have no time
+    # of their own, so that Spark hands over even those that are behind the watermark.
+    wrapped = rows.mapInArrow(wrap, "owner long, part long, parcel binary")
+    return (
+        clock.where("received_at is null")
+        .unionByName(wrapped, allowMissingColumns=True)
+        .groupBy("owner", "part")
+        .applyInPandasWithState(
+            hold,
+            outputStructType="parcel binary",
+            stateStructType="waiting binary, history binary",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        )
+        .mapInArrow(unwrap, rows.schema.toNullable())
+    )
+
+
+def micros_of(rows: pa.Table) -> np.ndarray:
+    """The rows' ``ts`` in epoch microseconds."""
+    return rows["ts"].cast(pa.int64()).to_numpy()
+
+
+def with_column(rows: pa.Table, name: str, values: object) -> pa.Table:
+    """The rows with new values in one of their columns."""
+    field = rows.schema.field(name)
+    column = values if isinstance(values, pa.ChunkedArray) else pa.array(values, field.type)
+    return rows.set_column(rows.schema.get_field_index(name), field, column)
+
+
+def _advance(holder: Holder, owner: int, arrivals: pa.Table, state: GroupState) -> pa.Table:
+    """Update a key's state, ask to be woken when its next window closes, and return what leaves."""
+    # Spark reports a watermark of 0 until it has one.
+    watermark = state.getCurrentWatermarkMs() * MILLISECOND or _BEGINNING_OF_TIME
+    until = watermark // holder.window * holder.window
+    stored = state.get if state.exists else (None, None)
+    waiting, history = (_read([parcel], arrivals.schema) for parcel in stored)
+
+    is_late = np.asarray(arrivals["late"], dtype=bool) | (micros_of(arrivals) < until)
+    late = with_column(arrivals, "late", is_late).filter(is_late)
+    waiting = pa.concat_tables([waiting, arrivals.filter(~is_late)])
+    is_closed = micros_of(waiting) < until
+    released, history = holder.release(owner, history, waiting.filter(is_closed), until)
+    waiting = waiting.filter(~is_closed)
+
+    if waiting.num_rows or history.num_rows:
+        state.update((_serialise(waiting), _serialise(history)))
+        due = micros_of(waiting).min() if waiting.num_rows else holder.expiry(owner, history)
+        if due is not None:
+            closes = (int(due) // holder.window + 1) * holder.window
+            state.setTimeoutTimestamp(max((closes - 1) // MILLISECOND, 1))
+    else:
+        state.remove()
+    return pa.concat_tables([late, released])
+
+
+def _serialise(rows: pa.Table) -> bytes | None:
+    batches = rows.combine_chunks().to_batches()
+    return pa.concat_batches(batches).serialize().to_pybytes() if rows.num_rows else None
+
+
+def _read(parcels: list[bytes | None], schema: pa.Schema) -> pa.Table:
+    batches = [pa.ipc.read_record_batch(pa.py_buffer(each), schema) for each in parcels if each]
+    return pa.Table.from_batches(batches, schema)
+
+
+class ClosingJob(WatermarkedJob):
+    """Hands the rows of each epoch-aligned window of its ``holder`` to ``emit``, when it closes.
+
+    A row received more than ``lateness`` microseconds after its time is late, and goes to the side
+    table ``<folder>/late``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, window: int, lateness: int):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, holder: Holder, lateness: int):
         if lateness < 0:
             raise ValueError("the lateness limit must not be negative")
-        self.window = window
+        super().__init__(spark, folder)
+        self.holder = holder
         self.lateness = lateness
-        self._scratch = ScratchFolders(spark, f"{folder}/state")
-        self._finishing = False
 
     @abstractmethod
     def select(self, observations: DataFrame) -> DataFrame:
         """The rows that the job uses, late or not."""
 
     @abstractmethod
-    def emit(self, release: Release) -> None:
-        """Write the results of a release, such that writing it again changes nothing.
+    def emit(self, closed: DataFrame, batch_id: int) -> None:
+        """Write the results of closed windows, such that writing them again changes nothing."""
 
-        What is saved at ``release.state_path`` is at ``previous_state_path`` the next time.
-        """
-
-    def history(self) -> Column:
-        """For how many microseconds a row is still needed once its time has closed."""
-        return F.lit(0)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        delay = f"{-(-self.lateness // MILLISECOND)} milliseconds"
+        overdue = micros_between("ts", "received_at") > self.lateness
+        rows = self.select(stream).withColumn("late", overdue)
+        return release_closed(rows, self.clocked(stream.select("received_at"), delay), self.holder)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        progress = self._progress()
-        if batch_id <= progress.batch_id:
-            return
-        clock = batch.agg(F.unix_micros(F.max("received_at"))).first()[0]
-        if clock is None:
-            return
-
-        rows = self.select(batch)
-        overdue = micros_between("ts", "received_at") > self.lateness
-        is_late = overdue | (F.unix_micros("ts") < progress.closed_until)
-        late = rows.where(is_late).withColumn("batch_id", F.lit(batch_id))
-        write_partitions(late, f"{self.folder}/late", "batch_id")
-
-        waiting = rows.where(~is_late)
-        if progress.held is not None:
-            waiting = self._held(progress).unionByName(waiting, allowMissingColumns=True)
-        until = progress.closed_until if self._finishing else clock - self.lateness
-        self._advance(replace(progress, batch_id=batch_id), waiting, until)
-
-    def finish(self, stream: DataFrame) -> None:
-        """Take in what is left of the input, then close all its windows in one release."""
-        self._finishing = True
-        try:
-            self.catch_up(stream)
-        finally:
-            self._finishing = False
-        progress = self._progress()
-        if progress.held is not None:
-            held = self._held(progress)
-            latest = held.agg(F.unix_micros(F.max("ts"))).first()[0]
-            if latest is not None and latest >= progress.closed_until:
-                self._advance(progress, held, until=latest + self.window)
+        with ScratchTables(self.spark) as scratch:
+            released = scratch.keep(batch.where("kind is not null"))
+            present = released.agg(F.collect_set("late")).first()[0]
+            if True in present:
+                self.append("late", released.where("late"), batch_id)
+            if False in present:
+                self.emit(released.where("not late").drop("late"), batch_id)
 
     def late_rows(self) -> DataFrame:
         """The rows that came too late to count, each once."""
-        schema = f"{SCHEMAS['observations']}, batch_id bigint"
-        return read_folder(self.spark, f"{self.folder}/late", schema).drop("batch_id").distinct()
-
-    def _advance(self, before: _Progress, waiting: DataFrame, until: int) -> None:
-        """Emit the windows that end by ``until`` and hold the rest. The marker commits both."""
-        scratch, time = self._scratch, F.unix_micros("ts")
-        after = replace(before, number=before.number + 1, held=scratch.create("held"))
-        closed_until = until // self.window * self.window
-        if closed_until > before.closed_until:
-            after = replace(after, closed_until=closed_until, state=scratch.create("state"))
-            release = Release(
-                rows=waiting.where(time < closed_until),
-                since=before.closed_until,
-                state_path=scratch.path(after.state),
-                previous_state_path=before.state and scratch.path(before.state),
-            )
-            self.emit(release)
-
-        still_needed = waiting.where(time + self.history() >= after.closed_until)
-        still_needed.write.parquet(scratch.path(after.held))
-        write_marker(self.spark, self._marker(after.number), asdict(after))
-        for superseded in {before.held, before.state} - {after.state}:
-            scratch.discard(superseded)
-
-    def _held(self, progress: _Progress) -> DataFrame:
-        path = self._scratch.path(progress.held)
-        return self.spark.read.schema(SCHEMAS["observations"]).parquet(path)
-
-    def _progress(self) -> _Progress:
-        markers = filter(None, (read_marker(self.spark, self._marker(n)) for n in (0, 1)))
-        return _Progress(**max(markers, key=lambda marker: marker["number"], default={}))
-
-    def _marker(self, number: int) -> str:
-        """Two markers take turns, so that one is whole even if writing the other is cut short."""
-        return self._scratch.path(f"progress-{number % 2}.json")
+        return self.appended("late", SCHEMAS["observations"]).distinct()

@@ -13,18 +13,24 @@ from metricframes.operators.settings import with_host
 from metricframes.operators.summaries import gauge_values
 from metricframes.sources.tables import VALUE_SCHEMA
 from metricframes.streaming.copies import combine_copies
-from metricframes.streaming.job import UpsertJob
+from metricframes.streaming.job import COMPACT_EVERY, UpsertJob
 
 _SERIES = ("registry_id", "metric_name")
 
 
 class _SeriesTableJob(UpsertJob):
-    """Keeps a row per series, in ``n_buckets`` partitions of which a batch rewrites its own."""
+    """Keeps a row per series, in ``n_buckets`` partitions that are compacted only if changed."""
 
     partition_column = "bucket"
 
-    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 4):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        n_buckets: int = 16,
+        compact_every: int = COMPACT_EVERY,
+    ):
+        super().__init__(spark, folder, compact_every)
         self.n_buckets = n_buckets
 
     def bucket(self) -> Column:
@@ -128,8 +134,9 @@ class DeliveryHealth(UpsertJob):
         settings: DataFrame,
         length: str = "5 minutes",
         slide: str = "1 minute",
+        compact_every: int = COMPACT_EVERY,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, compact_every)
         self.settings = settings
         self.length = length
         self.slide = slide
@@ -138,7 +145,7 @@ class DeliveryHealth(UpsertJob):
         logged = stream.select("attempt_id", "registry_id", "sent_at", "elapsed_ms", "http_status")
         attempts = combine_copies(logged, "attempt_id").dropDuplicates(["attempt_id"])
         return (
-            with_host(attempts, self.settings, spread_by="attempt_id")
+            with_host(attempts, self.settings)
             .groupBy("host_name", F.window("sent_at", self.length, self.slide))
             .agg(
                 F.count("*").alias("n_attempts"),

@@ -1,9 +1,9 @@
 """Delivering a stream of points."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from metricframes.sinks.delivery import Destination, WriteOptions, write_points
-from metricframes.sources.tables import spread
+from metricframes.sinks.delivery import Destination, WriteOptions, send_reports, write_points
 from metricframes.streaming.job import StreamJob
 
 
@@ -25,7 +25,36 @@ class PointDelivery(StreamJob):
     ):
         super().__init__(spark, folder)
         self.destination = destination
-        self.options = options
+        self.options = options or WriteOptions()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        write_points(spread(batch), self.destination, self.options)
+        write_points(batch, self.destination, self.options)
+
+
+class BestEffortDelivery(PointDelivery):
+    """Like ``PointDelivery``, but a request that finally fails is discarded and the stream goes on.
+
+    No request mixes reports, and each has a receipt in ``<folder>/receipts``. A batch that is sent
+    again after a restart replaces its receipts, so every point is accounted for once.
+    """
+
+    SCHEMA = """
+        registry_id bigint, point_time timestamp, url string, database_name string,
+        n_points bigint, n_fields bigint, status string, error string"""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        receipts = send_reports(batch, self.destination, self.options)
+        self.append("receipts", receipts, batch_id)
+
+    def result(self) -> DataFrame:
+        """A row per report, which counts as discarded if any of its requests was."""
+        return (
+            self.appended("receipts", self.SCHEMA)
+            .groupBy("registry_id", "point_time", "url", "database_name")
+            .agg(
+                F.sum("n_points").alias("n_points"),
+                F.sum("n_fields").alias("n_fields"),
+                F.max_by("status", F.isnotnull("error")).alias("status"),
+                F.max("error").alias("error"),
+            )
+        )

@@ -1,14 +1,25 @@
 """The life cycle that all streaming jobs share: start, stop, resume and finish."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metricframes.sources.folders import checkpoint
-from metricframes.sources.merged_table import MergedTable
+from metricframes.session import changed_settings
+from metricframes.sources.folders import make_folder, read_folder, write_partitions
+from metricframes.sources.merged_table import LoggedTable
+from metricframes.sources.replay import land
+
+COMPACT_EVERY = 60
+
+# State lives in RocksDB, off the heap, and a batch saves only what it has changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -56,7 +67,18 @@ class StreamJob(ABC):
 
         Spark never resizes a stateful shuffle, so it starts as wide as the cluster.
         """
-        return {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
+        width = self.spark.sparkContext.defaultParallelism
+        return STATE_SETTINGS | {"spark.sql.shuffle.partitions": width}
+
+    def append(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows to ``<folder>/<table>``, in place of any that it added before."""
+        stamped = rows.withColumn("batch_id", F.lit(batch_id))
+        write_partitions(stamped, f"{self.folder}/{table}", "batch_id")
+
+    def appended(self, table: str, schema: str) -> DataFrame:
+        """All the rows that have been added to a table."""
+        rows = read_folder(self.spark, f"{self.folder}/{table}", f"{schema}, batch_id bigint")
+        return rows.drop("batch_id")
 
     def _start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         writer = (
@@ -66,33 +88,49 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        with _defaults(stream.sparkSession, self.query_settings()):
+        session, wanted = stream.sparkSession, self.query_settings()
+        unset = {key: wanted[key] for key in wanted if session.conf.get(key, None) is None}
+        # A query keeps the settings that it starts with.
+        with changed_settings(session, unset):
             self._query = writer.start()
         return self._query
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
-    """Fill in unset settings for a moment: a query keeps those that it starts with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+class WatermarkedJob(StreamJob):
+    """A job whose results are due when the watermark of ``received_at`` passes them."""
+
+    def clocked(self, stream: DataFrame, delay: str) -> DataFrame:
+        """The stream with its watermark, which ``finish`` can move past all times."""
+        make_folder(self.spark, self._end_signal)
+        signals = self.spark.readStream.schema(stream.schema).parquet(self._end_signal)
+        return stream.union(signals).withWatermark("received_at", delay)
+
+    def finish(self, stream: DataFrame) -> None:
+        """Take in the rest of the input, and only then close everything for good."""
+        self.catch_up(stream)
+        signal = self.spark.range(0, 1, 1, 1).selectExpr("timestamp '9000-01-01' as received_at")
+        land(signal, self._end_signal)
+        self.catch_up(stream)
+
+    @property
+    def _end_signal(self) -> str:
+        return f"{self.folder}/end-of-input"
 
 
 class UpsertJob(StreamJob):
-    """A job that keeps a table current by merging each batch into it exactly once."""
+    """A job that keeps a table current by adding each batch's changes to it exactly once.
+
+    The table is rewritten only once in ``compact_every`` batches.
+    """
 
     schema: str
     partition_column: str
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY):
         super().__init__(spark, folder)
-        self.table = MergedTable(spark, f"{folder}/table", self.schema, self.partition_column)
+        self.table = LoggedTable(
+            spark, f"{folder}/table", self.schema, self.partition_column, self.merge, compact_every
+        )
 
     @abstractmethod
     def changes(self, batch: DataFrame) -> DataFrame:
@@ -103,10 +141,7 @@ class UpsertJob(StreamJob):
         """Reduce rows of the table to one per key."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is read even if it has been merged before, because only that commits the state
-        # of the operators upstream.
-        changes = checkpoint(self.changes(batch))
-        self.table.upsert(f"batch-{batch_id}", changes, self.merge, touching=changes)
+        self.table.add(batch_id, self.changes(batch))
 
     def result(self) -> DataFrame:
         """The table as it stands."""

@@ -3,18 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricframes.sources.folders import make_folder, read_folder, write_partitions
-from metricframes.sources.replay import land
 from metricframes.streaming.copies import combine_copies
-from metricframes.streaming.job import StreamJob
-
-_ARRIVAL_SCHEMA = "seq bigint, registry_id bigint, received_at timestamp"
+from metricframes.streaming.job import WatermarkedJob
 
 # Lets each task merge its own sessions first, so a busy registry's rows don't meet in one task.
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
-class ActivitySessions(StreamJob):
+class ActivitySessions(WatermarkedJob):
     """Cuts each registry's arrivals into sessions and appends the closed ones to a table.
 
     A row more than ``gap_seconds`` after the one before begins a new session. Observations must be
@@ -23,7 +19,7 @@ class ActivitySessions(StreamJob):
 
     SCHEMA = """
         registry_id bigint, first_received timestamp, last_received timestamp,
-        silent_at timestamp, n_rows bigint, batch_id bigint"""
+        silent_at timestamp, n_rows bigint"""
 
     def __init__(
         self, spark: SparkSession, folder: str, gap_seconds: int = 30, disorder: str = "1 second"
@@ -31,15 +27,11 @@ class ActivitySessions(StreamJob):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
         self.disorder = disorder
-        self._end_signal = f"{folder}/end-of-input"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        make_folder(self.spark, self._end_signal)
-        signals = self.spark.readStream.schema(_ARRIVAL_SCHEMA).parquet(self._end_signal)
+        arrivals = combine_copies(stream.select("seq", "registry_id", "received_at"), "seq")
         return (
-            combine_copies(stream.select(*signals.columns), "seq")
-            .union(signals)
-            .withWatermark("received_at", self.disorder)
+            self.clocked(arrivals, self.disorder)
             .dropDuplicates(["seq", "received_at"])
             .groupBy("registry_id", F.session_window("received_at", f"{self.gap_seconds} seconds"))
             .agg(F.max("received_at").alias("last_received"), F.count("*").alias("n_rows"))
@@ -52,19 +44,12 @@ class ActivitySessions(StreamJob):
             "last_received",
             "session_window.end as silent_at",
             "n_rows",
-            f"{batch_id}L as batch_id",
         )
-        write_partitions(sessions, f"{self.folder}/sessions", "batch_id")
-
-    def finish(self, stream: DataFrame) -> None:
-        """Close all sessions for good, with a signal that moves the watermark past them."""
-        signal = self.spark.range(0, 1, 1, 1).selectExpr("timestamp '9000-01-01' as received_at")
-        land(signal, self._end_signal)
-        self.catch_up(stream)
+        self.append("sessions", sessions, batch_id)
 
     def result(self) -> DataFrame:
         """The closed sessions."""
-        return read_folder(self.spark, f"{self.folder}/sessions", self.SCHEMA).drop("batch_id")
+        return self.appended("sessions", self.SCHEMA)
 
     def query_settings(self) -> dict[str, object]:
         return super().query_settings() | {_MERGE_BEFORE_SHUFFLE: True}
