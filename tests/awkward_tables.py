@@ -48,6 +48,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         "spooled_lines": _spooled_lines,
         "write_attempts": _write_attempts,
         "filter_rules": _filter_rules,
+        "metric_registrations": _metric_registrations,
     }
     for name, make in makers.items():
         rows = make(chance)
@@ -273,3 +274,10 @@ def _filter_rules(chance: Random) -> list[dict]:
         (2**40, "deny", None, "contains", "队列"),
     ]
     return [dict(zip(COLUMNS["filter_rules"], values)) for values in rules]
+
+
+def _metric_registrations(chance: Random) -> list[dict]:
+    return [
+        dict(registration_id=n, registry_id=chance.choice(REGISTRY_IDS), metric_name=name)
+        for n, name in enumerate([*ODD_NAMES, None] * 3)
+    ]

@@ -75,6 +75,9 @@ COLUMNS = {
     "filter_rules": dict(
         rule_id=_LONG, verdict=_TEXT, kind=_TEXT, match_on=_TEXT, match_text=_TEXT
     ),
+    "metric_registrations": dict(
+        registration_id=_LONG, registry_id=_LONG, registered_at=_TIME, kind=_TEXT, metric_name=_TEXT
+    ),
 }
 
 
@@ -129,6 +132,13 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def write_tables(folder, **tables: list[dict]) -> str:
+    """Write input tables by name, and return their folder."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     """A result as plain dictionaries, with times in UTC."""
     return result.toArrow().to_pylist(maps_as_pydicts="strict")

@@ -114,6 +114,7 @@ def test_a_planted_cause_outranks_noise_and_totals_that_always_grow(spark):
                 (time, "gauge", f"app-{registry_id}.1.constant", 5, registry_id),
                 (time, "gauge", "slots.free", chance.gauss() - squeeze, 100 + registry_id),
             ]
+        updates += [(t, "gauge", "aftermath", 9 * (t > 590), 100 + registry_id) for t in range(600)]
     ranked = root_cause.rank_root_causes(
         observations(spark, updates), table(spark, "registries", registries)
     )
@@ -123,6 +124,14 @@ def test_a_planted_cause_outranks_noise_and_totals_that_always_grow(spark):
         1: ("slots.free", False),
     }
     assert best[1]["scope"] == "node"
+    assert ranked.where("short_name = 'aftermath'").isEmpty()
+
+
+def test_heap_use_explains_running_out_of_memory_far_more_often_than_preemption(spark, large_dir):
+    firsts = analyses.incident_root_cause(spark, large_dir).where("position = 1")
+    heap = firsts.selectExpr("exit_reason", "int(short_name = 'jvm.heap.used') as is_heap")
+    shares = dict(heap.groupBy("exit_reason").avg("is_heap").collect())
+    assert shares["out_of_memory"] > 0.6 and shares["preempted"] < 0.15
 
 
 def test_only_failed_executors_get_ranked_causes(spark, data_dir):
@@ -164,3 +173,17 @@ def test_templates_account_for_every_name(spark, data_dir):
     assert len(rows) < sum(row["n_names"] for row in rows) == len({*observed, *tagged} - {None})
     assert sum(row["n_observations"] for row in rows) == len(observed) - observed.count(None)
     assert sum(row["n_points"] for row in rows) == len(tagged) - tagged.count(None)
+
+
+def test_registered_names_with_ids_collapse_and_stand_out(spark, large_dir):
+    series = {
+        (row["registry_id"], row["metric_name"])
+        for row in stored_rows(large_dir, "metric_registrations")
+        if row["metric_name"] is not None
+    }
+    rows = analyses.runaway_name_templates(spark, large_dir).collect()
+    found = {row.template: row for row in rows}
+    sizes = sorted(row.n_series for row in found.values())
+    assert sum(sizes) == len(series) and sum(sizes[-150:]) > 0.99 * len(series)
+    assert found["*.driver.account.*.session.*.openCursors"].most_in_one_registry > 20
+    assert found["*.*.codec.utf8.calls"].most_in_one_registry == 1

@@ -36,7 +36,7 @@ def test_names_split_at_their_last_dot(spark):
     assert {row["metric_name"]: (row["group_name"], row["field_key"]) for row in rows} == expected
 
 
-def test_the_last_colliding_name_wins_before_values_are_cleaned(spark):
+def test_the_last_colliding_name_wins_before_values_are_cleaned(spark, either_plan):
     readings = {"h.used": 1, "h.max": 2, "h.usage": math.nan, "h.mode": "on", "a": 1, "a.value": 2}
     readings |= {"gc.Time": 1, "gc.time": math.nan}
     table = observations(spark, [(0, "gauge", name, value) for name, value in readings.items()])

@@ -17,6 +17,7 @@ JOBS_WITH_A_PLAN_FOR_CROWDED_GROUPS = [
     "change_only_points",
     "count_increase",
     "downsample_points",
+    "executor_utilisation",
     "gauge_time_weighted_mean",
     "gc_overhead",
     "grouped_gauge_report",
@@ -35,6 +36,7 @@ JOBS_WITH_A_PLAN_FOR_CROWDED_GROUPS = [
     "state_durations",
     "straggler_executors",
     "stream_gauge_alerts",
+    "stream_histogram_decayed",
     "stream_report",
     "timer_report",
     "timer_report_sliding",

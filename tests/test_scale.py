@@ -1,5 +1,7 @@
 """The properties that let the jobs run on a cluster: routing by size, plans and shared folders."""
 
+import os
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 import metricframes as mf
 from metricframes.operators import skew
+from metricframes.operators.components import connected_components
 from metricframes.operators.filtering import apply_rules
 from metricframes.operators.sequences import (
     explode_range,
@@ -17,7 +20,8 @@ from metricframes.operators.sequences import (
     total,
 )
 from metricframes.plans import summaries
-from metricframes.sources.folders import shared_root
+from metricframes.sources.folders import ScratchTables, shared_root
+from tests.builders import observations
 from tests.comparison import assert_same_rows
 
 
@@ -26,6 +30,13 @@ def plan_of(result, capsys) -> str:
     return capsys.readouterr().out
 
 
+def observation_shuffles(plan: str) -> int:
+    """How many of the shuffles that a formatted plan runs carry single observations."""
+    running = re.findall(r"- Exchange \((\d+)\)", plan.split("== Initial Plan ==")[0])
+    inputs = dict(re.findall(r"\n\((\d+)\) Exchange\n(.*)", plan))
+    return sum("seq#" in inputs[number] for number in running)
+
+
 @pytest.fixture
 def skewed(spark):
     """Key 0 holds a third of the rows, and the other keys about three each."""
@@ -90,11 +101,66 @@ def test_kind_and_metric_filter_reach_the_scan(spark, small_dir, capsys):
 @pytest.mark.parametrize("job", [summaries.gauge_report, summaries.meter_report])
 def test_ordinary_series_are_shuffled_once_and_stay_in_the_jvm(spark, small_dir, capsys, job):
     plan = plan_of(job(spark, small_dir), capsys)
-    shuffles = [line for line in plan.splitlines() if "hashpartitioning" in line]
-    assert sum("metric_name" in shuffle for shuffle in shuffles) == 1
+    assert observation_shuffles(plan) == 1
     assert "Arrow" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize("listed", [False, True])
+def test_schedules_by_registry_shuffle_each_observation_once(
+    spark, small_dir, configure, capsys, listed
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    source = mf.read_table(spark, small_dir, "observations")
+    registries = mf.read_table(spark, small_dir, "registries")
+    timetable = registries.selectExpr("registry_id", "started_at", "stopped_at", "1e10::long")
+    schedule = (
+        mf.Instants(registries.selectExpr("registry_id", "stopped_at as report_time"))
+        if listed
+        else mf.Timetable(timetable.toDF("registry_id", "started_at", "stopped_at", "period_nanos"))
+    )
+    result = mf.report(source, schedule)
+    assert result.toArrow().num_rows > 0
+    # One shuffle holds the histograms and timers, and one the other kinds.
+    assert observation_shuffles(plan_of(result, capsys)) == 2
+
+
+def test_only_a_crowded_key_of_a_join_is_split_and_nothing_is_copied(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 40)
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        configure(f"spark.sql.adaptive.{setting}", "20k")
+    rows = spark.range(0, 90_000, 1, 12).selectExpr("id", "int(if(id % 3 = 0, 0, id)) as key")
+    summary = rows.groupBy(F.expr("bigint(key) as key")).count()
+    joined = skew.join_skewed(rows, summary, ["key"]).withColumn("task", F.spark_partition_id())
+    hot = [row for row in joined.collect() if row.key == 0]
+    assert len(hot) == 30_000 and len({row.task for row in hot}) >= 6
+    assert not re.search("Expand|Generate", plan_of(joined, capsys))
+
+
+def test_a_long_silence_is_reported_by_all_tasks(spark, configure):
+    configure("spark.sql.shuffle.partitions", 4)
+    source = observations(spark, [(0, "counter", "c", 1), (365 * 86_400, "counter", "c", 1)])
+    reports = mf.counter_summary(source, mf.ticks(source))
+    by_task = [row[1] for row in reports.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 3_153_601 and max(by_task) < 0.35 * sum(by_task)
+
+
+def test_components_are_the_same_whether_or_not_the_edges_fit_a_task(spark, either_plan):
+    links = spark.range(600).where("id % 200 != 199")
+    chains = links.selectExpr("id * 7 % 601 as a", "(a + 7) % 601 as b")
+    labels = dict(connected_components(chains).collect())
+    assert [len({labels[n * 7 % 601] for n in range(at, at + 200)}) for at in (0, 200)] == [1, 1]
+    assert (len(labels), len(set(labels.values()))) == (600, 3)
+
+
+def test_scratch_tables_are_gone_after_use(spark):
+    before = set(os.listdir(shared_root(spark)))
+    with ScratchTables(spark) as scratch:
+        assert scratch.keep(spark.range(5)).count() == 5
+        assert len(os.listdir(shared_root(spark))) == len(before) + 1
+    assert set(os.listdir(shared_root(spark))) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

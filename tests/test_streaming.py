@@ -1,18 +1,22 @@
 """Streams across stops, restarts and failures."""
 
 import json
+import os
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 import metricframes as mf
 from metricframes.plans import replays, result_sql
+from metricframes.plans.catalog import all_jobs
 from metricframes.plans.intake import task_metrics
 from metricframes.sinks.recording import recorded_points
+from metricframes.sources.folders import shared_root
 from metricframes.sources.replay import even_loads, land
-from metricframes.streaming import closing
 from metricframes.streaming.copies import combine_copies
-from metricframes.streaming.current import MeterRates
+from metricframes.streaming.current import DeliveryHealth, LatestGauges, MeterRates
 from metricframes.streaming.reports import CpuAlerts, TimerWindows
 from metricframes.streaming.sessions import ActivitySessions
 from tests.builders import at, observation, observations, rows_of, seconds_of, table
@@ -46,15 +50,22 @@ def folder(tmp_path):
     return str(tmp_path / "job")
 
 
-@pytest.fixture
-def fail_before_commit(monkeypatch):
-    """Make the next batch of a closing job stop after its output but before saving progress."""
+def fail_after(job, step: str):
+    """Make a job stop once that step has written its output, before Spark saves the progress."""
+    write = getattr(job, step)
 
-    def fail(*arguments):
-        monkeypatch.undo()
+    def write_and_fail(*arguments):
+        write(*arguments)
         raise InterruptedError
 
-    return lambda: monkeypatch.setattr(closing, "write_marker", fail)
+    setattr(job, step, write_and_fail)
+    return job
+
+
+def state_sizes(spark, folder: str) -> dict[tuple[int, int], int]:
+    """The bytes of history that Spark's state store holds under each key."""
+    state = spark.read.format("statestore").load(f"{folder}/checkpoint")
+    return dict(state.selectExpr("key", "length(value.groupState.history)").collect())
 
 
 def test_ticks_are_emitted_as_they_close_and_never_revised(spark, feed, folder, tmp_path):
@@ -78,12 +89,13 @@ def test_ticks_are_emitted_as_they_close_and_never_revised(spark, feed, folder,
     assert recorded_points(spark, str(tmp_path / "requests")).count() == 22 + 7
 
 
-def test_a_stream_equals_the_batch_report_at_a_short_period(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("n_parts", [{}, {3: 3}])
+def test_a_stream_equals_the_batch_report_at_a_short_period(spark, awkward_dir, tmp_path, n_parts):
     source = mf.read_table(spark, awkward_dir, "observations").where(
         "registry_id = 3 and received_at <= ts + interval 1 minute"
     )
     options = mf.ReportOptions(rate_unit="minutes", duration_unit="seconds")
-    job = mf.ReportStream(spark, str(tmp_path / "job"), 3, "seconds", 60, options)
+    job = mf.ReportStream(spark, str(tmp_path / "job"), 3, "seconds", 60, options, n_parts=n_parts)
     for part in even_loads(source, source.received_at.cast("bigint"), 6):
         land(part, str(tmp_path / "landing"))
         stream = mf.read_stream(spark, str(tmp_path / "landing"), "observations")
@@ -103,25 +115,35 @@ def test_a_slot_that_spans_two_releases_counts_whole(spark, feed, folder):
     assert_same_rows(job.result().select(*in_batch.columns).toArrow(), in_batch.toArrow())
 
 
-def test_samples_beyond_the_horizon_are_forgotten(spark, feed, folder, tmp_path):
-    job = mf.ReportStream(spark, folder, options=mf.ReportOptions(["histogram"]))
-    job.catch_up(feed((0, "histogram", "h", 1), (500, "histogram", "h", 2)))
-    job.catch_up(feed((1_000, "histogram", "h", 3)))
-    [held] = tmp_path.glob("job/state/held-*")
-    assert sorted(row.value_long for row in spark.read.parquet(str(held)).collect()) == [2, 3]
+def test_an_idle_series_keeps_its_distribution_but_not_its_samples(spark, feed, folder):
+    samples = [(n / 10, "timer", "t", n * n) for n in range(600)]
+    later = [(1_000, "gauge", "other", 0, 2), (1_100, "counter", "c", 1), (1_125, "timer", "t", 7)]
+    job = mf.ReportStream(spark, folder)
+    job.catch_up(feed(*samples))
+    with_samples = state_sizes(spark, folder)[1, 0]
+    job.catch_up(feed(later[0]))
+    assert state_sizes(spark, folder)[1, 0] < with_samples / 20
+    job.finish(feed(*later[1:]))
+    in_batch = mf.periodic_report(observations(spark, samples + later))
+    assert_same_rows(job.result().select(*in_batch.columns).toArrow(), in_batch.toArrow())
+
 
+def test_a_busy_series_is_spread_over_state_keys(spark, feed, folder, configure):
+    samples = [(n / 10, "timer", "t", n) for n in range(900)] + [(0, "timer", "t", 1, 2)]
+    configure("spark.metricframes.maxGroupRows", 250)
+    n_parts = mf.busy_registries(observations(spark, samples))
+    assert n_parts == {1: 4}
+    mf.ReportStream(spark, folder, n_parts=n_parts).catch_up(feed(*samples))
+    sizes = [size for (registry, _), size in state_sizes(spark, folder).items() if registry == 1]
+    assert len(sizes) == 4 and max(sizes) < 0.35 * sum(sizes)
 
-@pytest.mark.parametrize(
-    ("retire_after_seconds", "counts"), [(None, [1] * 10 + [3]), (30, [1, 2])]
-)
-def test_a_registry_that_speaks_again_after_a_silence(
-    spark, feed, folder, retire_after_seconds, counts
-):
-    options = mf.ReportOptions(["counter"])
-    job = mf.ReportStream(spark, folder, options=options, retire_after_seconds=retire_after_seconds)
+
+def test_a_registry_that_speaks_again_after_a_silence_goes_on_counting(spark, feed, folder):
+    job = mf.ReportStream(spark, folder, options=mf.ReportOptions(["counter"]))
     job.catch_up(feed((1, "counter", "c", 1), (90, "gauge", "clock", 0)))
+    assert job.result().count() == 1
     job.finish(feed((101, "counter", "c", 2)))
-    assert [row["count"] for row in rows_of(job.result().orderBy("report_time"))] == counts
+    assert [row["count"] for row in rows_of(job.result().orderBy("report_time"))] == [1] * 10 + [3]
 
 
 def test_a_started_stream_reports_until_it_is_stopped(spark, feed, folder):
@@ -138,12 +160,11 @@ def test_scopes_that_need_all_history_are_refused(spark, folder):
         mf.ReportStream(spark, folder, options=mf.ReportOptions(scope="lifetime"))
 
 
-def test_a_batch_that_fails_after_writing_counts_once(spark, feed, folder, fail_before_commit):
+def test_a_batch_that_fails_after_writing_counts_once(spark, feed, folder):
     TimerWindows(spark, folder).catch_up(feed((1, "timer", "t", 1), (130, "timer", "t", 2)))
-    fail_before_commit()
     stream = feed((131, "timer", "t", 3), (100, "timer", "t", 9, 1, 61), (250, "timer", "t", 4))
     with pytest.raises(StreamingQueryException):
-        TimerWindows(spark, folder).catch_up(stream)
+        fail_after(TimerWindows(spark, folder), "emit").catch_up(stream)
 
     resumed = TimerWindows(spark, folder)
     resumed.finish(stream)
@@ -153,7 +174,7 @@ def test_a_batch_that_fails_after_writing_counts_once(spark, feed, folder, fail_
     assert [row["value_long"] for row in rows_of(resumed.late_rows())] == [9]
 
 
-def test_an_alert_is_stored_open_and_updated_on_closing(spark, feed, folder, fail_before_commit):
+def test_an_alert_is_stored_open_and_updated_on_closing(spark, feed, folder):
     def alerts():
         rows = rows_of(CpuAlerts(spark, folder).result())
         return [(r["opened_at"], r["closed_at"], r["n_readings"], r["peak"]) for r in rows]
@@ -163,24 +184,18 @@ def test_an_alert_is_stored_open_and_updated_on_closing(spark, feed, folder, fai
 
     CpuAlerts(spark, folder).catch_up(readings((0, 0.9), (1, 0.95), (2, 0.8), (20, 0.99)))
     assert alerts() == [(at(1), None, 2, 0.95)]
-    fail_before_commit()
     stream = readings((30, 0.85), (50, 0.79))
     with pytest.raises(StreamingQueryException):
-        CpuAlerts(spark, folder).catch_up(stream)
+        fail_after(CpuAlerts(spark, folder), "emit").catch_up(stream)
     CpuAlerts(spark, folder).finish(stream)
     assert alerts() == [(at(1), at(50), 4, 0.99)]
 
 
 def test_marks_merged_before_a_failure_are_not_merged_again(spark, feed, folder):
-    class FailsAfterMerging(MeterRates):
-        def process(self, batch, batch_id):
-            super().process(batch, batch_id)
-            raise InterruptedError
-
     MeterRates(spark, folder).catch_up(feed((7, "meter", "m", 5)))
     stream = feed((1, "meter", "m", 10))
     with pytest.raises(StreamingQueryException):
-        FailsAfterMerging(spark, folder).catch_up(stream)
+        fail_after(MeterRates(spark, folder), "process").catch_up(stream)
     feed.n_rows -= 1
     MeterRates(spark, folder).catch_up(feed((1, "meter", "m", 10)))
 
@@ -189,6 +204,50 @@ def test_marks_merged_before_a_failure_are_not_merged_again(spark, feed, folder)
     assert meter["m1_rate"] == pytest.approx(1.920044)
 
 
+def test_a_batch_writes_only_its_changes_until_the_table_is_compacted(spark, feed, folder):
+    def readings():
+        return dict(job.result().select("metric_name", "value_double").collect())
+
+    job, scratch = LatestGauges(spark, folder, compact_every=2), os.listdir(shared_root(spark))
+    expected = {f"g{n}": 0.0 for n in range(100)}
+    job.catch_up(feed(*((5, "gauge", name, 0.0) for name in expected)))
+    job.catch_up(feed((6, "gauge", "g1", float("nan")), (4, "gauge", "g2", 9.0)))
+    assert spark.read.parquet(f"{folder}/table/changes/place=1").count() == 2
+    assert not os.path.exists(f"{folder}/table/rows")
+    assert readings() == expected | {"g1": None}
+
+    for n in (3, 4, 5):
+        job.catch_up(feed((5, "gauge", f"g{n}", 1.0)))
+    assert readings() == expected | {"g1": None, "g3": 1.0, "g4": 1.0, "g5": 1.0}
+    assert spark.read.parquet(f"{folder}/table/changes").count() == 2
+    assert os.listdir(shared_root(spark)) == scratch
+
+
+def test_ids_are_remembered_in_rocksdb(spark, feed, folder, tmp_path):
+    MeterRates(spark, folder).catch_up(feed((7, "meter", "m", 5)))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+
+
+def test_an_attempt_counts_once_in_five_windows_however_late(spark, folder, tmp_path):
+    def attempts(*rows):
+        names = ("attempt_id", "registry_id", "sent_at", "http_status", "elapsed_ms")
+        land(table(spark, "write_attempts", [dict(zip(names, row)) for row in rows]), landing)
+        return mf.read_stream(spark, landing, "write_attempts")
+
+    landing = str(tmp_path / "attempts")
+    settings = table(spark, "sink_settings", [dict(registry_id=1, prop_host="h")])
+    job = DeliveryHealth(spark, folder, settings)
+    job.catch_up(attempts((1, 1, at(60), 204, 5), (2, 7, at(9_000), None, None)))
+    job.catch_up(attempts((1, 1, at(60), 204, 5), (3, 1, at(59), 300, 8)))
+    health = {
+        (row.pop("host_name"), seconds_of(row.pop("window_start"))): tuple(row.values())
+        for row in rows_of(job.result())
+    }
+    assert len(health) == 6 + 5
+    assert health["h", -240] == (1, 1, 1.0, 8) and health["h", 60] == (1, 0, 0.0, 5)
+    assert health["h", 0] == (2, 1, 0.5, 8) and health["", 9_000] == (1, 1, 1.0, None)
+
+
 def test_a_session_survives_a_pause_of_exactly_the_gap_across_a_restart(spark, feed, folder):
     def sessions():
         rows = rows_of(ActivitySessions(spark, folder).result())
@@ -201,13 +260,25 @@ def test_a_session_survives_a_pause_of_exactly_the_gap_across_a_restart(spark, f
     assert sessions() == [(1, 60, 2), (1, 92, 1), (2, 60, 1)]
 
 
-@pytest.mark.parametrize(
-    "job", ["stream_gauge_alerts", "stream_histogram_decayed", "stream_activity_sessions"]
-)
-@pytest.mark.parametrize("n_runs", [1, 4])
-def test_the_number_of_restarts_changes_nothing(spark, small_dir, job, n_runs):
-    result = getattr(replays, job)(spark, small_dir, n_runs=n_runs)
-    assert_same_rows(result.toArrow(), run_sql(result_sql(job), small_dir))
+@pytest.mark.parametrize("n_runs", [1, 3])
+def test_no_stream_depends_on_batching_or_restarts(spark, small_dir, monkeypatch, n_runs):
+    def one_file_per_batch(spark, data_dir, name, folder, n_parts):
+        rows = pq.read_table(f"{data_dir}/{name}.parquet")
+        rows = rows.sort_by("received_at") if name == "observations" else rows
+        os.makedirs(f"{folder}/landing")
+        for n in range(6):
+            file = f"{folder}/landing/{n}.parquet"
+            pq.write_table(rows[len(rows) * n // 6 : len(rows) * (n + 1) // 6], file)
+            os.utime(file, (1e9 + n, 1e9 + n))
+            if (n + 1) % (6 // n_parts) == 0:
+                yield mf.read_stream(spark, f"{folder}/landing", name, maxFilesPerTrigger=1)
+
+    monkeypatch.setattr(replays, "_arrivals", one_file_per_batch)
+    jobs = {name: job for name, job in all_jobs().items() if job.__module__ == replays.__name__}
+    with ThreadPoolExecutor(4) as pool:
+        results = pool.map(lambda run: run(spark, small_dir, None, n_runs).toArrow(), jobs.values())
+    for name, result in zip(jobs, results):
+        assert_same_rows(result, run_sql(result_sql(name), small_dir))
 
 
 def test_the_report_tells_how_many_rows_were_late(spark, tmp_path):
