@@ -23,10 +23,14 @@ from metricframes.sources.folders import ScratchTables
 MAX_ROWS = 50_000
 STEPS = 400
 LEARNING_RATE = 0.2
-WEIGHT_DECAY = 1e-4
+WEIGHT_DECAY = 1e-3
+
+# Added to each feature's spread when scaling it, so that a nearly constant one isn't blown up.
+MIN_SPREAD = 0.2
 
 # The prior is measured above each of these quantiles of the trusted documents' scores.
 PRIOR_QUANTILES = np.linspace(0, 0.5, 51)
+PRIOR_ERROR_RATE = 0.05
 
 _VISIBLE = r"[^\x20\x09-\x0D]"
 
@@ -56,6 +60,7 @@ def train_quality_model(
     """
     worded = docs.where(F.col("text").rlike(_VISIBLE))
     marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
+    untrained = np.zeros(len(FEATURES) + 1)
     with ScratchTables(docs.sparkSession) as scratch:
         measured = scratch.keep(
             worded.select("doc_id", _features("text").alias("features")).join(
@@ -64,21 +69,19 @@ def train_quality_model(
         )
         n_docs, n_trusted = measured.agg(F.count("*"), F.count("trusted")).first()
         if n_trusted == 0:
-            return QualityModel(np.zeros(len(FEATURES) + 1), prior or 0.5)
+            return QualityModel(untrained, prior or 0.5)
         positives = _sample(measured.where("trusted"), n_trusted, max_rows)
         mixture = _sample(measured, n_docs, max_rows)
 
-        # Features are centred on the mixture while fitting; ``centre`` also maps the weights back.
-        centre = np.eye(len(FEATURES) + 1)
-        centre[-1, :-1] = -mixture[:, :-1].mean(0)
-        positives, mixture = positives @ centre, mixture @ centre
-        weights = _minimise(lambda w: _contrast_gradient(w, positives, mixture), 0 * centre[0])
+        scaling = _scaling(mixture)
+        positives, mixture = positives @ scaling, mixture @ scaling
+        weights = _minimise(lambda w: _contrast_gradient(w, positives, mixture), untrained)
         if prior is None:
             thresholds = np.quantile(positives @ weights, PRIOR_QUANTILES)
-            margin = _margin(F.col("features"), centre @ weights)
+            margin = _margin(F.col("features"), scaling @ weights)
             prior = _estimate_prior(measured.withColumn("margin", margin), thresholds)
     weights = _minimise(lambda w: non_negative_risk(w, positives, mixture, prior)[1], weights)
-    return QualityModel(centre @ weights, prior)
+    return QualityModel(scaling @ weights, prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -106,9 +109,19 @@ def non_negative_risk(
 def _contrast_gradient(
     weights: np.ndarray, positives: np.ndarray, mixture: np.ndarray
 ) -> np.ndarray:
-    """The gradient of the logistic loss in telling trusted rows from unlabelled ones."""
+    """The gradient of the logistic loss in telling trusted rows from unlabelled ones.
+
+    The fewer rows are trusted, the harder the weights are pulled towards zero.
+    """
     missed, accepted = _sigmoid(-positives @ weights), _sigmoid(mixture @ weights)
-    return accepted @ mixture / len(mixture) - missed @ positives / len(positives)
+    return accepted @ mixture / len(mixture) - (missed @ positives - 3 * weights) / len(positives)
+
+
+def _scaling(rows: np.ndarray) -> np.ndarray:
+    """Standardises rows that end in a constant 1, and maps weights for those back to raw rows."""
+    scaling = np.diag(np.append(1 / (rows[:, :-1].std(0) + MIN_SPREAD), 1))
+    scaling[-1, :-1] = -(rows.mean(0) @ scaling)[:-1]
+    return scaling
 
 
 def _minimise(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
@@ -132,7 +145,7 @@ def _estimate_prior(scored: DataFrame, thresholds: np.ndarray) -> float:
         counts[level] = n_rows
     at_least = counts[::-1].cumsum(0)[::-1]
     of_mixture, of_trusted = (at_least / at_least[0])[at_least[:, 1] > 0].T
-    chance = 0.01 * (at_least[0] ** -0.5).sum()
+    chance = np.sqrt(np.log(4 / PRIOR_ERROR_RATE) / (2 * at_least[0])).sum()
     best = np.argmin((of_mixture + chance) / of_trusted)
     return float(min(1.0, of_mixture[best] / of_trusted[best]))
 

@@ -36,9 +36,10 @@ class VantagePointTree:
             if end - start > leaf_size:
                 rest, middle = order[start + 1 : end], _middle(start, end)
                 distances = _chord(points[rest] @ points[order[start]])
-                nearest_first = np.argsort(distances, kind="stable")
-                order[start + 1 : end] = rest[nearest_first]
-                radii[start] = distances[nearest_first[middle - start - 1]]
+                inner, outer = np.split(np.argsort(distances, kind="stable"), [middle - start - 1])
+                # Each half's vantage point is its farthest from this one, for a new point of view.
+                order[start + 1 : end] = rest[np.concatenate([inner[::-1], outer[::-1]])]
+                radii[start] = distances[outer[0]]
                 nodes += [(start + 1, middle), (middle, end)]
         return cls(ids[order], vectors[order], radii, leaf_size)
 
@@ -67,17 +68,17 @@ class Search:
         norms = np.linalg.norm(queries, axis=1)
         self._points, self._directions = points[:, :-1], queries / norms[:, None]
         self._largest_product = norms * longest
-        self._home = np.full(len(queries), -1)
+        self._home, self._home_size = np.full(len(queries), -1), max(tree.leaf_size, 8 * k)
 
         self.ids = np.zeros((len(queries), k), np.int64)
         self.scores = np.full((len(queries), k), -np.inf)
         self.n_compared = 0
-        # A query first goes straight to its own leaf, to have results to prune by.
+        # A query first goes straight to its own corner of the tree, to have results to prune by.
         self._descend(np.arange(len(queries)), 0, len(tree.ids))
         self._explore(np.arange(len(queries)), 0, len(tree.ids))
 
     def _descend(self, rows: np.ndarray, start: int, end: int) -> None:
-        if end - start <= self._tree.leaf_size:
+        if end - start <= self._home_size:
             self._home[rows] = start if end > start else -1
             self._compare(rows, start, end)
         elif len(rows):
@@ -86,8 +87,9 @@ class Search:
             self._descend(rows[~inside], _middle(start, end), end)
 
     def _explore(self, rows: np.ndarray, start: int, end: int) -> None:
+        rows = rows[self._home[rows] != start]
         if end - start <= self._tree.leaf_size:
-            self._compare(rows[self._home[rows] != start], start, end)
+            self._compare(rows, start, end)
         elif len(rows):
             self._compare(rows, start, start + 1)
             beyond, middle = self._beyond_radius(rows, start), _middle(start, end)
