@@ -10,20 +10,29 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from metricframes.llm.hashing import hash_spans
 from metricframes.llm.ragged import Ragged
 from metricframes.llm.sharing import per_worker
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-MAX_CACHE_BYTES = 24 << 20
+
+# The cache has this many slots, each for the ids of one word of at most this many tokens.
+CACHE_SLOTS = 1 << 21
+CACHE_SLOT_TOKENS = 8
 
 _WORDS_PER_CALL = 512
-_UNICODE_WHITESPACE = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-_IS_ASCII_WHITESPACE = bytes(chr(byte) in string.whitespace for byte in range(256))
-_ENDS_VISIBLE_CHARACTER = bytes(
-    all(byte != space.encode()[-1] for space in _UNICODE_WHITESPACE) for byte in range(256)
+_WHITESPACE_ENDINGS = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
+
+# A word ends between two bytes whose flags overlap: 1 before whitespace, 2 before punctuation.
+_MAY_END_WORD = bytes(
+    (byte not in _WHITESPACE_ENDINGS) + 2 * bytes([byte]).isalnum() for byte in range(256)
+)
+_MAY_START_WORD = bytes(
+    (chr(byte) in string.whitespace) + 2 * (chr(byte) in ".,;:!?") for byte in range(256)
 )
 
 
@@ -41,38 +50,40 @@ def shared_codec(spark: SparkSession, tokenizer_file: str | None = None) -> Call
 def word_bounds(texts: Ragged) -> np.ndarray:
     """The positions in ``texts.values`` at which the two sides are encoded independently.
 
-    These are the ends of the texts and the places where ASCII whitespace follows a character that
-    isn't whitespace: the byte-level split pattern never matches or looks across such a place.
+    These are the ends of the texts, the places where ASCII whitespace follows a character that
+    isn't whitespace, and those where a sentence mark follows an ASCII letter or digit. The
+    byte-level split pattern never matches or looks across such a place.
     """
-    bounds = _whitespace_starts(texts.values)
+    bounds = _word_starts(texts.values)
     bounds[texts.offsets] = True
     return np.flatnonzero(bounds)
 
 
 class ByteBpe:
-    """An encoder and decoder that merges each distinct word once and remembers its ids."""
+    """An encoder and decoder that remembers the ids of words, in a table of fixed size."""
 
-    def __init__(self, definition: str, max_cache_bytes: int = MAX_CACHE_BYTES):
+    def __init__(self, definition: str, cache_slots: int = CACHE_SLOTS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer)
         self._token_sizes = Ragged.from_texts(self._token_bytes).sizes
-        self._max_cache_bytes = max_cache_bytes
-        self._words = pa.array([], pa.binary())
-        self._word_ids = pa.array([], pa.list_(pa.int32()))
+        self._no_token = len(self._token_bytes) - 1
+        self._cache = np.full(
+            (cache_slots, CACHE_SLOT_TOKENS), self._no_token, np.min_scalar_type(self._no_token)
+        )
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text. None are added, but special tokens in a text get their own."""
         bounds = word_bounds(texts)
-        words = self._look_up(Ragged(texts.values, bounds).to_binary())
+        numbered = Ragged(texts.values, bounds).to_binary().dictionary_encode()
+        words = Ragged.from_lists(self._look_up(numbered.dictionary).take(numbered.indices))
         return Ragged(words.values, words.offsets[np.searchsorted(bounds, texts.offsets)])
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The text of each row. Unknown ids are skipped and broken characters become U+FFFD."""
-        known = ids.where((ids.values >= 0) & (ids.values < len(self._token_bytes)))
-        tokens = Ragged.from_texts(self._token_bytes.take(known.values))
-        texts = Ragged(tokens.values, tokens.offsets[known.offsets]).to_binary()
+        is_known = (ids.values >= 0) & (ids.values < self._no_token)
+        texts = self._spell(Ragged(np.where(is_known, ids.values, self._no_token), ids.offsets))
         try:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
@@ -82,22 +93,33 @@ class ByteBpe:
         """Where each token starts in the bytes that ``ids`` stand for, and where the last ends."""
         return Ragged.from_sizes(ids, self._token_sizes[ids]).offsets
 
-    def _look_up(self, words: pa.Array) -> Ragged:
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids = self._merge(Ragged.from_texts(numbered.dictionary[n_known:]))
-        self._words = numbered.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, new_ids.to_lists()])
-        found = self._word_ids.take(numbered.indices[n_known:])
-        # Frequent words tend to be met early, so the latest ones make room.
-        while self._words.nbytes + self._word_ids.nbytes > self._max_cache_bytes:
-            keep = len(self._words) * 3 // 4
-            self._words, self._word_ids = self._words[:keep], self._word_ids[:keep]
-        return Ragged.from_lists(found)
+    def _spell(self, ids: Ragged) -> pa.Array:
+        tokens = Ragged.from_texts(self._token_bytes.take(ids.values))
+        return Ragged(tokens.values, tokens.offsets[ids.offsets]).to_binary()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A slot is trusted only if its ids spell the very word."""
+        data = Ragged.from_texts(words)
+        slots = hash_spans(data, data.offsets[:-1], data.sizes, keep_case=True) % len(self._cache)
+        stored = self._cache.take(slots.view(np.int64), axis=0)
+        is_token = stored != self._no_token
+        cached = Ragged.from_sizes(stored[is_token].astype(np.int32), is_token.sum(1))
+
+        missed = np.flatnonzero(pc.not_equal(self._spell(cached), words))
+        merged = self._merge(Ragged.from_texts(words.take(missed)))
+        fits = merged.sizes <= CACHE_SLOT_TOKENS
+        entries = np.full((fits.sum(), CACHE_SLOT_TOKENS), self._no_token, self._cache.dtype)
+        is_token = np.arange(CACHE_SLOT_TOKENS) < merged.sizes[fits, None]
+        entries[is_token] = merged.values[np.repeat(fits, merged.sizes)]
+        self._cache[slots[missed[fits]]] = entries
+
+        sources = np.arange(len(words))
+        sources[missed] = len(words) + np.arange(len(missed))
+        return pa.concat_arrays([cached.to_lists(), merged.to_lists()]).take(sources)
 
     def _merge(self, words: Ragged) -> Ragged:
         """Encode words by the library, run together wherever that cannot change their ids."""
-        apart = ~_whitespace_starts(words.values)[words.offsets]
+        apart = ~_word_starts(words.values)[words.offsets]
         apart[::_WORDS_PER_CALL] = True
         runs = Ragged(words.values, words.offsets[apart]).to_binary().cast(pa.string()).to_pylist()
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
@@ -105,27 +127,35 @@ class ByteBpe:
         return Ragged(ids, np.searchsorted(self.byte_bounds(ids), words.offsets))
 
 
-def _whitespace_starts(data: np.ndarray) -> np.ndarray:
-    raw = data.tobytes()
-    spaces = np.frombuffer(raw.translate(_IS_ASCII_WHITESPACE), bool)
-    visible = np.frombuffer(raw.translate(_ENDS_VISIBLE_CHARACTER), bool)
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    may_end, may_start = (
+        np.frombuffer(data.tobytes().translate(flags), np.uint8)
+        for flags in (_MAY_END_WORD, _MAY_START_WORD)
+    )
     starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = visible[:-1] & spaces[1:]
+    starts[1:-1] = may_end[:-1] & may_start[1:]
     return starts
 
 
+def _is_one_word(text: str) -> bool:
+    return text.split() == [text] and not _word_starts(np.frombuffer(text.encode(), np.uint8)).any()
+
+
 def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
-    """The bytes of each id. Vocabularies write unprintable bytes as characters from U+0100 on."""
+    """The bytes of each id, and none for one id beyond the last.
+
+    Vocabularies write the unprintable bytes as the characters from U+0100 on.
+    """
     shown = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
     hidden = [byte for byte in range(256) if byte not in shown]
     unhide = dict(enumerate(hidden, start=256))
     added = tokenizer.get_added_tokens_decoder()
     vocabulary = tokenizer.get_vocab()
-    table = [b""] * (max(vocabulary.values()) + 1)
+    table = [b""] * (max(vocabulary.values()) + 2)
     for token, number in vocabulary.items():
         plain = number in added
         table[number] = token.encode() if plain else token.translate(unhide).encode("latin-1")
-    return pa.array(table, pa.binary())
+    return pa.array(table, pa.large_binary())
 
 
 def _require_byte_level(definition: dict) -> None:
@@ -138,7 +168,7 @@ def _require_byte_level(definition: dict) -> None:
         and not definition["normalizer"]
         and not any(model.get(option) for option in ("dropout", *affixes))
         and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            token["lstrip"] or token["rstrip"] or not _is_one_word(token["content"])
             for token in definition["added_tokens"]
         )
     )

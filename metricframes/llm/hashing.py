@@ -52,9 +52,12 @@ def token_spans(texts: Ragged, classes: bytes) -> tuple[Ragged, np.ndarray]:
     return Ragged(starts, np.searchsorted(starts, texts.offsets)), bounds[tokens + 1] - starts
 
 
-def hash_spans(texts: Ragged, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes, with A-Z read as a-z."""
-    data = texts.values.tobytes().lower() + bytes(8)
+def hash_spans(
+    texts: Ragged, starts: np.ndarray, lengths: np.ndarray, keep_case: bool = False
+) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, by default with A-Z read as a-z."""
+    data = texts.values.tobytes() + bytes(8)
+    data = data if keep_case else data.lower()
     eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
 
     def absorb(hashes: np.ndarray, at: np.ndarray, left: np.ndarray) -> np.ndarray:

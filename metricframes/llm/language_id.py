@@ -14,7 +14,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricframes.llm.ragged import Ragged, map_texts, ranges
+from metricframes.llm.ragged import Ragged, map_texts, ranges, whole_text
 from metricframes.llm.training import (
     Adam,
     Weights,
@@ -55,7 +55,7 @@ class LanguageModel:
         A null text, a text without letters and any text under a model that has learned nothing
         get ``und`` and 0. Of equally likely languages the first wins.
         """
-        return map_texts(self._predict, "lang_pred string, score double", text)
+        return map_texts(self._predict, "lang_pred string, score double", whole_text(text))
 
     def _predict(self, texts: pa.Array) -> pa.Array:
         probabilities = np.zeros((len(texts), 1 + len(self.languages)))
@@ -93,7 +93,7 @@ def train_language_model(
 
     shares = [max_docs / len(counts) / count for count in counts.values()]
     share = F.map_from_arrays(F.lit(list(counts)), F.lit(shares))[F.col("lang")]
-    excerpts = map_texts(_training_windows, "binary", "text").alias("windows")
+    excerpts = map_texts(_training_windows, "binary", whole_text()).alias("windows")
     sample = collect_sample(labelled, share, max_docs, F.col("lang"), excerpts)
 
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)

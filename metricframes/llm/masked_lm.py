@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from metricframes.llm import window_network as network
 from metricframes.llm.hashing import WORDS_AND_MARKS, hash_spans, mix, token_spans
-from metricframes.llm.ragged import Ragged, map_texts, ranges, small_batches, whole_text
+from metricframes.llm.ragged import Ragged, map_texts, ranges, small_batches
 from metricframes.llm.sharing import per_worker
 from metricframes.llm.training import Weights
 from metricframes.operators.skew import join_skewed
@@ -172,7 +172,7 @@ def _count_tokens(docs: DataFrame) -> DataFrame:
             counted = np.unique(tokenize(batch["text"]).values, return_counts=True)
             yield pa.record_batch(list(counted), ["token", "n"])
 
-    partial = docs.select(whole_text().alias("text")).mapInArrow(count, "token long, n long")
+    partial = docs.select("text").mapInArrow(count, "token long, n long")
     return partial.groupBy("token").agg(F.sum("n").alias("n"))
 
 

@@ -118,7 +118,7 @@ def small_batches(
 
 
 def whole_text(text: Column | str = "text") -> Column:
-    """A text as the operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""
+    """A text for work on characters: null is empty, and broken UTF-8 becomes U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
@@ -128,4 +128,4 @@ def map_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: Colu
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
 
-    return F.arrow_udf(in_slices, returns)(whole_text(text))
+    return F.arrow_udf(in_slices, returns)(text)
