@@ -144,10 +144,13 @@ def _link(
     summaries = sized.groupBy("bucket").agg(
         F.min("size").alias("smallest"), F.max(F.struct("centrality", "text_id")).alias("centre")
     )
+    # A family of near copies shares hundreds of buckets. Those with the same central member are
+    # merged, so that its pairs don't meet hundreds of times.
     members = scratch.keep(
         join_skewed(sized, summaries, ["bucket"])
         .where("max_partner >= smallest")
-        .select("bucket", "text_id", "centre")
+        .selectExpr("centre.text_id as bucket", "text_id", "centre")
+        .distinct()
     )
 
     # Checking each text against the most central one that it meets settles most buckets.

@@ -89,7 +89,7 @@ def candidate_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumns(
             {
                 "spent": F.sum("cost").over(so_far),
-                "support": F.sum("n_holders").over(whole_set),
+                "support": F.sum(F.log("n_holders")).over(whole_set),
             }
         )
         .where("spent > surplus")
