@@ -53,8 +53,8 @@ def page_records(
     smallest, and repeated rows give equal records. Null html is an empty payload, a null URL is
     ``about:blank``, and line breaks and spaces in a URL are percent-encoded.
     """
-    payload = whole_text("html").cast("binary")
-    captures = pages.select("page_id", "url", payload.alias("payload"), sha256(payload).alias("key"))
+    payload = whole_text("html").cast("binary").alias("payload")
+    captures = pages.select("page_id", "url", payload).withColumn("key", sha256("payload"))
     originals = scratch_table(
         captures.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("key")
@@ -167,7 +167,7 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> D
 
     whole = records.select(F.concat(*RECORD_COLUMNS, F.lit(_BLANK_LINE)).alias("record"))
     manifest = whole.mapInArrow(write, "file string, n_records long")
-    return write_new_table(manifest, f"{folder}/_manifest")
+    return write_new_table(manifest.repartition(1), f"{folder}/_manifest")
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
