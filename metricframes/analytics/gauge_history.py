@@ -54,7 +54,7 @@ def time_weighted_means(observations: DataFrame) -> DataFrame:
     first, last = floor_div(F.col("since"), MINUTE), floor_div(F.col("until") - 1, MINUTE)
     micros = f"least(until, (minute + 1) * {MINUTE}) - greatest(since, minute * {MINUTE})"
     return (
-        explode_range(held, "minute", first, last)
+        explode_range(held, "minute", first, last, spread_by=GAUGE_SERIES)
         .withColumn("micros", F.expr(micros))
         .groupBy(*GAUGE_SERIES, window_time("minute", MINUTE).alias("minute_start"))
         .agg(
@@ -128,18 +128,21 @@ def gauge_correlation(
     them meet only in minutes that they share, and a wide registry is spread over tiles.
     """
     minute = ["registry_id", "minute"]
-    values = checkpoint(
+    numbers = checkpoint(
         usable(observations, GAUGE)
         .withColumn("number", gauge_number())
         .where("number is not null")
         .groupBy(*GAUGE_SERIES, window_number("ts", MINUTE).alias("minute"))
         .agg(F.max_by("number", F.struct("ts", "seq")).alias("number"))
-        .groupBy(*GAUGE_SERIES)
-        .agg(F.sort_array(F.collect_list(F.struct("number", "minute"))).alias("minutes"))
-        .where(F.size("minutes") >= min_minutes)
-        .selectExpr(*GAUGE_SERIES, "minutes", "minutes[int(size(minutes) div 2)].number as centre")
-        .selectExpr(*GAUGE_SERIES, "inline(minutes)", "centre")
-        .selectExpr(*GAUGE_SERIES, "minute", "number - centre as number")
+    )
+    # Centring keeps large readings from drowning their own variation in rounding.
+    centres = (
+        numbers.groupBy(*GAUGE_SERIES)
+        .agg(F.count("*").alias("n_minutes"), F.expr("percentile_approx(number, 0.5) as centre"))
+        .where(F.col("n_minutes") >= min_minutes)
+    )
+    values = join_skewed(numbers, centres, GAUGE_SERIES).selectExpr(
+        *GAUGE_SERIES, "minute", "number - centre as number"
     )
     tiles = values.groupBy(*minute).agg(F.ceil(F.count("*") / gauges_per_tile).alias("tiles"))
     tiled = join_skewed(values, tiles, minute)

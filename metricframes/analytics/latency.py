@@ -114,23 +114,21 @@ def timer_anomaly_scores(
 ) -> DataFrame:
     """Score each minute's median against its timer's usual minute, in median absolute deviations.
 
-    A series is gathered only after it has been reduced to one number per minute.
+    Baseline and spread are exact medians, found without gathering a long history in one task.
     """
+    series = ["registry_id", "metric_name"]
 
-    def median(values: str) -> str:
-        return f"sort_array({values})[int(size(minutes) div 2)]"
+    def with_median(minutes: DataFrame, value: str, name: str) -> DataFrame:
+        values = minutes.selectExpr(*series, "minute_start", f"{value} as value")
+        medians = describe(values, series).where(F.col("n_samples") >= min_minutes)
+        return join_skewed(minutes, medians.selectExpr(*series, f"p50 as {name}"), series)
 
-    series = ["registry_id", "metric_name"]
-    minute = F.expr("struct(window_start as minute_start, p50 as median_nanos)")
-    deviations = "transform(minutes.median_nanos, nanos -> abs(nanos - baseline_nanos))"
+    minutes = timer_windows(observations, MINUTE).selectExpr(
+        *series, "window_start as minute_start", "p50 as median_nanos"
+    )
+    centred = checkpoint(with_median(checkpoint(minutes), "median_nanos", "baseline_nanos"))
     return (
-        timer_windows(observations, MINUTE)
-        .groupBy(*series)
-        .agg(F.collect_list(minute).alias("minutes"))
-        .where(F.size("minutes") >= min_minutes)
-        .selectExpr("*", f"{median('minutes.median_nanos')} as baseline_nanos")
-        .selectExpr("*", f"{median(deviations)} as spread_nanos")
-        .selectExpr(*series, "inline(minutes)", "baseline_nanos", "spread_nanos")
+        with_median(centred, "abs(median_nanos - baseline_nanos)", "spread_nanos")
         .selectExpr("*", "try_divide(median_nanos - baseline_nanos, spread_nanos) as score")
         .withColumn("is_anomaly", F.coalesce(F.col("score") > threshold, F.lit(False)))
     )

@@ -39,7 +39,7 @@ def app_heap_totals(
     )
     until = F.expr("coalesce(least(next_step - 1, last_step), step)")
     return (
-        explode_range(held, "step", F.col("step"), until)
+        explode_range(held, "step", F.col("step"), until, spread_by=["registry_id"])
         .groupBy("app_id", window_time("step", period).alias("report_time"))
         .agg(
             F.count("*").alias("n_executors"),

@@ -21,6 +21,9 @@ _THOUSANDTHS = np.array([0, *QUANTILES.values(), 1_000])
 _MAX_MATRIX_REPORTS = 32
 _MAX_MATRIX_CELLS = 1 << 20
 
+# Groups of up to these sizes are padded to them and share a matrix, as most groups are tiny.
+_SHARED_WIDTHS = (4, 16, 48)
+
 SUMMARY_SCHEMA = (
     "step bigint, newest bigint, weight bigint, mean double, stddev double,"
     " picks array<bigint>, ranks array<bigint>"
@@ -42,52 +45,71 @@ def summarise_groups(
     weight_by_age = np.append(weights, 0)
     for table in _whole_groups(batches, keys):
         starts = run_starts(table, keys)
-        columns = {name: table[name].to_numpy() for name in table.column_names if name not in keys}
-        owners, summaries = [], []
-        for start, end in zip(starts, [*starts[1:], table.num_rows]):
-            by_value = start + np.argsort(columns["value"][start:end])
-            group = {name: column[by_value] for name, column in columns.items()}
-            for summary in _summarise(group, weight_by_age):
-                owners.append(np.full(len(summary["step"]), start))
-                summaries.append(summary)
+        rows = _by_value(table.drop_columns(keys), starts)
+        summaries = []
+        for reports, members, is_real in _matrices(rows, len(weight_by_age)):
+            chosen = {name: column[members] for name, column in rows.items()}
+            steps, newest = rows["step"][reports], rows["second"][reports]
+            weight = weight_by_age.take(newest[:, None] - chosen["second"], mode="clip")
+            weight *= is_real & (chosen["step"] <= steps[:, None])
+            summary = dict(owner=rows["start"][reports], step=steps, newest=newest)
+            summaries.append(summary | _describe(chosen, weight))
         if summaries:
-            result = table.select(keys).take(np.concatenate(owners))
+            result = table.select(keys).take(np.concatenate([s.pop("owner") for s in summaries]))
             for name in summaries[0]:
                 result = result.append_column(name, _to_arrow([s[name] for s in summaries]))
             yield from result.to_batches()
 
 
-def _summarise(group: dict[str, np.ndarray], weight_by_age: np.ndarray) -> Iterator[dict]:
-    due = group["due"]
-    steps, step_index = np.unique(group["step"][due], return_inverse=True)
-    newest = np.full(len(steps), np.iinfo(np.int64).min)
-    np.maximum.at(newest, step_index, group["second"][due])
+def _by_value(table: pa.Table, starts: np.ndarray) -> dict[str, np.ndarray]:
+    """Each group's rows in order of value, with the ``start`` and ``size`` of the group."""
+    sizes = np.diff(starts, append=table.num_rows)
+    groups = {"start": np.repeat(starts, sizes), "size": np.repeat(sizes, sizes)}
+    order = np.lexsort((table["value"].to_numpy(), groups["start"]))
+    return groups | {name: table[name].to_numpy()[order] for name in table.column_names}
+
+
+def _matrices(rows: dict[str, np.ndarray], reach: int) -> Iterator[tuple]:
+    """Batches of reports, each given by its newest row, with the rows that may count in them.
 
-    stride = min(_MAX_MATRIX_REPORTS, max(1, _MAX_MATRIX_CELLS // len(due)))
-    for first in range(0, len(steps), stride):
-        some_steps, some_newest = steps[first : first + stride], newest[first : first + stride]
-        in_reach = np.flatnonzero(
-            (group["step"] <= some_steps[-1])
-            & (group["second"] > some_newest[0] - len(weight_by_age))
-        )
-        rows = {name: column[in_reach] for name, column in group.items()}
-        weight = weight_by_age.take(some_newest[:, None] - rows["second"], mode="clip")
-        weight *= rows["step"] <= some_steps[:, None]
-        yield {"step": some_steps, "newest": some_newest} | _describe(rows, weight)
+    Those are a line of a padded matrix per report, or one list for reports of the same group. The
+    third item tells real members from padding.
+    """
+    due = np.flatnonzero(rows["due"])
+    due = due[np.lexsort([rows[name][due] for name in ("second", "step", "start")])]
+    is_newest = np.ones(len(due), bool)
+    is_newest[:-1] = (np.diff(rows["step"][due]) != 0) | (np.diff(rows["start"][due]) != 0)
+    reports = due[is_newest]
+
+    size_classes = np.searchsorted(_SHARED_WIDTHS, rows["size"][reports])
+    for size_class, width in enumerate(_SHARED_WIDTHS):
+        if len(some := reports[size_classes == size_class]):
+            is_real = np.arange(width) < rows["size"][some, None]
+            yield some, rows["start"][some, None] + np.arange(width) * is_real, is_real
+
+    reports = reports[size_classes == len(_SHARED_WIDTHS)]
+    starts, firsts = np.unique(rows["start"][reports], return_index=True)
+    for start, of_group in zip(starts, np.split(reports, firsts[1:])):
+        group = slice(start, start + rows["size"][start])
+        stride = min(_MAX_MATRIX_REPORTS, max(1, _MAX_MATRIX_CELLS // rows["size"][start]))
+        for some in np.split(of_group, range(stride, len(of_group), stride)):
+            is_seen = rows["step"][group] <= rows["step"][some[-1]]
+            is_recent = rows["second"][group] > rows["second"][some[0]] - reach
+            yield some, start + np.flatnonzero(is_seen & is_recent), True
 
 
 def _describe(rows: dict[str, np.ndarray], weight: np.ndarray) -> dict[str, np.ndarray]:
     """Statistics of rows sorted by value, once for each line of the weight matrix."""
+    centres = rows["mean"] if "mean" in rows else rows["value"].astype(np.float64)
     if "count" in rows:
         weight *= rows["count"]
     total = weight.sum(axis=1)
 
     share = weight / total[:, None]
-    centres = rows["mean"] if "mean" in rows else rows["value"].astype(np.float64)
-    mean = share @ centres
-    variance = np.einsum("ij,ij->i", share, np.square(centres - mean[:, None]))
+    mean = np.vecdot(share, centres)
+    variance = np.vecdot(share, np.square(centres - mean[:, None]))
     if "variance" in rows:
-        variance += share @ rows["variance"]
+        variance += np.vecdot(share, rows["variance"])
 
     # One running total over the flattened matrix serves the searches of all its lines.
     below = np.zeros(weight.size + 1, dtype=np.int64)
@@ -96,8 +118,12 @@ def _describe(rows: dict[str, np.ndarray], weight: np.ndarray) -> dict[str, np.n
     whole, rest = np.divmod(total[:, None], 1_000)
     rank = np.minimum(whole * _THOUSANDTHS + rest * _THOUSANDTHS // 1_000, total[:, None] - 1)
     target = below[line_start] + rank
-    picks = rows["value"][np.searchsorted(below, target, side="right") - 1 - line_start]
-    ranks = target - below[line_start + np.searchsorted(rows["value"], picks)]
+    found = np.searchsorted(below, target, side="right") - 1
+    values = rows["value"]
+    differs = values != np.roll(values, 1, axis=-1)
+    first_equal = np.maximum.accumulate(np.arange(weight.shape[1]) * differs, axis=-1)
+    picks, firsts = (np.broadcast_to(a, weight.shape).flat[found] for a in (values, first_equal))
+    ranks = target - below[line_start + firsts]
     return dict(weight=total, mean=mean, stddev=np.sqrt(variance), picks=picks, ranks=ranks)
 
 

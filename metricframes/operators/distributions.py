@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from metricframes.functions.times import floor_div
 from metricframes.functions.weighted import ORDER_FIELDS, SUMMARY_SCHEMA, summarise_groups
 from metricframes.model import DISTRIBUTION_FIELDS, QUANTILES
+from metricframes.operators.sequences import explode_range
 from metricframes.operators.skew import Groups, join_skewed, split_by_size
 from metricframes.sources.folders import checkpoint, scratch_table
 
@@ -27,6 +28,9 @@ from metricframes.sources.folders import checkpoint, scratch_table
 FIRST_PASS_BITS = 7
 LATER_PASS_BITS = 16
 
+# A task gets this many reports of a crowded series whose samples never age.
+STEPS_PER_ERA = 32
+
 
 @dataclass(frozen=True)
 class Decay:
@@ -112,10 +116,11 @@ def describe_steps(groups: Groups, decay: Decay) -> DataFrame:
         )
         return described.rows().drop("block")
 
-    return groups.transform(
-        lambda samples: in_one_task(samples, keys),
-        in_blocks if decay.horizon else lambda samples: _by_selection(samples, keys, decay),
-    ).rows()
+    def in_eras(samples: DataFrame) -> DataFrame:
+        return _by_selection(samples, keys, decay, in_eras=True)
+
+    crowded_plan = in_blocks if decay.horizon else in_eras
+    return groups.transform(lambda samples: in_one_task(samples, keys), crowded_plan).rows()
 
 
 def _by_sorting(samples: DataFrame, keys: Sequence[str], extras: Sequence[Column]) -> DataFrame:
@@ -176,10 +181,15 @@ def _tidy_moments(mean: Column, stddev: Column, low: Column, high: Column) -> di
     }
 
 
-def _by_selection(samples: DataFrame, keys: list[str], decay: Decay) -> DataFrame:
+def _by_selection(
+    samples: DataFrame, keys: list[str], decay: Decay, in_eras: bool = False
+) -> DataFrame:
     cell = [*keys, "step", "second", "due"]
     samples = samples.withColumn("prefix", F.expr(_leading_bits("value", FIRST_PASS_BITS)))
-    summaries = scratch_table(_summarise(_buckets(samples, cell).repartition(*keys), keys, decay))
+    buckets, task = _buckets(samples, cell), keys
+    if in_eras:
+        buckets, task = _into_eras(buckets, keys), [*keys, "era"]
+    summaries = scratch_table(_summarise(buckets.repartition(*task), task, decay).drop("era"))
 
     wanted = summaries.selectExpr(
         *keys, "step as report", "newest", "posexplode(picks) as (field, prefix)", "ranks"
@@ -211,6 +221,36 @@ def _buckets(samples: DataFrame, cell: list[str]) -> DataFrame:
     )
 
 
+def _into_eras(buckets: DataFrame, keys: list[str]) -> DataFrame:
+    """Cut the steps into eras, and open each with one row per bucket for all that came before."""
+    buckets = buckets.withColumn("era", floor_div(F.col("step"), STEPS_PER_ERA))
+    totals = buckets.groupBy(*keys, "value", "era").agg(
+        F.expr("sum(count) as count"),
+        F.expr("sum(count * (mean - value)) as excess"),
+        F.expr("sum(count * (variance + pow(mean - value, 2))) as squares"),
+    )
+    by_era = Window.partitionBy(*keys, "value").orderBy("era")
+    running = totals.withColumns(
+        {name: F.sum(name).over(by_era) for name in ("count", "excess", "squares")}
+    ).withColumn("next_era", F.lead("era").over(by_era))
+    ends = buckets.groupBy(*keys).agg(F.max("era").alias("last_era"))
+    first, last = F.col("era") + 1, F.coalesce("next_era", "last_era")
+    openings = explode_range(join_skewed(running, ends, keys), "era", first, last, [*keys, "value"])
+    return buckets.unionByName(
+        openings.selectExpr(
+            *keys,
+            "era",
+            f"era * {STEPS_PER_ERA} as step",
+            "0L as second",
+            "false as due",
+            "value",
+            "count",
+            "value + excess / count as mean",
+            "greatest(squares / count - pow(excess / count, 2), 0) as variance",
+        )
+    )
+
+
 def _settle_more_bits(
     counts: DataFrame, wanted: DataFrame, keys: list[str], decay: Decay, known_bits: int
 ) -> DataFrame:

@@ -145,6 +145,15 @@ def test_a_long_silence_is_reported_by_all_tasks(spark, configure):
     assert sum(by_task) == 3_153_601 and max(by_task) < 0.35 * sum(by_task)
 
 
+def test_a_long_lifetime_of_a_crowded_series_is_described_era_by_era(spark, configure):
+    times = [*range(-900, 900, 7), *range(5_000, 5_400, 3)]
+    source = observations(spark, [(t, "histogram", "h", t**3 % 100_003 - 500) for t in times])
+    in_one_task = mf.histogram_summary(source, mf.ticks(source), scope="lifetime").toArrow()
+    configure(skew.MAX_GROUP_ROWS, 3)
+    in_eras = mf.histogram_summary(source, mf.ticks(source), scope="lifetime").toArrow()
+    assert_same_rows(in_eras, in_one_task)
+
+
 def test_components_are_the_same_whether_or_not_the_edges_fit_a_task(spark, either_plan):
     links = spark.range(600).where("id % 200 != 199")
     chains = links.selectExpr("id * 7 % 601 as a", "(a + 7) % 601 as b")
