@@ -8,7 +8,11 @@ of nulls, repeated rows and other columns. Nothing else in the library depends o
 from metricframes.llm.archive import restore_records, store_records
 from metricframes.llm.chunk_reuse import decode_documents, encode_documents
 from metricframes.llm.fingerprints import compare_versions, fingerprint, likeness
-from metricframes.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from metricframes.llm.jaccard_join import (
+    drop_near_duplicates,
+    near_duplicate_classes,
+    similar_pairs,
+)
 from metricframes.llm.language_id import identify_languages, train_language_model
 from metricframes.llm.line_dedup import drop_boilerplate_lines, host_of
 from metricframes.llm.masked_lm import score_pseudo_likelihood, train_masked_model
@@ -38,6 +42,7 @@ __all__ = [
     "restore_records",
     "score_pseudo_likelihood",
     "score_quality",
+    "similar_pairs",
     "store_records",
     "train_language_model",
     "train_masked_model",

@@ -75,25 +75,82 @@ def drop_near_duplicates(
     return classed.where("label is null").union(firsts.dropDuplicates(["label"])).select("row.*")
 
 
+def similar_pairs(
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """The links behind ``near_duplicate_classes``: ``doc_id``, a larger ``other_id``, ``jaccard``.
+
+    Equal texts are represented by their smallest id, with which alone the other copies are paired.
+    Between different texts every link is listed, which for a large family is very many. Rows
+    with a null id are in no pair, and repeated rows add none.
+    """
+    exact = _as_fraction(threshold)
+    with ScratchTables(docs.sparkSession) as scratch:
+        texts, sets, members = _candidates(docs, exact, shingle_words, scratch)
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("n_members"))
+        all_lead = join_skewed(members, sizes, ["bucket"]).selectExpr(
+            "bucket", "text_id", "text_id as label", "true as leads", "n_members"
+        )
+        links = _verified(_leader_pairs(all_lead, sets, exact), sets, exact)
+        for end in "ab":
+            ids = texts.selectExpr(f"text_id as {end}", f"first_id as id_{end}")
+            links = join_skewed(links, ids, [end])
+
+        copied = texts.where("size > 0 and n_copies > 1").selectExpr("digest", "first_id as id_a")
+        copies = docs.select(F.col("doc_id").alias("id_b"), _digest(whole_text())).distinct()
+        return scratch_table(
+            join_skewed(copies, copied, ["digest"])
+            .selectExpr("id_a", "id_b", "1D as jaccard")
+            .union(links.select("id_a", "id_b", "jaccard"))
+            .where("id_a != id_b")
+            .selectExpr("least(id_a, id_b) doc_id", "greatest(id_a, id_b) other_id", "jaccard")
+        )
+
+
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256)).alias("digest")
 
 
-def _classes_of_texts(docs: DataFrame, threshold: float, n_words: int) -> DataFrame:
-    """A stored table with a row for each distinct text that has words."""
+def _as_fraction(threshold: float) -> Fraction:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(10_000)
-    with ScratchTables(docs.sparkSession) as scratch:
-        texts = scratch.keep(
-            docs.groupBy(whole_text().alias("text"))
-            .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
-            .select("*", _digest(F.col("text")), shingle_count(n_words).alias("size"))
-            .withColumn("text_id", F.monotonically_increasing_id())
-        )
-        sets = scratch.keep(_sets_with_possible_partners(texts, exact, n_words))
-        labels = _link(sets, scratch.keep(candidate_buckets(sets, exact)), exact, scratch)
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _candidates(
+    docs: DataFrame, threshold: Fraction, n_words: int, scratch: ScratchTables
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The distinct texts, the sets of those that may have a partner, and their buckets."""
+    texts = scratch.keep(
+        docs.groupBy(whole_text().alias("text"))
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
+        .select("*", _digest(F.col("text")), shingle_count(n_words).alias("size"))
+        .withColumn("text_id", F.monotonically_increasing_id())
+    )
+    sets = scratch.keep(_sets_with_possible_partners(texts, threshold, n_words, scratch))
+    buckets = scratch.keep(candidate_buckets(sets, threshold))
 
+    sized = buckets.join(sets.select("text_id", "size", "max_partner"), "text_id")
+    summaries = sized.groupBy("bucket").agg(
+        F.min("size").alias("smallest"), F.max(F.struct("centrality", "text_id")).alias("centre")
+    )
+    # A family of near copies shares hundreds of buckets. Those with the same central member are
+    # merged, so that its pairs don't meet hundreds of times.
+    members = scratch.keep(
+        join_skewed(sized, summaries, ["bucket"])
+        .where("max_partner >= smallest")
+        .selectExpr("centre.text_id as bucket", "text_id", "centre")
+        .distinct()
+    )
+    return texts, sets, members
+
+
+def _classes_of_texts(docs: DataFrame, threshold: float, n_words: int) -> DataFrame:
+    """A stored table with a row for each distinct text that has words."""
+    exact = _as_fraction(threshold)
+    with ScratchTables(docs.sparkSession) as scratch:
+        texts, sets, members = _candidates(docs, exact, n_words, scratch)
+        labels = _link(sets, members, exact, scratch)
         labelled = _with_labels(texts.where("size > 0").drop("text"), labels)
         classes = labelled.groupBy("label").agg(
             F.min("first_id").alias("component_id"), F.sum("n_copies").alias("component_size")
@@ -102,7 +159,9 @@ def _classes_of_texts(docs: DataFrame, threshold: float, n_words: int) -> DataFr
         return scratch_table(join_skewed(texts_by_class, classes, ["label"]))
 
 
-def _sets_with_possible_partners(texts: DataFrame, threshold: Fraction, n_words: int) -> DataFrame:
+def _sets_with_possible_partners(
+    texts: DataFrame, threshold: Fraction, n_words: int, scratch: ScratchTables
+) -> DataFrame:
     """No overlap exceeds a text's shared shingles, which bounds the size of its partners."""
 
     def sketched_sets(texts: pa.Array) -> pa.Array:
@@ -113,7 +172,7 @@ def _sets_with_possible_partners(texts: DataFrame, threshold: Fraction, n_words:
 
     above, below = threshold.numerator, threshold.denominator
     n_shingles = texts.agg(F.sum("size")).first()[0] or 0
-    possible = scratch_table(
+    possible = scratch.keep(
         count_shared_shingles(texts, n_words, n_shingles)
         .join(texts.select("text_id", "size"), "text_id")
         .withColumn("max_partner", F.expr(f"n_shared * {above + below} div {above} - size"))
@@ -137,27 +196,14 @@ def _parity_sketches(sets: Ragged) -> Ragged:
 
 
 def _link(
-    sets: DataFrame, buckets: DataFrame, threshold: Fraction, scratch: ScratchTables
+    sets: DataFrame, members: DataFrame, threshold: Fraction, scratch: ScratchTables
 ) -> DataFrame:
     """The ``label`` of the class of each ``text_id`` that has a link."""
-    sized = buckets.join(sets.select("text_id", "size", "max_partner"), "text_id")
-    summaries = sized.groupBy("bucket").agg(
-        F.min("size").alias("smallest"), F.max(F.struct("centrality", "text_id")).alias("centre")
-    )
-    # A family of near copies shares hundreds of buckets. Those with the same central member are
-    # merged, so that its pairs don't meet hundreds of times.
-    members = scratch.keep(
-        join_skewed(sized, summaries, ["bucket"])
-        .where("max_partner >= smallest")
-        .selectExpr("centre.text_id as bucket", "text_id", "centre")
-        .distinct()
-    )
-
     # Checking each text against the most central one that it meets settles most buckets.
     pairs = members.groupBy(F.col("text_id").alias("a")).agg(F.max("centre").text_id.alias("b"))
     labels = None
     for n_passes in count(1):
-        links = _verified(pairs.where("a != b"), sets, threshold)
+        links = _verified(pairs.where("a != b"), sets, threshold).drop("jaccard")
         merged = connected_components(links if labels is None else links.union(labels))
         labels = scratch.keep(merged.toDF("text_id", "label"))
         labelled = _with_labels(members.select("bucket", "text_id"), labels)
@@ -187,13 +233,14 @@ def _with_leaders(members: DataFrame, n_leaders: int) -> DataFrame:
         "text_id",
         "label",
         f"label != largest.label and {draw} < {n_leaders} as leads",
-        f"ceil(n_members / {TILE_MEMBERS}) as n_tiles",
+        "n_members",
     )
 
 
 def _leader_pairs(unsettled: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Leaders with members of other classes, unless sizes or sketches rule a link out."""
-    members = unsettled.join(sets.drop("shingles"), "text_id")
+    n_tiles = F.ceil(F.col("n_members") / TILE_MEMBERS)
+    members = unsettled.join(sets.drop("shingles"), "text_id").withColumn("n_tiles", n_tiles)
     leaders = members.where("leads").selectExpr("*", "explode(sequence(0, n_tiles - 1)) as tile")
     others = members.selectExpr("*", "pmod(xxhash64(text_id), n_tiles) as tile")
 
@@ -217,5 +264,5 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     return (
         join_skewed(with_first, sets.selectExpr("text_id as b", "shingles as y"), ["b"])
         .where(f"{overlap} * {above + below} >= {sizes} * {above}")
-        .select("a", "b")
+        .selectExpr("a", "b", f"{overlap} / ({sizes} - {overlap}) as jaccard")
     )

@@ -15,6 +15,7 @@ from metricframes.llm import (
     jobs,
     near_duplicate_classes,
     partenum,
+    similar_pairs,
 )
 from tests.llm.corpora import documents, edited, odd_documents, odd_rows, prose
 
@@ -25,14 +26,20 @@ def plain_set(text: str | None, n_words: int) -> set:
     return {tuple(words[start : start + n_words]) for start in starts}
 
 
-def plain_classes(texts, percent: int = 75, n_words: int = 5) -> list[tuple[int, int, int]]:
+def plain_links(sets: list[set], percent: int = 75) -> dict[tuple[int, int], float]:
     """Compare every pair."""
+    return {
+        (i, j): overlap / (len(a) + len(b) - overlap)
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        if (overlap := len(a & b)) and 100 * overlap >= percent * (len(a) + len(b) - overlap)
+    }
+
+
+def plain_classes(texts, percent: int = 75, n_words: int = 5) -> list[tuple[int, int, int]]:
     sets, labels = [plain_set(text, n_words) for text in texts], list(range(len(texts)))
-    for (i, a), (j, b) in combinations(enumerate(sets), 2):
-        overlap = len(a & b)
-        if overlap and 100 * overlap >= percent * (len(a) + len(b) - overlap):
-            keep, drop = sorted((labels[i], labels[j]))
-            labels = [keep if label == drop else label for label in labels]
+    for i, j in plain_links(sets, percent):
+        keep, drop = sorted((labels[i], labels[j]))
+        labels = [keep if label == drop else label for label in labels]
     return [(n, len(sets[n]), labels[n]) for n in range(len(texts))]
 
 
@@ -72,6 +79,14 @@ def test_hard_cases_equal_comparing_all_pairs(spark, percent, n_words):
     assert classes(documents(spark, texts), percent / 100, n_words) == expected
 
 
+def test_every_link_between_different_texts_is_listed(spark):
+    texts = list(dict.fromkeys(hard_texts()))
+    expected = plain_links([plain_set(text, 5) for text in texts])
+    expected |= {(3, len(texts)): 1.0, (3, len(texts) + 1): 1.0}
+    pairs = similar_pairs(documents(spark, [*texts, texts[3], texts[3], None, None])).collect()
+    assert sorted(map(tuple, pairs)) == sorted((*pair, value) for pair, value in expected.items())
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     def numbers(name: str, n: int) -> str:
         return " ".join(f"{name}{i}" for i in range(n + 4))
