@@ -45,7 +45,8 @@ def encode_documents(
     columns are ignored.
     """
     codec = shared_codec(docs.sparkSession, tokenizer_file)
-    texts = docs.select("doc_id", F.xxhash64("doc_id").alias("key"), whole_text().alias("text"))
+    key = F.xxhash64("doc_id", "text").alias("key")
+    texts = docs.select("doc_id", key, whole_text().alias("text"))
 
     def encode(batches: Batches) -> Batches:
         for batch in small_batches(batches, ENCODING_SLICE_BYTES):
@@ -130,13 +131,12 @@ def _shared_chunks(texts: DataFrame, codec: Callable[[], ByteBpe], chunk_bytes:
             .groupBy("key")
             .agg(F.collect_list("digest").alias("wanted"))
         )
-        # Rows with a repeated id count as one owner; chunks that this one lacks stay unshared.
         sources = join_sparse(texts, owners, "key", "inner").dropDuplicates(["key"])
         encoded = scratch.keep(sources.mapInArrow(encode_wanted, "digest binary, ids array<int>"))
         return scratch_table(
             join_skewed(uses, encoded, ["digest"])
             .groupBy("key")
-            .agg(F.collect_list(F.struct("digest", "ids")).alias("shared"))
+            .agg(F.collect_set(F.struct("digest", "ids")).alias("shared"))
         )
 
 

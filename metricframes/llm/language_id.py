@@ -78,7 +78,7 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame, max_docs: int = 8_000, filters_per_width: int = 16, steps: int = 800
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``max_docs`` documents, drawn by ``doc_id``.
+    """Learn from ``text`` and ``lang`` of a sample of at most ``max_docs`` documents.
 
     Each language gets an equal share of the sample and of the training. Only a few windows from
     across each sampled text are collected, about a kilobyte. Rows without a language or without
@@ -94,7 +94,7 @@ def train_language_model(
     shares = [max_docs / len(counts) / count for count in counts.values()]
     share = F.map_from_arrays(F.lit(list(counts)), F.lit(shares))[F.col("lang")]
     excerpts = map_texts(_training_windows, "binary", whole_text()).alias("windows")
-    sample = collect_sample(labelled, share, max_docs, F.col("lang"), excerpts)
+    sample = collect_sample(labelled, "text", share, max_docs, "lang", excerpts)
 
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     texts = Ragged.from_texts(sample["windows"].combine_chunks())

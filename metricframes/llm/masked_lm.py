@@ -113,9 +113,11 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``log_likelihood`` and ``perplexity`` for every row of ``docs``.
 
     The log-likelihood is the sum over all of a text's tokens, in nats. The perplexity is the
-    exponential of its negative mean, and is lower for more usual text. A null text or one without
-    tokens has 0 and a null perplexity. Unseen tokens have a small probability, never zero.
-    Repeated rows and null ids each get their result. Other columns are ignored.
+    exponential of its negative mean, and is lower for more usual or more repetitive text. A text
+    that is null or without tokens has 0 and a null perplexity.
+
+    Unseen tokens have a small probability, never zero. Repeated rows and null ids each get their
+    result. Other columns are ignored.
     """
     vocabulary, weights = model.vocabulary, model.weights
     shared = per_worker(docs.sparkSession, lambda: (vocabulary, weights))

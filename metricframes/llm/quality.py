@@ -152,7 +152,7 @@ def _estimate_prior(scored: DataFrame, thresholds: np.ndarray) -> float:
 
 def _sample(measured: DataFrame, n_rows: int, max_rows: int) -> np.ndarray:
     """The features of at most ``max_rows`` rows, followed by a constant for the bias."""
-    sample = collect_sample(measured, F.lit(max_rows / n_rows), max_rows, F.col("features"))
+    sample = collect_sample(measured, "features", F.lit(max_rows / n_rows), max_rows, "features")
     features = sample["features"].combine_chunks().flatten().to_numpy()
     return np.column_stack([features.reshape(-1, len(FEATURES)), np.ones(sample.num_rows)])
 

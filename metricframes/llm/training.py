@@ -8,16 +8,24 @@ from pyspark.sql import functions as F
 Weights = dict[str, np.ndarray]
 
 
-def collect_sample(docs: DataFrame, share: Column, max_rows: int, *columns: Column) -> pa.Table:
+def collect_sample(
+    docs: DataFrame, content: str, share: Column, max_rows: int, *columns: Column | str
+) -> pa.Table:
     """Collect ``columns`` of about ``share`` of the documents, and never of over ``max_rows``.
 
-    The draw is a hash of ``doc_id``, so rows and order don't depend on partitioning or retries.
+    The draw is a hash of ``doc_id`` and the column ``content``, so neither the rows nor their order
+    depend on partitioning or retries.
     """
-    draw = F.pmod(F.xxhash64("doc_id"), 1 << 52) / (1 << 52)
+    draw = uniform_draw("doc_id", content)
     drawn = docs.where(draw < share).select(draw.alias("draw"), *columns)
     return drawn.orderBy(*drawn.columns).limit(max_rows).toArrow()
 
 
+def uniform_draw(*columns: str) -> Column:
+    """A number from 0 up to 1 that looks random, but is fixed by the values of the columns."""
+    return F.pmod(F.xxhash64(*columns), 1 << 52) / (1 << 52)
+
+
 def softmax(logits: np.ndarray, axis: int = -1) -> np.ndarray:
     """Probabilities from unnormalised log-probabilities."""
     weights = np.exp(logits - logits.max(axis, keepdims=True))

@@ -143,7 +143,8 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> D
 
     A file gets its name only when it is complete, and a retried task replaces the file of its
     partition, so lost executors leave neither gaps nor copies. The manifest of ``file`` and
-    ``n_records`` is returned, and kept in ``<folder>/_manifest``.
+    ``n_records`` is returned, and kept in ``<folder>/_manifest``. A row without a WARC header is no
+    record and is left out; other nulls count as empty.
     """
     spark = records.sparkSession
     if exists(spark, folder):
@@ -165,7 +166,10 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> D
         store.move(unfinished, f"{root}/{name}")
         yield pa.record_batch({"file": [name], "n_records": [n_records]})
 
-    whole = records.select(F.concat(*RECORD_COLUMNS, F.lit(_BLANK_LINE)).alias("record"))
+    parts = [F.coalesce(name, F.lit(b"")) for name in RECORD_COLUMNS]
+    whole = records.where("warc_header is not null").select(
+        F.concat(*parts, F.lit(_BLANK_LINE)).alias("record")
+    )
     manifest = whole.mapInArrow(write, "file string, n_records long")
     return write_new_table(manifest.repartition(1), f"{folder}/_manifest")
 

@@ -93,6 +93,16 @@ def test_the_job_returns_every_page(spark, small_dir):
     assert sorted(row[:3] for row in rows) == sorted(map(tuple, expected))
 
 
+def test_null_parts_of_a_record_are_empty(spark, tmp_path):
+    header = record(b"")[:-4]
+    rows = [(header, None, None), (None, None, b"stray")]
+    records = spark.createDataFrame(rows, "warc_header binary, http_header binary, payload binary")
+    store_records(records.selectExpr("*", "1 as record", "2 as route"), f"{tmp_path}/archive")
+    write_warc(restore_records(spark, f"{tmp_path}/archive"), f"{tmp_path}/warc")
+    [read] = read_warc(spark, f"{tmp_path}/warc").collect()
+    assert read[2:] == (header, b"", b"")
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     assert archive_pages(spark, tmp_path, []) == []
 
