@@ -7,7 +7,8 @@
    and the leaders leave. This repeats with ever more leaders until no bucket has two classes.
 
 No link is lost at any step, but a pair that is known to be in one class is never checked, so a
-family of near copies costs about one check per member rather than one per pair.
+family of near copies costs a few checks per member rather than one per pair. Texts that narrowly
+miss a family must still be ruled out against its members, which mostly takes only small sketches.
 """
 
 from fractions import Fraction
@@ -219,7 +220,11 @@ def _with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _with_leaders(members: DataFrame, n_leaders: int) -> DataFrame:
-    """The buckets with several classes. About ``n_leaders`` from outside the largest one lead."""
+    """The buckets with several classes, and who ``leads`` in them.
+
+    About ``n_leaders`` from outside the largest class lead. If that isn't all of them, as many lead
+    from inside, who draw in cheaply those outsiders that have very many links into the class.
+    """
     unsettled = (
         members.groupBy("bucket", "label")
         .count()
@@ -227,12 +232,13 @@ def _with_leaders(members: DataFrame, n_leaders: int) -> DataFrame:
         .agg(F.sum("count").alias("n_members"), F.max(F.struct("count", "label")).alias("largest"))
         .where("n_members > largest.count")
     )
-    draw = f"pmod(xxhash64(text_id, {n_leaders}), n_members - largest.count)"
+    is_outsider, n_outsiders = "label != largest.label", "n_members - largest.count"
+    draw = f"pmod(xxhash64(text_id, {n_leaders}), if({is_outsider}, {n_outsiders}, largest.count))"
     return join_skewed(members, unsettled, ["bucket"]).selectExpr(
         "bucket",
         "text_id",
         "label",
-        f"label != largest.label and {draw} < {n_leaders} as leads",
+        f"{draw} < {n_leaders} and ({is_outsider} or {n_outsiders} > {n_leaders}) as leads",
         "n_members",
     )
 
