@@ -4,7 +4,6 @@ import json
 import os
 import string
 from collections.abc import Callable
-from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -12,11 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
 from metricframes.llm.hashing import hash_spans
 from metricframes.llm.ragged import Ragged
 from metricframes.llm.sharing import per_worker
+from metricframes.llm.vocabulary import BpeVocabulary
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -24,7 +23,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 CACHE_SLOTS = 1 << 21
 CACHE_SLOT_TOKENS = 8
 
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 64
 _WHITESPACE_ENDINGS = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
 
 # A word ends between two bytes whose flags overlap: 1 before whitespace, 2 before punctuation.
@@ -63,10 +62,8 @@ class ByteBpe:
     """An encoder and decoder that remembers the ids of words, in a table of fixed size."""
 
     def __init__(self, definition: str, cache_slots: int = CACHE_SLOTS):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(self._tokenizer)
+        self._vocabulary = BpeVocabulary(definition)
+        self._token_bytes = pa.array([*self._vocabulary.token_bytes, b""], pa.large_binary())
         self._token_sizes = Ragged.from_texts(self._token_bytes).sizes
         self._no_token = len(self._token_bytes) - 1
         self._cache = np.full(
@@ -118,12 +115,11 @@ class ByteBpe:
         return pa.concat_arrays([cached.to_lists(), merged.to_lists()]).take(sources)
 
     def _merge(self, words: Ragged) -> Ragged:
-        """Encode words by the library, run together wherever that cannot change their ids."""
+        """Encode new words, run together wherever that cannot change their ids."""
         apart = ~_word_starts(words.values)[words.offsets]
         apart[::_WORDS_PER_CALL] = True
         runs = Ragged(words.values, words.offsets[apart]).to_binary().cast(pa.string()).to_pylist()
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encode([run])[0].ids for run in runs), np.int32)
+        ids = np.fromiter(chain.from_iterable(map(self._vocabulary.encode, runs)), np.int32)
         return Ragged(ids, np.searchsorted(self.byte_bounds(ids), words.offsets))
 
 
@@ -141,28 +137,12 @@ def _is_one_word(text: str) -> bool:
     return text.split() == [text] and not _word_starts(np.frombuffer(text.encode(), np.uint8)).any()
 
 
-def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
-    """The bytes of each id, and none for one id beyond the last.
-
-    Vocabularies write the unprintable bytes as the characters from U+0100 on.
-    """
-    shown = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-    hidden = [byte for byte in range(256) if byte not in shown]
-    unhide = dict(enumerate(hidden, start=256))
-    added = tokenizer.get_added_tokens_decoder()
-    vocabulary = tokenizer.get_vocab()
-    table = [b""] * (max(vocabulary.values()) + 2)
-    for token, number in vocabulary.items():
-        plain = number in added
-        table[number] = token.encode() if plain else token.translate(unhide).encode("latin-1")
-    return pa.array(table, pa.large_binary())
-
-
 def _require_byte_level(definition: dict) -> None:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     affixes = ("continuing_subword_prefix", "end_of_word_suffix")
     supported = (
-        splitter.get("type") == "ByteLevel"
+        model["type"] == "BPE"
+        and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition["normalizer"]

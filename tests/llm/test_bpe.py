@@ -1,4 +1,5 @@
 import hashlib
+import json
 import os
 from collections import Counter
 from functools import cache
@@ -47,6 +48,20 @@ def test_any_ids_decode_as_in_the_library(rows):
     assert decoded.to_pylist() == library_tokenizer().decode_batch(rows, skip_special_tokens=False)
 
 
+def test_every_early_character_is_encoded_as_in_the_library():
+    texts = [f"a{c}a {c}1{c}{c} {c}. {c} " for c in map(chr, range(0x600))]
+    for text in texts:
+        assert codec().encode(Ragged.from_texts(pa.array([text])))[0].tolist() == library_ids(text)
+
+
+def test_ids_need_not_follow_the_order_of_the_merges():
+    definition = json.loads(library_tokenizer().to_str())
+    numbers = definition["model"]["vocab"]
+    numbers |= {token: 50_255 - number for token, number in numbers.items() if number < 50_256}
+    ids = ByteBpe(json.dumps(definition), 50).encode(Ragged.from_texts(pa.array([prose(1, 300)])))
+    assert (50_255 - ids[0]).tolist() == library_ids(prose(1, 300))
+
+
 def test_chunks_follow_content_rather_than_position():
     passage = prose(1, 2_000, "cc")
     plain, shifted = (
