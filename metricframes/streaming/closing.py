@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from metricframes.functions.runs import run_starts
 from metricframes.functions.times import MILLISECOND, micros_between
+from metricframes.model import SERIES
 from metricframes.sources.folders import ScratchTables
 from metricframes.sources.tables import SCHEMAS
 from metricframes.streaming.job import WatermarkedJob
 
 _BEGINNING_OF_TIME = -(1 << 62)
+_IDENTITY = ("seq", "ts", "late", *SERIES)
 
 
 @dataclass(frozen=True)
@@ -63,8 +66,8 @@ def release_closed(rows: DataFrame, clock: DataFrame, holder: Holder) -> DataFra
 
     def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            _, firsts = np.unique(batch["seq"].to_numpy(), return_index=True)
-            owners, parts, parcels = zip(*holder.parcels(pa.table(batch.take(firsts)).cast(schema)))
+            distinct = without_copies(pa.table(batch).cast(schema))
+            owners, parts, parcels = zip(*holder.parcels(distinct))
             columns = [list(owners), list(parts), pa.array(map(_serialise, parcels), pa.binary())]
             yield pa.record_batch(columns, ["owner", "part", "parcel"])
 
@@ -96,6 +99,12 @@ def release_closed(rows: DataFrame, clock: DataFrame, holder: Holder) -> DataFra
     )
 
 
+def without_copies(rows: pa.Table) -> pa.Table:
+    """One of each set of copies. Updates of different series may share a ``seq``."""
+    ordered = rows.sort_by([(name, "ascending") for name in _IDENTITY])
+    return ordered.take(run_starts(ordered, _IDENTITY))
+
+
 def micros_of(rows: pa.Table) -> np.ndarray:
     """The rows' ``ts`` in epoch microseconds."""
     return rows["ts"].cast(pa.int64()).to_numpy()

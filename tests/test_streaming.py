@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 import metricframes as mf
 from metricframes.plans import replays, result_sql
@@ -146,6 +147,13 @@ def test_a_registry_that_speaks_again_after_a_silence_goes_on_counting(spark, fe
     assert [row["count"] for row in rows_of(job.result().orderBy("report_time"))] == [1] * 10 + [3]
 
 
+def test_metrics_made_from_one_row_are_no_copies_of_each_other(spark, feed, folder):
+    stream = feed((1, "counter", "a", 1), (1, "counter", "b", 2)).withColumn("seq", F.lit(7))
+    job = mf.ReportStream(spark, folder, options=mf.ReportOptions(["counter"]), n_parts={1: 2})
+    job.finish(stream.union(stream))
+    assert sorted(job.result().select("metric_name", "count").collect()) == [("a", 1), ("b", 2)]
+
+
 def test_a_started_stream_reports_until_it_is_stopped(spark, feed, folder):
     job = mf.ReportStream(spark, folder, options=mf.ReportOptions(["counter"]))
     query = job.start(feed((1, "counter", "c", 1), (25, "counter", "c", 2)), "1 second")
