@@ -5,7 +5,7 @@ processed whole. An empty table gives an empty result; each operator's docstring
 of nulls, repeated rows and other columns. Nothing else in the library depends on this package.
 """
 
-from metricframes.llm.archive import restore_records, store_records
+from metricframes.llm.archive import restore_records, store_pages, store_records
 from metricframes.llm.chunk_reuse import decode_documents, encode_documents
 from metricframes.llm.fingerprints import compare_versions, fingerprint, likeness
 from metricframes.llm.jaccard_join import (
@@ -19,7 +19,7 @@ from metricframes.llm.masked_lm import score_pseudo_likelihood, train_masked_mod
 from metricframes.llm.neighbours import nearest_neighbours
 from metricframes.llm.packing import assemble_sequences, pack_by_retrieval
 from metricframes.llm.quality import score_quality, train_quality_model
-from metricframes.llm.warc import describe_pages, header_field, page_records, read_warc, write_warc
+from metricframes.llm.warc import describe_pages, header_field, read_warc, write_warc
 
 __all__ = [
     "assemble_sequences",
@@ -37,12 +37,12 @@ __all__ = [
     "near_duplicate_classes",
     "nearest_neighbours",
     "pack_by_retrieval",
-    "page_records",
     "read_warc",
     "restore_records",
     "score_pseudo_likelihood",
     "score_quality",
     "similar_pairs",
+    "store_pages",
     "store_records",
     "train_language_model",
     "train_masked_model",

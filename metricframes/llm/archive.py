@@ -5,30 +5,53 @@ holds every record's exact headers and the address of its payload. A join restor
 byte for byte, so the same content is paid for once, however often and wherever it was crawled.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricframes.llm.warc import sha256
+from metricframes.llm.sharing import sift
+from metricframes.llm.warc import ADDRESS, page_headers, sha256
 from metricframes.operators.skew import join_skewed
-from metricframes.sources.folders import write_new_table
+from metricframes.sources.folders import ScratchTables, write_new_table
 
-ADDRESS = "payload_sha256"
+MIN_REVISIT_BYTES = 1_000
+UNKNOWN_DATE = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-def store_records(records: DataFrame, folder: str, compression: str = "zstd") -> None:
-    """Write a new archive of records, such as those of ``read_warc`` or ``page_records``.
+def store_records(records: DataFrame, folder: str) -> None:
+    """Write a new archive of records, such as those of ``read_warc``.
 
-    Payloads are merged only if their bytes are equal, and it is verified that no address stands
-    for two. The headers are written last, so an archive that has them is complete. Every row is
-    kept, repeated or not, with all its columns but one named ``payload_sha256``. A null or empty
-    payload has no address.
+    Every row is kept, repeated or not, with all its columns but one named ``payload_sha256``. A
+    null or empty payload has no address.
     """
     addressed = records.withColumn(ADDRESS, F.when(F.length("payload") > 0, sha256("payload")))
-    distinct = addressed.where(F.length("payload") > 0).select(ADDRESS, "payload").distinct()
-    payloads = write_new_table(distinct, f"{folder}/payloads", compression=compression)
-    if not payloads.groupBy(ADDRESS).count().where("count > 1").isEmpty():
-        raise ValueError("different payloads have the same SHA-256")
-    write_new_table(addressed.drop("payload"), f"{folder}/headers", compression=compression)
+    headers = _write(addressed.drop("payload"), f"{folder}/headers")
+    _store_payloads(records.select("payload"), headers, folder)
+
+
+def store_pages(
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = MIN_REVISIT_BYTES,
+    date: datetime = UNKNOWN_DATE,
+) -> None:
+    """Write a new archive with a record for every row of ``page_id``, ``url`` and ``html``.
+
+    Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is
+    a response and the others are revisits of it, without a payload. A null id counts as the
+    smallest, and repeated rows give equal records. Null html is an empty payload, a null URL is
+    ``about:blank``, and line breaks and spaces in a URL are percent-encoded. Other columns are
+    ignored.
+    """
+    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
+    digests = [F.length(payload).alias("n_bytes"), F.sha1(payload).alias("sha1")]
+    with ScratchTables(pages.sparkSession) as scratch:
+        captures = scratch.keep(
+            pages.select("page_id", "url", *digests, sha256(payload).alias(ADDRESS))
+        )
+        _write(page_headers(captures, min_revisit_bytes, date), f"{folder}/headers")
+        _store_payloads(pages.select(payload), captures, folder)
 
 
 def restore_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +68,24 @@ def restore_records(spark: SparkSession, folder: str) -> DataFrame:
         "record.*", verified.otherwise(F.raise_error(fault)).alias("payload")
     )
     return filled.union(headers.where(F.isnull(ADDRESS)).select("record.*", F.lit(b"")))
+
+
+def _store_payloads(payloads: DataFrame, addresses: DataFrame, folder: str) -> None:
+    """Write each payload once, given a stored table with the address of each of the rows.
+
+    Only payloads whose address repeats are shuffled, and they merge only if their bytes are equal.
+    It is then verified that no address stands for two.
+    """
+    filled = payloads.where(F.length("payload") > 0)
+    addressed = filled.select(sha256("payload").alias(ADDRESS), "payload")
+    repeated, single = sift(addressed, _repeated(addresses), ADDRESS)
+    if not _repeated(_write(single.union(repeated.distinct()), f"{folder}/payloads")).isEmpty():
+        raise ValueError("different payloads have the same SHA-256")
+
+
+def _repeated(addresses: DataFrame) -> DataFrame:
+    return addresses.groupBy(ADDRESS).count().where("count > 1")
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    return write_new_table(rows, path, compression="zstd")

@@ -6,7 +6,7 @@ Each takes a Spark session and the folder that holds ``<table>.parquet``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricframes.llm.archive import restore_records, store_records
+from metricframes.llm.archive import restore_records, store_pages
 from metricframes.llm.chunk_reuse import encode_documents
 from metricframes.llm.jaccard_join import near_duplicate_classes
 from metricframes.llm.language_id import identify_languages, train_language_model
@@ -15,7 +15,7 @@ from metricframes.llm.masked_lm import score_pseudo_likelihood, train_masked_mod
 from metricframes.llm.neighbours import nearest_neighbours
 from metricframes.llm.packing import pack_by_retrieval
 from metricframes.llm.quality import score_quality, train_quality_model
-from metricframes.llm.warc import describe_pages, page_records, read_warc, write_warc
+from metricframes.llm.warc import describe_pages, read_warc, write_warc
 from metricframes.plans.outputs import output_folder
 from metricframes.sources.tables import spread
 
@@ -82,7 +82,7 @@ def neighbour_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def warc_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages by content, export the archive as WARC files, and list what those hold."""
     folder = output_folder(spark, output_dir, "warc_archive")
-    store_records(page_records(read_corpus(spark, data_dir, "pages")), f"{folder}/archive")
+    store_pages(read_corpus(spark, data_dir, "pages"), f"{folder}/archive")
     write_warc(restore_records(spark, f"{folder}/archive"), f"{folder}/warc")
     return describe_pages(read_warc(spark, f"{folder}/warc"))
 

@@ -28,8 +28,17 @@ def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T
 def join_sparse(rows: DataFrame, extras: DataFrame, key: str, how: str) -> DataFrame:
     """An ``inner`` or ``left`` join of wide rows with a stored table that matches few of them.
 
-    A bitmap of the keys in ``extras`` is broadcast, and only rows that pass it are shuffled. As
-    the bitmap fills up this becomes an ordinary join; the result is the same either way.
+    Only the rows that ``sift`` finds may match are shuffled.
+    """
+    candidates, unmatched = sift(rows, extras, key)
+    joined = candidates.join(extras, key, how)
+    return joined if how == "inner" else joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def sift(rows: DataFrame, extras: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in ``extras``, and those whose key surely isn't.
+
+    The test is a broadcast bitmap of bounded size. The fuller it is, the more rows may be.
     """
     slot = F.xxhash64(key)
     word, bit = F.pmod(F.shiftright(slot, 6), FILTER_WORDS), F.pmod(slot, 64).cast("int")
@@ -38,8 +47,4 @@ def join_sparse(rows: DataFrame, extras: DataFrame, key: str, how: str) -> DataF
     )
     probed = rows.join(F.broadcast(bitmap), word == F.col("filter_word"), "left")
     may_match = F.bit_get(F.coalesce("filter_bits", F.lit(0)), bit) == 1
-    joined = probed.where(may_match).select(*rows.columns).join(extras, key, how)
-    if how == "inner":
-        return joined
-    unmatched = probed.where(~may_match).select(*rows.columns)
-    return joined.unionByName(unmatched, allowMissingColumns=True)
+    return tuple(probed.where(test).select(*rows.columns) for test in (may_match, ~may_match))

@@ -19,8 +19,6 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricframes.llm.ragged import whole_text
-from metricframes.llm.sharing import join_sparse
 from metricframes.operators.skew import join_skewed
 from metricframes.sources.folders import (
     exists,
@@ -31,8 +29,7 @@ from metricframes.sources.folders import (
 )
 
 RECORD_COLUMNS = ["warc_header", "http_header", "payload"]
-MIN_REVISIT_BYTES = 1_000
-UNKNOWN_DATE = datetime(1970, 1, 1, tzinfo=UTC)
+ADDRESS = "payload_sha256"
 
 # The profile that the WARC 1.1 standard names for a revisit with an unchanged payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -43,54 +40,47 @@ _HOLDS_HTTP = re.compile(rb"^content-type:[ \t]*application/http", re.IGNORECASE
 _BATCH_BYTES = 4 << 20
 
 
-def page_records(
-    pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES, date: datetime = UNKNOWN_DATE
-) -> DataFrame:
-    """A record for every row of ``page_id``, ``url`` and ``html``; other columns are ignored.
+def page_headers(captures: DataFrame, min_revisit_bytes: int, date: datetime) -> DataFrame:
+    """The headers of each page's response or revisit, and the address of its payload if it has one.
 
-    Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is
-    a response and the others are revisits of it, without a payload. A null id counts as the
-    smallest, and repeated rows give equal records. Null html is an empty payload, a null URL is
-    ``about:blank``, and line breaks and spaces in a URL are percent-encoded.
+    ``captures`` has ``page_id``, ``url``, and the ``n_bytes``, ``sha1`` and address of the html.
     """
-    payload = whole_text("html").cast("binary").alias("payload")
-    captures = pages.select("page_id", "url", payload).withColumn("key", sha256("payload"))
-    originals = scratch_table(
-        captures.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("key")
-        .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n_pages"))
+    page = F.struct("page_id", "url")
+    originals = (
+        captures.where(F.col("n_bytes") >= min_revisit_bytes)
+        .groupBy(ADDRESS)
+        .agg(F.max(page).alias("original"), F.count("*").alias("n_pages"))
         .where("n_pages > 1")
     )
-    page = F.struct("page_id", "url")
     revisits = F.isnotnull("original") & (F.col("original") != page)
     http_header = F.format_string(
         "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n",
-        F.length("payload"),
+        "n_bytes",
     )
-    kept_payload = F.when(revisits, F.lit(b"")).otherwise(F.col("payload"))
+    kept_bytes = F.when(revisits, 0).otherwise(F.col("n_bytes"))
     fields = {
         "WARC-Type": F.when(revisits, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id(page),
         "WARC-Date": F.lit(f"{date.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"),
         "WARC-Target-URI": _target_uri(F.col("url")),
-        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.sha1("payload")),
+        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "sha1"),
         "WARC-Profile": F.when(revisits, REVISIT_PROFILE),
         "WARC-Refers-To": F.when(revisits, _record_id(F.col("original"))),
         "Page-ID": F.col("page_id"),
         "Content-Type": F.lit("application/http; msgtype=response"),
-        "Content-Length": F.length(http_header) + F.length(kept_payload),
+        "Content-Length": F.length(http_header) + kept_bytes,
     }
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items()]
     warc_header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit("\r\n"))
-    return join_sparse(captures, originals, "key", "left").select(
+    return join_skewed(captures, originals, [ADDRESS], "left").select(
         warc_header.cast("binary").alias("warc_header"),
         http_header.cast("binary").alias("http_header"),
-        kept_payload.alias("payload"),
+        F.when(kept_bytes > 0, F.col(ADDRESS)).alias(ADDRESS),
     )
 
 
 def describe_pages(records: DataFrame) -> DataFrame:
-    """For each record of ``page_records``, what it says once revisits are followed.
+    """For each record of an archived page, what it says once revisits are followed.
 
     The columns are ``page_id``, ``payload_bytes``, ``payload_digest`` (hex SHA-1), ``record_type``,
     ``refers_to`` (the response's page, for a revisit) and ``url``. Size and digest are computed
@@ -228,7 +218,7 @@ def _batched(records: Iterator[tuple[bytes, ...]], name: str) -> Iterator[pa.Rec
 
 def _record_id(page: Column) -> Column:
     """A name-based UUID of a page and its payload, which is the same in every attempt."""
-    name = F.md5(F.concat(F.to_json(page), F.hex("key")))
+    name = F.md5(F.concat(F.to_json(page), F.hex(ADDRESS)))
     return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
