@@ -144,13 +144,16 @@ def _advance(holder: Holder, owner: int, arrivals: pa.Table, state: GroupState)
 
 
 def _serialise(rows: pa.Table) -> bytes | None:
-    batches = rows.combine_chunks().to_batches()
-    return pa.concat_batches(batches).serialize().to_pybytes() if rows.num_rows else None
+    """A parcel: the size of the rows in Arrow's format, followed by them in compressed form."""
+    if not rows.num_rows:
+        return None
+    plain = pa.concat_batches(rows.to_batches()).serialize()
+    return plain.size.to_bytes(8) + pa.compress(plain, "zstd", asbytes=True)
 
 
 def _read(parcels: list[bytes | None], schema: pa.Schema) -> pa.Table:
-    batches = [pa.ipc.read_record_batch(pa.py_buffer(each), schema) for each in parcels if each]
-    return pa.Table.from_batches(batches, schema)
+    plain = (pa.decompress(each[8:], int.from_bytes(each[:8]), "zstd") for each in parcels if each)
+    return pa.Table.from_batches([pa.ipc.read_record_batch(each, schema) for each in plain], schema)
 
 
 class ClosingJob(WatermarkedJob):

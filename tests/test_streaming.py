@@ -64,9 +64,10 @@ def fail_after(job, step: str):
 
 
 def state_sizes(spark, folder: str) -> dict[tuple[int, int], int]:
-    """The bytes of history that Spark's state store holds under each key."""
+    """The uncompressed bytes of history that Spark's state store holds under each key."""
     state = spark.read.format("statestore").load(f"{folder}/checkpoint")
-    return dict(state.selectExpr("key", "length(value.groupState.history)").collect())
+    parcels = state.select("key", "value.groupState.history").dropna().collect()
+    return {key: int.from_bytes(parcel[:8]) for key, parcel in parcels}
 
 
 def test_ticks_are_emitted_as_they_close_and_never_revised(spark, feed, folder, tmp_path):
