@@ -10,6 +10,7 @@ from metricframes.llm.chunk_reuse import decode_documents, encode_documents
 from metricframes.llm.fingerprints import compare_versions, fingerprint, likeness
 from metricframes.llm.jaccard_join import (
     drop_near_duplicates,
+    link_counts,
     near_duplicate_classes,
     similar_pairs,
 )
@@ -34,6 +35,7 @@ __all__ = [
     "host_of",
     "identify_languages",
     "likeness",
+    "link_counts",
     "near_duplicate_classes",
     "nearest_neighbours",
     "pack_by_retrieval",

@@ -85,14 +85,8 @@ def similar_pairs(
     Between different texts every link is listed, which for a large family is very many. Rows
     with a null id are in no pair, and repeated rows add none.
     """
-    exact = _as_fraction(threshold)
     with ScratchTables(docs.sparkSession) as scratch:
-        texts, sets, members = _candidates(docs, exact, shingle_words, scratch)
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("n_members"))
-        all_lead = join_skewed(members, sizes, ["bucket"]).selectExpr(
-            "bucket", "text_id", "text_id as label", "true as leads", "n_members"
-        )
-        links = _verified(_leader_pairs(all_lead, sets, exact), sets, exact)
+        texts, links = _all_links(docs, _as_fraction(threshold), shingle_words, scratch)
         for end in "ab":
             ids = texts.selectExpr(f"text_id as {end}", f"first_id as id_{end}")
             links = join_skewed(links, ids, [end])
@@ -108,6 +102,35 @@ def similar_pairs(
         )
 
 
+def link_counts(
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """``doc_id`` and ``n_links`` for every row: with how many other rows it is linked directly.
+
+    Copies are counted without being paired, but each link between different texts is verified, as
+    in ``similar_pairs``. Repeated rows and rows with a null id count like any other, a text that
+    is null or without words has no links, and other columns are ignored.
+    """
+    with ScratchTables(docs.sparkSession) as scratch:
+        texts, links = _all_links(docs, _as_fraction(threshold), shingle_words, scratch)
+        worded = texts.where("size > 0").select("text_id", "digest", "n_copies")
+        both_ways = links.selectExpr("stack(2, a, b, b, a) as (text_id, partner)")
+        partners = (
+            join_skewed(both_ways, worded.selectExpr("text_id as partner", "n_copies"), ["partner"])
+            .groupBy("text_id")
+            .agg(F.sum("n_copies").alias("n_near_copies"))
+        )
+        counts = scratch_table(
+            worded.join(partners, "text_id", "left").selectExpr(
+                "digest", "n_copies - 1 + coalesce(n_near_copies, 0) as n_links"
+            )
+        )
+    members = docs.select("doc_id", _digest(whole_text()))
+    return join_skewed(members, counts, ["digest"], "left").selectExpr(
+        "doc_id", "coalesce(n_links, 0) as n_links"
+    )
+
+
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256)).alias("digest")
 
@@ -146,6 +169,18 @@ def _candidates(
     return texts, sets, members
 
 
+def _all_links(
+    docs: DataFrame, threshold: Fraction, n_words: int, scratch: ScratchTables
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct texts, and every link between two of them."""
+    texts, sets, members = _candidates(docs, threshold, n_words, scratch)
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n_members"))
+    all_lead = join_skewed(members, sizes, ["bucket"]).selectExpr(
+        "bucket", "text_id", "text_id as label", "true as leads", "n_members"
+    )
+    return texts, _verified(_leader_pairs(all_lead, sets, threshold), sets, threshold)
+
+
 def _classes_of_texts(docs: DataFrame, threshold: float, n_words: int) -> DataFrame:
     """A stored table with a row for each distinct text that has words."""
     exact = _as_fraction(threshold)

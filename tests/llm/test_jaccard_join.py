@@ -13,6 +13,7 @@ from metricframes.llm import (
     drop_near_duplicates,
     jaccard_join,
     jobs,
+    link_counts,
     near_duplicate_classes,
     partenum,
     similar_pairs,
@@ -87,6 +88,20 @@ def test_every_link_between_different_texts_is_listed(spark):
     assert sorted(map(tuple, pairs)) == sorted((*pair, value) for pair, value in expected.items())
 
 
+def test_links_are_counted_with_every_copy_of_a_partner(spark):
+    texts = hard_texts()
+    texts += [*texts[:60], *texts[:20], None, None, " ", " "]
+    ends = Counter(end for pair in plain_links([plain_set(t, 5) for t in texts]) for end in pair)
+    counts = link_counts(documents(spark, texts)).collect()
+    assert sorted(map(tuple, counts)) == [(n, ends[n]) for n in range(len(texts))]
+
+
+def test_odd_rows_get_a_number_of_links(spark):
+    expected = [(doc_id, int(doc_id in (5, 6, 77))) for doc_id, _ in odd_rows()]
+    assert Counter(map(tuple, link_counts(odd_documents(spark)).collect())) == Counter(expected)
+    assert link_counts(documents(spark, [])).collect() == []
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     def numbers(name: str, n: int) -> str:
         return " ".join(f"{name}{i}" for i in range(n + 4))
