@@ -10,8 +10,9 @@ than ``ts``, so a process whose clock runs ahead cannot make the rows of others
 """
 
 from abc import abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 import pandas as pd
@@ -37,8 +38,11 @@ class Holder:
     """Decides, inside tasks, how rows are keyed and what is remembered of them once released.
 
     This one remembers nothing, so rows need not meet: each parcel that a task reads is a key.
+    ``history_columns`` gives the types of further columns, which are null in rows that arrive.
     """
 
+    history_columns: ClassVar[Mapping[str, str]] = {}
+
     window: int
 
     def parcels(self, rows: pa.Table) -> Iterator[tuple[int, int, pa.Table]]:
@@ -62,11 +66,15 @@ def release_closed(rows: DataFrame, clock: DataFrame, holder: Holder) -> DataFra
     ``clock`` has ``received_at`` with a watermark. Rows marked ``late`` pass straight through, as
     do those of windows that have already closed, which get that mark. Nothing is dropped.
     """
-    schema = to_arrow_schema(rows.schema.toNullable())
+    blanks = {name: F.lit(None).cast(kind) for name, kind in holder.history_columns.items()}
+    held_schema = rows.withColumns(blanks).schema.toNullable()
+    schema = to_arrow_schema(held_schema)
 
     def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            distinct = without_copies(pa.table(batch).cast(schema))
+            # Spark is very slow to hand over lists that are all null, so they are made here.
+            nulls = [pa.nulls(len(batch), kind) for kind in schema.types[batch.num_columns :]]
+            distinct = without_copies(pa.table([*batch.columns, *nulls], schema=schema))
             owners, parts, parcels = zip(*holder.parcels(distinct))
             columns = [list(owners), list(parts), pa.array(map(_serialise, parcels), pa.binary())]
             yield pa.record_batch(columns, ["owner", "part", "parcel"])
@@ -95,7 +103,7 @@ def release_closed(rows: DataFrame, clock: DataFrame, holder: Holder) -> DataFra
             outputMode="append",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
-        .mapInArrow(unwrap, rows.schema.toNullable())
+        .mapInArrow(unwrap, held_schema)
     )
 
 
