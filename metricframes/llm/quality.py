@@ -139,9 +139,11 @@ def _estimate_prior(scored: DataFrame, thresholds: np.ndarray) -> float:
     Every such ratio is an upper bound on the prior. A margin for chance keeps the choice away from
     thresholds that few trusted rows pass.
     """
-    passed = F.size(F.filter(F.lit(thresholds.tolist()), lambda bar: F.col("margin") >= bar - 1e-9))
+    # Inside a lambda over the thresholds, Spark would compute the margin anew for each of them.
+    passed = sum((F.col("margin") >= bar - 1e-9).cast("int") for bar in thresholds.tolist())
+    levels = scored.groupBy(passed.alias("level")).agg(F.count("*"), F.count("trusted"))
     counts = np.zeros((len(thresholds) + 1, 2))
-    for level, *n_rows in scored.groupBy(passed).agg(F.count("*"), F.count("trusted")).collect():
+    for level, *n_rows in levels.collect():
         counts[level] = n_rows
     at_least = counts[::-1].cumsum(0)[::-1]
     of_mixture, of_trusted = (at_least / at_least[0])[at_least[:, 1] > 0].T
