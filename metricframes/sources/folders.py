@@ -2,7 +2,9 @@
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Frees the executors' disks as soon as a write is over, instead of at some later collection.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_SCOPE: ContextVar["ScratchTables | None"] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder that the session names in ``spark.checkpoint.dir``.
@@ -51,9 +55,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table, whose true size Spark can plan joins by.
 
-    The table is removed when the application ends.
+    The table is removed when the enclosing ``scratch_scope`` ends, or else the application.
     """
-    return ScratchTables(rows.sparkSession).keep(rows)
+    return (_SCOPE.get() or ScratchTables(rows.sparkSession)).keep(rows)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove every ``scratch_table`` that this thread makes in a ``with`` block, when that ends."""
+    with ScratchTables(spark) as scratch:
+        outer = _SCOPE.set(scratch)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
 
 
 def write_new_table(rows: DataFrame, path: str, **options: object) -> DataFrame:

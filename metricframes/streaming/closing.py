@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from metricframes.functions.runs import run_starts
 from metricframes.functions.times import MILLISECOND, micros_between
 from metricframes.model import SERIES
-from metricframes.sources.folders import ScratchTables
+from metricframes.sources.folders import scratch_scope, scratch_table
 from metricframes.sources.tables import SCHEMAS
 from metricframes.streaming.job import WatermarkedJob
 
@@ -193,8 +193,8 @@ class ClosingJob(WatermarkedJob):
         return release_closed(rows, self.clocked(stream.select("received_at"), delay), self.holder)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with ScratchTables(self.spark) as scratch:
-            released = scratch.keep(batch.where("kind is not null"))
+        with scratch_scope(self.spark):
+            released = scratch_table(batch.where("kind is not null"))
             present = released.agg(F.collect_set("late")).first()[0]
             if True in present:
                 self.append("late", released.where("late"), batch_id)

@@ -232,6 +232,13 @@ def test_a_batch_writes_only_its_changes_until_the_table_is_compacted(spark, fee
     assert os.listdir(shared_root(spark)) == scratch
 
 
+def test_a_crowded_series_leaves_no_scratch_table_after_its_batch(spark, feed, folder, crowded):
+    job, before = TimerWindows(spark, folder), set(os.listdir(shared_root(spark)))
+    job.finish(feed(*((second, "timer", "t", second * 1_000_000) for second in range(1, 10))))
+    assert [(row.n_samples, row.p50) for row in job.result().collect()] == [(9, 5.0)]
+    assert set(os.listdir(shared_root(spark))) == before
+
+
 def test_ids_are_remembered_in_rocksdb(spark, feed, folder, tmp_path):
     MeterRates(spark, folder).catch_up(feed((7, "meter", "m", 5)))
     assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
