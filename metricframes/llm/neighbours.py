@@ -40,7 +40,8 @@ def nearest_neighbours(
     go to the smaller id, and a query never finds its own id.
 
     A ``relaxation`` of 1 searches exactly. A larger one prunes more, and misses only vectors that
-    are less than that many times nearer than the last one returned.
+    are less than that many times nearer than the last one returned. It applies to shards whose
+    vectors have one norm; the others are searched exactly.
 
     Rows take no part if their id is null or their vector is null, empty, zero, or has a null or
     non-finite component. Vectors of different lengths are not compared. Of several rows with one

@@ -16,6 +16,9 @@ import numpy as np
 _DISTANCE_ERROR = 1e-6
 _PRODUCT_ERROR = 1e-12
 
+# Vectors count as equally long if none is lifted higher than this, or is about 0.1% too short.
+_LEVEL_HEIGHT = 0.05
+
 
 @dataclass(frozen=True)
 class VantagePointTree:
@@ -50,6 +53,9 @@ class Search:
     A branch is skipped if the least distance that it could hold, times ``relaxation``, exceeds
     that of the query's worst result so far. At 1 this skips nothing that matters.
 
+    A tree whose vectors differ in norm is always searched exactly. Its shorter vectors crowd at the
+    pole, about equally far from any query, so a ratio of distances cannot tell good from bad.
+
     ``ids`` and ``scores`` have a row per query, best first and with ties to the smaller id; unused
     places score minus infinity. A query never finds the vector of its own id.
     """
@@ -62,9 +68,10 @@ class Search:
         k: int,
         relaxation: float,
     ):
-        self._tree, self._k, self._relaxation = tree, k, relaxation
+        self._tree, self._k = tree, k
         self._query_ids, self._queries = query_ids, queries
         points, longest = _lift(tree.vectors)
+        self._relaxation = relaxation if points[:, -1].max() <= _LEVEL_HEIGHT else 1.0
         norms = np.linalg.norm(queries, axis=1)
         self._points, self._directions = points[:, :-1], queries / norms[:, None]
         self._largest_product = norms * longest

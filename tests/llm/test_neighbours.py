@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from metricframes.llm import jobs, nearest_neighbours
-from metricframes.llm.neighbours import RELAXATION
+from metricframes.llm.neighbours import LEAF_SIZE, RELAXATION
 from metricframes.llm.vp_tree import Search, VantagePointTree
 from tests.llm.corpora import with_clashing_columns
 
@@ -43,6 +43,15 @@ def test_a_larger_factor_prunes_more_and_the_default_keeps_recall():
     assert np.mean([np.isin(a, b) for a, b in zip(exact.ids, usual.ids)]) >= 0.9
 
 
+@pytest.mark.parametrize(("n_long", "stretch"), [(1, 2), (1, 3), (5, 10)])
+def test_a_few_long_vectors_cost_no_recall_at_the_default_factor(n_long, stretch):
+    vectors = np.random.default_rng(0).normal(size=(4_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[-n_long:] *= stretch
+    expected = [[n for n, _ in brute_force(vectors, query, 20)] for query in range(50)]
+    assert search(vectors, 50, 20, RELAXATION, LEAF_SIZE).ids.tolist() == expected
+
+
 def test_the_job_finds_nine_in_ten_true_neighbours(spark, large_dir):
     table = jobs.read_corpus(spark, large_dir, "embeddings").orderBy("vec_id").collect()
     vectors = np.array([row.embedding for row in table])
