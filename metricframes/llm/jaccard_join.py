@@ -9,6 +9,7 @@
 No link is lost at any step, but a pair that is known to be in one class is never checked, so a
 family of near copies costs a few checks per member rather than one per pair. Texts that narrowly
 miss a family must still be ruled out against its members, which mostly takes only small sketches.
+Where links are to be counted, every pair within each class is compared afterwards.
 """
 
 from fractions import Fraction
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricframes.llm.link_counting import count_near_copies
 from metricframes.llm.partenum import candidate_buckets
 from metricframes.llm.ragged import Ragged, map_texts, whole_text
 from metricframes.llm.sharing import join_sparse
@@ -41,24 +43,29 @@ SKETCH_WORDS = 16
 
 
 def near_duplicate_classes(
-    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    with_links: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``component_size`` for every row.
 
     Two documents are linked if the Jaccard similarity of their sets of shingles (see
     ``shingle_sets``) is at least ``threshold``; the comparison is in whole numbers. A class is
-    what links connect, and is named by its smallest ``doc_id``.
+    what links connect, and is named by its smallest ``doc_id``. ``with_links`` adds ``n_links``:
+    with how many other rows a row is linked directly.
 
     A document with a null text or without words links with nothing, not even its copies. Repeated
     rows are copies. A null id names a class only if it has no other. Other columns are ignored.
     """
-    classes = _classes_of_texts(docs, threshold, shingle_words)
+    classes = _classes_of_texts(docs, threshold, shingle_words, with_links)
     members = docs.select("doc_id", _digest(whole_text()))
     return join_skewed(members, classes, ["digest"], "left").selectExpr(
         "doc_id",
         "coalesce(size, 0) as n_shingles",
         "if(size is null, doc_id, component_id) as component_id",
         "coalesce(component_size, 1) as component_size",
+        *(["coalesce(n_links, 0) as n_links"] if with_links else []),
     )
 
 
@@ -107,28 +114,12 @@ def link_counts(
 ) -> DataFrame:
     """``doc_id`` and ``n_links`` for every row: with how many other rows it is linked directly.
 
-    Copies are counted without being paired, but each link between different texts is verified, as
-    in ``similar_pairs``. Repeated rows and rows with a null id count like any other, a text that
-    is null or without words has no links, and other columns are ignored.
+    Copies are counted without being paired, but each link between different texts is verified.
+    Repeated rows and rows with a null id count like any other, a text that is null or without
+    words has no links, and other columns are ignored.
     """
-    with ScratchTables(docs.sparkSession) as scratch:
-        texts, links = _all_links(docs, _as_fraction(threshold), shingle_words, scratch)
-        worded = texts.where("size > 0").select("text_id", "digest", "n_copies")
-        both_ways = links.selectExpr("stack(2, a, b, b, a) as (text_id, partner)")
-        partners = (
-            join_skewed(both_ways, worded.selectExpr("text_id as partner", "n_copies"), ["partner"])
-            .groupBy("text_id")
-            .agg(F.sum("n_copies").alias("n_near_copies"))
-        )
-        counts = scratch_table(
-            worded.join(partners, "text_id", "left").selectExpr(
-                "digest", "n_copies - 1 + coalesce(n_near_copies, 0) as n_links"
-            )
-        )
-    members = docs.select("doc_id", _digest(whole_text()))
-    return join_skewed(members, counts, ["digest"], "left").selectExpr(
-        "doc_id", "coalesce(n_links, 0) as n_links"
-    )
+    classes = near_duplicate_classes(docs, threshold, shingle_words, with_links=True)
+    return classes.select("doc_id", "n_links")
 
 
 def _digest(text: Column) -> Column:
@@ -181,7 +172,9 @@ def _all_links(
     return texts, _verified(_leader_pairs(all_lead, sets, threshold), sets, threshold)
 
 
-def _classes_of_texts(docs: DataFrame, threshold: float, n_words: int) -> DataFrame:
+def _classes_of_texts(
+    docs: DataFrame, threshold: float, n_words: int, with_links: bool = False
+) -> DataFrame:
     """A stored table with a row for each distinct text that has words."""
     exact = _as_fraction(threshold)
     with ScratchTables(docs.sparkSession) as scratch:
@@ -192,6 +185,13 @@ def _classes_of_texts(docs: DataFrame, threshold: float, n_words: int) -> DataFr
             F.min("first_id").alias("component_id"), F.sum("n_copies").alias("component_size")
         )
         texts_by_class = labelled.select("label", "digest", "size")
+        if with_links:
+            linked = labels.join(texts.select("text_id", "n_copies"), "text_id")
+            linked = linked.join(sets.select("text_id", "size", "shingles"), "text_id")
+            counted = labelled.join(count_near_copies(linked, exact), "text_id", "left")
+            texts_by_class = counted.selectExpr(
+                "label", "digest", "size", "n_copies - 1 + coalesce(n_near_copies, 0) as n_links"
+            )
         return scratch_table(join_skewed(texts_by_class, classes, ["label"]))
 
 

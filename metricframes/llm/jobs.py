@@ -44,8 +44,8 @@ def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's class of near duplicates, by 5-word shingles and a similarity of 0.75."""
-    return near_duplicate_classes(read_corpus(spark, data_dir))
+    """Every document's class and number of links, by 5-word shingles and a similarity of 0.75."""
+    return near_duplicate_classes(read_corpus(spark, data_dir), with_links=True)
 
 
 def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from metricframes.llm import (
     drop_near_duplicates,
     jaccard_join,
     jobs,
+    link_counting,
     link_counts,
     near_duplicate_classes,
     partenum,
@@ -70,6 +71,8 @@ def test_the_job_equals_comparing_all_pairs(spark, medium_dir):
     sizes = Counter(row.component_id for row in rows)
     assert sorted(row[:3] for row in rows) == plain_classes(texts)
     assert all(row.component_size == sizes[row.component_id] for row in rows)
+    ends = Counter(end for pair in plain_links([plain_set(t, 5) for t in texts]) for end in pair)
+    assert ends and all(row.n_links == ends[row.doc_id] for row in rows)
 
 
 @pytest.mark.parametrize(("percent", "n_words"), [(75, 5), (90, 2)])
@@ -96,6 +99,19 @@ def test_links_are_counted_with_every_copy_of_a_partner(spark):
     assert sorted(map(tuple, counts)) == [(n, ends[n]) for n in range(len(texts))]
 
 
+def test_links_are_counted_across_the_blocks_of_a_large_class(spark, monkeypatch):
+    monkeypatch.setattr(link_counting, "BLOCK_SHINGLES", 20_000)
+    sets = [set(range(100 * n, 100 * n + 2_100)) for n in range(40)]
+    members = spark.createDataFrame(
+        [(n, 0, 1 + n % 3, len(own), sorted(own)) for n, own in enumerate(sets)],
+        "text_id long, label long, n_copies long, size long, shingles array<long>",
+    )
+    assert dict(link_counting.count_near_copies(members, Fraction(3, 4)).collect()) == {
+        n: sum(1 + m % 3 for m, b in enumerate(sets) if m != n and 4 * len(a & b) >= 3 * len(a | b))
+        for n, a in enumerate(sets)
+    }
+
+
 def test_odd_rows_get_a_number_of_links(spark):
     expected = [(doc_id, int(doc_id in (5, 6, 77))) for doc_id, _ in odd_rows()]
     assert Counter(map(tuple, link_counts(odd_documents(spark)).collect())) == Counter(expected)
