@@ -5,6 +5,7 @@ of its documents, and Spark merges the answers. No term or candidate is skipped,
 with the square of the corpus, though a task's memory does not grow.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -75,7 +76,9 @@ def best_hits(
         both = ["keys", "terms", "list_sizes"]
         seeds = stored.select(F.struct(*both, "query_lists", "query_sizes").alias("seeds"))
         shards = stored.select(F.struct(*both, "docs", "impacts").alias("shard"))
-        with changed_settings(spark, _ROW_BY_ROW):
+        # Every two partitions make a task, so few are enough to keep all cores busy.
+        width = 1 + math.isqrt(spark.sparkContext.defaultParallelism)
+        with changed_settings(spark, _ROW_BY_ROW | {"spark.sql.files.minPartitionNum": width}):
             # This join reads the stored shards pair by pair, without shuffling or broadcasting any.
             return scratch.keep(
                 seeds.crossJoin(shards.hint("shuffle_replicate_nl"))
