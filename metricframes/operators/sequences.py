@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from metricframes.operators.skew import Groups, Plan, max_group_rows
+from metricframes.operators.skew import Groups, Plan, max_group_rows, tasks_for
 from metricframes.session import shuffle_partitions
 from metricframes.sources.folders import checkpoint
 
@@ -138,12 +138,18 @@ def in_order(groups: Groups, *order: str) -> Sequences:
 
 
 def explode_range(
-    rows: DataFrame, name: str, first: Column, last: Column, spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    first: Column,
+    last: Column,
+    spread_by: Sequence[str] = (),
+    n_rows: float = 0,
 ) -> DataFrame:
     """Repeat each row for every whole number from ``first`` through ``last``, as column ``name``.
 
     An empty range drops the row. Long ranges are generated in chunks to keep arrays small. Where
-    one range may be too long for a task, ``spread_by`` names columns to shuffle the chunks by.
+    one range may be too long for a task, ``spread_by`` names columns to shuffle the chunks by,
+    and ``n_rows`` may tell the rough size of the result.
     """
     chunks = (
         rows.withColumns({"range_first": first, "range_last": last})
@@ -151,11 +157,12 @@ def explode_range(
         .selectExpr("*", f"explode(sequence(range_first, range_last, {RANGE_CHUNK})) as chunk")
     )
     if spread_by:
-        chunks = shuffle_widely(chunks, *spread_by, "chunk")
+        chunks = shuffle_widely(chunks, *spread_by, "chunk", n_rows=n_rows)
     numbers = F.expr(f"explode(sequence(chunk, least(chunk + {RANGE_CHUNK - 1}, range_last)))")
     return chunks.withColumn(name, numbers).drop("range_first", "range_last", "chunk")
 
 
-def shuffle_widely(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def shuffle_widely(rows: DataFrame, *keys: Column | str, n_rows: float = 0) -> DataFrame:
     """Shuffle rows ahead of costly work; a stated width is not coalesced for being small."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    return rows.repartition(max(shuffle_partitions(spark), tasks_for(spark, n_rows)), *keys)

@@ -4,12 +4,16 @@ Nearly all series are small, and for them the cheapest plan is one shuffle that
 together. A few may hold a large share of the table. ``split_by_size`` tells the two apart, and
 operators give the crowded groups a plan that spreads them over many tasks. Both plans read every
 row and give the same result.
+
+The shuffle of ordinary groups gets more tasks as the table grows. Spark's own choice goes by
+compressed bytes, and rows with repeating names are tens of times larger in a task's memory.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricframes.sources.folders import checkpoint
@@ -17,6 +21,9 @@ from metricframes.sources.folders import checkpoint
 MAX_GROUP_ROWS = "spark.metricframes.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
+ROWS_PER_TASK = "spark.metricframes.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 250_000
+
 # Sizes are estimated from a sample that shows this many rows of a group at the limit. A group
 # of twice the limit is then overlooked with a chance below 1e-14.
 ROWS_SEEN_AT_LIMIT = 100
@@ -36,6 +43,7 @@ class Groups:
     crowded: DataFrame | None = None
     estimated_crowded_rows: float = 0
     crowded_keys: DataFrame | None = None
+    estimated_rows: float = 0
 
     def extended_by(self, more: DataFrame) -> "Groups":
         """Add rows of another table, each to the part that its group is in."""
@@ -57,15 +65,18 @@ class Groups:
         """The same two parts under finer keys; what was small stays small."""
         return replace(self, keys=(*self.keys, *more_keys))
 
+    def gathered(self, weight: float = 1) -> "Groups":
+        """Bring each ordinary group together. A row takes a task the room of ``weight`` rows."""
+        n_rows = (self.estimated_rows - self.estimated_crowded_rows) * weight
+        return replace(self, ordinary=shuffle_by_size(self.ordinary, n_rows, *self.keys))
+
     def without_copies(self) -> "Groups":
         """Keep one of each set of identical rows.
 
         Ordinary groups are shuffled by their keys, which later aggregates and windows reuse.
         Crowded groups are combined on the map side and shuffled by the whole row.
         """
-        return self.transform(
-            lambda rows: rows.repartition(*self.keys).distinct(), lambda rows: rows.distinct()
-        )
+        return self.gathered().transform(lambda rows: rows.distinct())
 
     def settled(self) -> "Groups":
         """Checkpoint the crowded part, for plans that pass over it several times."""
@@ -81,6 +92,25 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The most rows that a shuffle of known size gives its average task."""
+    return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def tasks_for(spark: SparkSession, n_rows: float) -> int:
+    """The least number of tasks that leaves none with more than its share of ``n_rows``."""
+    return math.ceil(n_rows / rows_per_task(spark))
+
+
+def shuffle_by_size(rows: DataFrame, n_rows: float, *keys: Column | str) -> DataFrame:
+    """Shuffle about ``n_rows`` rows to tasks of bounded size, equally many for each core."""
+    n_tasks = tasks_for(rows.sparkSession, n_rows)
+    if n_tasks <= 1:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(math.ceil(n_tasks / cores) * cores, *keys)
+
+
 def split_by_size(
     rows: DataFrame, keys: Sequence[str], measured_on: DataFrame | None = None
 ) -> Groups:
@@ -90,14 +120,18 @@ def split_by_size(
     where another table tells the sizes more cheaply.
     """
     keys, limit = list(keys), max_group_rows(rows.sparkSession)
-    fraction = min(1.0, ROWS_SEEN_AT_LIMIT / limit)
+    fraction = min(1.0, ROWS_SEEN_AT_LIMIT / min(limit, rows_per_task(rows.sparkSession)))
     measured = (rows if measured_on is None else measured_on).select(*keys)
-    sizes = measured.sample(fraction, seed=0).groupBy(*keys).count()
-    crowded, rows_seen = _fix_keys(sizes.where(f"count > {limit * fraction}"))
-    if not rows_seen:
-        return Groups(tuple(keys), rows)
+    sizes = (
+        measured.sample(fraction, seed=0)
+        .groupingSets([keys, []], *keys)
+        .agg(F.count("*").alias("count"), (F.grouping_id() > 0).alias("is_total"))
+    )
+    crowded, n_crowded, n_all = _fix_keys(sizes.where(f"is_total or count > {limit * fraction}"))
+    if not n_crowded:
+        return Groups(tuple(keys), rows, estimated_rows=n_all / fraction)
     parts = (rows.join(crowded, keys, how) for how in ("left_anti", "left_semi"))
-    return Groups(tuple(keys), *parts, rows_seen / fraction, crowded)
+    return Groups(tuple(keys), *parts, n_crowded / fraction, crowded, n_all / fraction)
 
 
 def join_skewed(
@@ -114,13 +148,16 @@ def join_skewed(
     return left.join(right, [*keys, "route"], how).drop("route")
 
 
-def _fix_keys(sizes: DataFrame) -> tuple[DataFrame | None, int]:
-    """The keys as a table that stays the same, broadcast if it is short, and their total count."""
-    listed = sizes.limit(MAX_BROADCAST_KEYS + 1).toArrow()
-    if listed.num_rows == 0:
-        return None, 0
-    if listed.num_rows <= MAX_BROADCAST_KEYS:
-        keys = sizes.sparkSession.createDataFrame(listed, sizes.schema).drop("count")
-        return F.broadcast(keys), sum(listed["count"].to_pylist())
-    sizes = checkpoint(sizes)
-    return sizes.drop("count"), sizes.agg(F.sum("count")).first()[0]
+def _fix_keys(sizes: DataFrame) -> tuple[DataFrame | None, int, int]:
+    """The keys as a table that stays the same, broadcast if short, their count and the total."""
+    listed = sizes.limit(MAX_BROADCAST_KEYS + 2).toArrow()
+    if listed.num_rows > MAX_BROADCAST_KEYS + 1:
+        sizes = checkpoint(sizes)
+        counts = dict(sizes.groupBy("is_total").sum("count").collect())
+        return sizes.where("not is_total").drop("count", "is_total"), counts[False], counts[True]
+    n_all = sum(listed["count"].filter(listed["is_total"]).to_pylist())
+    if listed.num_rows <= 1:
+        return None, 0, n_all
+    keys = sizes.sparkSession.createDataFrame(listed, sizes.schema).where("not is_total")
+    n_crowded = sum(listed["count"].to_pylist()) - n_all
+    return F.broadcast(keys.drop("count", "is_total")), n_crowded, n_all

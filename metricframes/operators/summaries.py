@@ -114,7 +114,7 @@ def report(
     )
     reports = schedule.bound(states)
     if not schedule.single_report:
-        reports = repeat_states(reports, F.col("step"))
+        reports = repeat_states(reports, F.col("step"), groups.estimated_rows)
     if options.scope == WINDOW and sampled:
         reports = _with_window_distributions(reports, series[0], schedule, options)
     return report_fields(schedule.stamp(reports), options, schedule.labels)
@@ -137,13 +137,14 @@ def series_states(
     return states.rows().join(packed.hint("merge"), keys, "left")
 
 
-def repeat_states(states: DataFrame, first_step: Column) -> DataFrame:
+def repeat_states(states: DataFrame, first_step: Column, n_rows: float = 0) -> DataFrame:
     """One row per report: each state from ``first_step`` until the next state or the end.
 
     States are dealt out in chunks before they multiply, so a long silence is shared by all tasks.
+    The number of tasks grows with ``n_rows``, the observations behind the states.
     """
     last = F.expr("least(next_step - 1, last_step)")
-    return explode_range(states, "step", first_step, last, spread_by=["registry_id", "metric_name"])
+    return explode_range(states, "step", first_step, last, ["registry_id", "metric_name"], n_rows)
 
 
 def report_fields(
