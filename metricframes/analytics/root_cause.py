@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from metricframes.analytics.fleet import FINISHED, executors
 from metricframes.functions.names import short_name
-from metricframes.functions.times import MINUTE, SECOND, window_number
+from metricframes.functions.times import MINUTE, SECOND, floor_div, window_number
 from metricframes.functions.values import gauge_number
+from metricframes.model import SERIES
 from metricframes.operators.observations import usable
-from metricframes.operators.skew import join_skewed
+from metricframes.operators.skew import join_skewed, shuffle_by_size, split_by_size
 from metricframes.sources.folders import checkpoint
 
 METRIC = ("scope", "kind", "short_name")
 OCCASION = ("scope", "member_of", "exit_slot", "failed")
+STRETCH = ("scope", "member_of", "stretch")
 
 # Readings are summed in slots of this length. The slot in which an executor left doesn't count.
 SLOT = 10 * SECOND
@@ -56,14 +58,18 @@ def rank_root_causes(
     scoped = exits.selectExpr("*", f"exit_reason != '{FINISHED}' as failed", _SCOPES).withColumn(
         "exit_slot", window_number("failed_at", SLOT)
     )
-    looks = (
-        scoped.select(*OCCASION)
-        .distinct()
-        .selectExpr("*", f"explode(sequence(1, {history_minutes * MINUTE // SLOT})) as age")
-        .selectExpr("*", "exit_slot - age as slot")
-    )
+    n_slots = history_minutes * MINUTE // SLOT
+    # A history lies within two stretches of its own length, so an exit needs two rows at most.
+    stretch_slots = max(n_slots, 1)
+    first, last = (floor_div(F.col("exit_slot") - age, stretch_slots) for age in (n_slots, 1))
+    stretches = F.explode(F.sequence(first, last))
+    looks = scoped.select(*OCCASION).distinct().withColumn("stretch", stretches)
+    # Spark sizes the exits by the file they come from, and would collect any number to broadcast.
     seen = (
-        looks.join(_slot_moments(observations, registries), ["scope", "member_of", "slot"])
+        _slot_moments(observations, registries, stretch_slots)
+        .join(looks.hint("shuffle_hash"), list(STRETCH))
+        .withColumn("age", F.expr("exit_slot - slot"))
+        .where(F.col("age").between(1, n_slots))
         .withColumn("recent_seconds", F.explode(F.lit(list(recent_seconds))))
         .withColumn("recent", F.expr(f"age * {SLOT // SECOND} <= recent_seconds"))
     )
@@ -88,13 +94,13 @@ def rank_root_causes(
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), *METRIC))
         return rows.withColumn("position", position).where(F.col("position") <= top)
 
-    candidates = join_skewed(scoped, best(scored, *OCCASION), OCCASION)
+    candidates = join_skewed(scoped.hint("merge"), best(scored, *OCCASION), OCCASION)
     return best(candidates, "registry_id").select(*exits.columns, "position", *METRIC, *evidence)
 
 
-def _slot_moments(observations: DataFrame, registries: DataFrame) -> DataFrame:
-    """Count, sum and sum of squares of every metric per scope and slot."""
-    return (
+def _slot_moments(observations: DataFrame, registries: DataFrame, stretch_slots: int) -> DataFrame:
+    """Each metric's count, sum and sum of squares per scope and slot, gathered by ``STRETCH``."""
+    readings = (
         usable(observations)
         .select(
             "seq",
@@ -105,17 +111,28 @@ def _slot_moments(observations: DataFrame, registries: DataFrame) -> DataFrame:
             gauge_number().alias("number"),
         )
         .where("number is not null")
-        .distinct()
-        .groupBy("registry_id", "kind", "metric_name", "slot")
-        .agg(
+    )
+
+    def per_series(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SERIES, "slot").agg(
             F.expr("count(*) as n"),
             F.expr("sum(number) as total"),
             F.expr("sum(number * number) as squares"),
         )
+
+    series = split_by_size(readings, SERIES)
+    scoped = (
+        series.without_copies()
+        .transform(per_series)
+        .rows()
         .join(registries.select("registry_id", "app_id", "node_name"), "registry_id")
         .withColumn("short_name", short_name(F.col("metric_name")))
         .selectExpr("*", _SCOPES)
-        .groupBy(*METRIC, "member_of", "slot")
+        .withColumn("stretch", floor_div(F.col("slot"), stretch_slots))
+    )
+    return (
+        shuffle_by_size(scoped, series.estimated_rows, *STRETCH)
+        .groupBy(*STRETCH, "kind", "short_name", "slot")
         .agg(*(F.sum(name).alias(name) for name in ("n", "total", "squares")))
     )
 

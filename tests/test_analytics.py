@@ -1,6 +1,7 @@
 """The analyses that SQL cannot state, against brute force or a planted answer."""
 
 import math
+import re
 from collections import defaultdict
 from itertools import combinations
 from random import Random
@@ -134,6 +135,21 @@ def test_heap_use_explains_running_out_of_memory_far_more_often_than_preemption(
     assert shares["out_of_memory"] > 0.6 and shares["preempted"] < 0.15
 
 
+def test_exits_are_neither_broadcast_nor_repeated_for_each_slot(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return rows
+
+    ended = dict(process_role="executor", stopped_at=at(1_030), exit_reason="preempted")
+    registries = table(spark, "registries", [dict(registry_id=1, app_id="app-1", **ended)])
+    readings = [(9, 1_000), (10, 1), (11, 1), (12, 1), (1_027, 5), (1_028, 5), (1_029, 5)]
+    source = observations(spark, [(time, "gauge", "g", value) for time, value in readings])
+    monkeypatch.setattr(root_cause, "checkpoint", explained)
+    ranked = explained(root_cause.rank_root_causes(source, registries))
+    assert not re.search(r"Broadcast\w*Join.*member_of", capsys.readouterr().out)
+    assert ranked.select("baseline_mean", "recent_mean").collect() == [(1, 5)] * 2
+
+
 def test_only_failed_executors_get_ranked_causes(spark, data_dir):
     failed = {
         row["registry_id"]
