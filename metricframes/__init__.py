@@ -48,7 +48,7 @@ from metricframes.sinks.delivery import (
 from metricframes.sinks.recording import RecordingTransport
 from metricframes.sources.tables import read_stream, read_table
 from metricframes.streaming.delivery import BestEffortDelivery, PointDelivery
-from metricframes.streaming.reports import ReportStream, busy_registries
+from metricframes.streaming.reports import ReportStream, busy_registries, shared_keys
 
 __all__ = [
     "BestEffortDelivery",
@@ -90,6 +90,7 @@ __all__ = [
     "report_lines",
     "report_payloads",
     "sanitize_gauges",
+    "shared_keys",
     "snapshot",
     "split_metric_names",
     "summary_payloads",

@@ -323,3 +323,18 @@ def test_one_mapping_serves_a_table_and_a_stream(spark, awkward_dir, tmp_path):
         spark.read.parquet(str(tmp_path / "out")).toArrow(),
         mf.as_observations(tasks, task_metrics(), ["task_id"]).toArrow(),
     )
+
+
+def test_registries_that_share_a_state_key_are_reported_apart(spark, feed, folder):
+    def updates(time, registries):
+        kinds = ("timer", "meter", "gauge")
+        return [(time + n, kind, "m", time + n * n, n) for n in registries for kind in kinds]
+
+    loads = [updates(0, range(30)), updates(60, range(0, 30, 2)), updates(1_100, range(0, 30, 3))]
+    job = mf.ReportStream(spark, folder, n_parts={1: 2}, n_shared_keys=2)
+    job.catch_up(feed(*loads[0]))
+    job.catch_up(feed(*loads[1]))
+    assert len(state_sizes(spark, folder)) <= 2 + 2
+    job.finish(feed(*loads[2]))
+    in_batch = mf.periodic_report(observations(spark, sum(loads, [])))
+    assert_same_rows(job.result().select(*in_batch.columns).toArrow(), in_batch.toArrow())
