@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
+from metricframes.operators import payloads
 from metricframes.streaming import closing
 
 
@@ -18,3 +19,12 @@ def test_a_large_state_fills_a_batch_even_if_nothing_is_released(spark):
     rows_per_batch = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
     frame = closing._weighed(None, [bytes(closing.BATCH_BYTES), None])
     assert len(frame) > rows_per_batch and frame["parcel"].isna().all()
+
+
+def test_request_bodies_are_unpacked_a_few_at_a_time():
+    texts = [f"{n} " * 100_000 for n in range(100)]
+    bodies = [payloads.encode_body([text], gzip=True)[1] for text in texts]
+    unpacked = list(payloads._with_texts([pa.record_batch({"n": range(100), "body": bodies})]))
+    rows = pa.Table.from_batches(unpacked).drop_columns("body").to_pylist()
+    assert rows == [{"n": n, "line": f"{text}\n"} for n, text in enumerate(texts)]
+    assert max(batch.nbytes for batch in unpacked) < 5 << 20
