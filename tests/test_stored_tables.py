@@ -1,5 +1,6 @@
 """What the jobs leave on disk: layout, reruns, incremental loads and interrupted runs."""
 
+import gzip
 from pathlib import Path
 
 import pyarrow as pa
@@ -154,3 +155,16 @@ def test_an_interrupted_compaction_loses_no_surviving_point(spark, tmp_path, int
     resumed.compact()
     assert sorted(row["long_fields"]["value"] for row in rows_of(resumed.read())) == [1, 2, 3, 4, 5]
     assert folders(tmp_path, "rows/point_day=2024-01-02/*") == newest_day
+
+
+def test_exported_history_is_compressed_without_losing_a_line(spark, tmp_path):
+    updates = observations(spark, [(0, "timer", "t", 5), (9_999, "counter", "c", 1)])
+    updates.write.parquet(str(tmp_path / "observations.parquet"))
+    reporting.periodic_report_export(spark, str(tmp_path), str(tmp_path / "packed"))
+    reporting.periodic_report_export(spark, str(tmp_path), str(tmp_path / "plain"), gzip=False)
+    packed, plain = (
+        b"".join(file.read_bytes() for file in tmp_path.glob(f"{name}/lines/day=*/part-*"))
+        for name in ("packed", "plain")
+    )
+    assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines())
+    assert len(plain.splitlines()) == 1_001 and len(packed) < len(plain) / 4
