@@ -34,6 +34,7 @@ def fleet_dir(tmp_path_factory) -> str:
     "job",
     [
         "gauge_report",
+        "filtered_report_custom_units",
     ],
 )
 def test_no_task_gets_much_more_than_its_share_of_rows(spark, fleet_dir, configure, job):
