@@ -20,6 +20,9 @@ POINT_SERIES = ("registry_id", "measurement", "metric_name")
 
 COARSE_WINDOW = 5 * MINUTE
 
+# Taken apart into its fields, a point needs a task's room for about this many rows.
+POINT_WEIGHT = 4
+
 
 def changed_points(points: DataFrame, heartbeat: int = COARSE_WINDOW) -> DataFrame:
     """Drop the points that only repeat their predecessor, and give the others a ``reason``.
@@ -78,8 +81,7 @@ def downsample(points: DataFrame, window: int = COARSE_WINDOW) -> DataFrame:
 
     keys = [*POINT_SERIES, "window_start"]
     rows = series_points(points).withColumn("window_start", window_start("point_time", window))
-    groups = split_by_size(rows, keys)
-    return groups.transform(lambda part: roll_up(part.repartition(*keys)), roll_up).rows()
+    return split_by_size(rows, keys).gathered(POINT_WEIGHT).transform(roll_up).rows()
 
 
 def last_report_per_window(points: DataFrame, window: int = COARSE_WINDOW) -> DataFrame:
