@@ -16,6 +16,7 @@ from metricframes.model import (
     measurement_name,
 )
 from metricframes.operators.observations import usable
+from metricframes.operators.skew import shuffle_by_size
 
 
 def sanitize_gauges(observations: DataFrame) -> DataFrame:
@@ -51,13 +52,14 @@ def mark_shadowed(names: DataFrame) -> DataFrame:
 
 
 def group_gauges(
-    gauges: DataFrame, prefix: str = DEFAULT_PREFIX, tag: str = DEFAULT_TAG
+    gauges: DataFrame, prefix: str = DEFAULT_PREFIX, tag: str = DEFAULT_TAG, n_rows: float = 0
 ) -> DataFrame:
     """Turn a gauge summary into one point per name prefix and report, with a field per leaf.
 
     Of names that claim the same field, the last in code point order wins. A winner without a
     value removes the field, and a group without fields gives no point. The reports of a group are
-    spread over all tasks, and only the fields of one point are ever gathered.
+    spread over all tasks, and only the fields of one point are ever gathered. ``n_rows``, the rough
+    size of a large summary, keeps those tasks small.
     """
     point = ["registry_id", "group_name", "report_time"]
     member = F.struct("field_key", "metric_name", *VALUE_COLUMNS)
@@ -65,8 +67,7 @@ def group_gauges(
     winners = f"""filter(members, (member, i) ->
         not get(members, i + 1).field_key <=> member.field_key and ({has_value})) as fields"""
     with_fields = (
-        split_metric_names(gauges)
-        .repartition(*point)
+        shuffle_by_size(split_metric_names(gauges), n_rows, *point)
         .groupBy(*point)
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
         .selectExpr(*point, winners)
