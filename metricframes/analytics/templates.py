@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from metricframes.functions.names import segments
 from metricframes.model import DEFAULT_TAG
 from metricframes.operators.skew import join_skewed
-from metricframes.sources.folders import checkpoint
+from metricframes.sources.folders import scratch_table
 
 WILDCARD = "*"
 
@@ -30,7 +30,7 @@ def name_volumes(observations: DataFrame, points: DataFrame, tag: str = DEFAULT_
 
 
 def assign_templates(names: DataFrame, min_ids: int = 3, min_words: int = 50) -> DataFrame:
-    """Add a ``template`` to distinct names: the name with ``*`` for each segment that is an id.
+    """Add a ``template`` to each name: the name with ``*`` for each segment that is an id.
 
     Two kinds of evidence make a segment an id. One that looks generated is an id once ``min_ids``
     values of the same look follow prefixes of the same look. A leaf needs ``min_words`` of them,
@@ -47,11 +47,11 @@ def assign_templates(names: DataFrame, min_ids: int = 3, min_words: int = 50) ->
         # Where all else is an id, the one segment left is the metric itself.
         needed=F.expr(f"if(size(array_remove(parts, '{WILDCARD}')) > 1, {min_words}, null)"),
     )
-    looks = F.transform("parts", lambda part: F.regexp_replace(part, _ID_PATTERN, "0"))
-    masked = names.withColumn("parts", segments(F.col("metric_name")))
+    shape = F.regexp_replace("template", _ID_PATTERN, "0")
+    masked = names.withColumn("template", F.col("metric_name"))
     for evidence in (generated, worded, generated):
-        masked = _mask_varying(checkpoint(masked.withColumn("looks", looks)), **evidence)
-    return masked.select(*names.columns, F.array_join("parts", ".").alias("template"))
+        masked = _mask_varying(scratch_table(masked.withColumn("shape", shape)), **evidence)
+    return masked.select(*names.columns, "template")
 
 
 def summarise_templates(names: DataFrame) -> DataFrame:
@@ -77,9 +77,8 @@ def runaway_templates(registrations: DataFrame) -> DataFrame:
     ``most_in_one_registry`` is high holds an id, and its series multiply as a process runs.
     """
     series = registrations.select("registry_id", "metric_name").dropna().distinct()
-    names = assign_templates(series.select("metric_name").distinct())
     return (
-        join_skewed(series, names, ["metric_name"])
+        assign_templates(series)
         .groupBy("template", "registry_id")
         .agg(F.count("*").alias("n_series"), F.min("metric_name").alias("example_name"))
         .groupBy("template")
@@ -94,19 +93,40 @@ def runaway_templates(registrations: DataFrame) -> DataFrame:
 
 
 def _mask_varying(names: DataFrame, context: Column, needed: Column) -> DataFrame:
-    """Replace each part that takes ``needed`` different values in its ``context``."""
-    slots = names.select("*", F.posexplode("parts").alias("position", "part")).select(
-        "metric_name", "position", "part", F.xxhash64(context).alias("slot"), needed.alias("needed")
-    )
-    varying = (
-        slots.groupBy("slot")
+    """Replace each part of ``template`` that takes ``needed`` different values in its ``context``.
+
+    Names of one ``shape`` have the same contexts, so the ids are located once per shape. Only the
+    parts that look generated, which a shape hides, are taken from the names themselves.
+    """
+
+    def slots(rows: DataFrame, text: str) -> DataFrame:
+        split = rows.withColumns({"parts": segments(rows[text]), "looks": segments(rows["shape"])})
+        return split.select("*", F.posexplode("parts").alias("position", "part")).select(
+            "shape",
+            "position",
+            "part",
+            F.expr("contains(looks[position], '0') as is_hidden"),
+            F.xxhash64(context).alias("slot"),
+            needed.alias("needed"),
+        )
+
+    of_shapes = slots(names.select("shape").distinct(), "shape")
+    varying = scratch_table(
+        slots(names, "template")
+        .where("is_hidden")
+        .union(of_shapes.where("not is_hidden"))
+        .groupBy("slot")
         .agg(F.expr("count(distinct part) >= max(needed) as varies"))
         .where("varies")
     )
-    id_positions = (
-        join_skewed(slots, varying, ["slot"], "left_semi")
-        .groupBy("metric_name")
+    id_positions = scratch_table(
+        join_skewed(of_shapes, varying, ["slot"], "left_semi")
+        .groupBy("shape")
         .agg(F.collect_list("position").alias("ids"))
     )
-    masked = F.expr(f"transform(parts, (p, i) -> if(array_contains(ids, i), '{WILDCARD}', p))")
-    return names.join(id_positions, "metric_name", "left").withColumn("parts", masked).drop("ids")
+    masked = F.transform(
+        segments(F.col("template")),
+        lambda part, position: F.when(F.array_contains("ids", position), WILDCARD).otherwise(part),
+    )
+    located = join_skewed(names, id_positions, ["shape"], "left")
+    return located.withColumn("template", F.array_join(masked, ".")).drop("ids")

@@ -15,6 +15,7 @@ from metricframes.operators.components import connected_components
 from metricframes.plans import analyses
 from tests.builders import at, observations, rows_of, stored_rows, table
 from tests.comparison import assert_same_rows
+from tests.task_figures import task_figures
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -181,6 +182,15 @@ def test_templates_mask_ids_and_keep_metrics_apart(spark):
     assert dict(templates.assign_templates(names).collect()) == expected
 
 
+def test_ids_are_located_without_shuffling_every_segment_of_every_name(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    names = spark.range(2_000).selectExpr("concat('a.b.c.d.job', id, '.e.f.g') as metric_name")
+    with task_figures(spark) as figures:
+        found = [row.template for row in templates.assign_templates(names).collect()]
+    assert found == ["a.b.c.d.*.e.f.g"] * 2_000
+    assert figures.shuffled_rows < 5 * 2_000
+
+
 def test_templates_account_for_every_name(spark, data_dir):
     observed = [row["metric_name"] for row in stored_rows(data_dir, "observations")]
     points = stored_rows(data_dir, "metric_points")
