@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricframes.functions.times import SECOND, window_start
 from metricframes.streaming.copies import combine_copies
 from metricframes.streaming.job import WatermarkedJob
 
 # Lets each task merge its own sessions first, so a busy registry's rows don't meet in one task.
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
+# The most arrivals that one row of state holds.
+_ARRIVALS_PER_SET = 1_024
+
 
 class ActivitySessions(WatermarkedJob):
     """Cuts each registry's arrivals into sessions and appends the closed ones to a table.
@@ -29,10 +33,8 @@ class ActivitySessions(WatermarkedJob):
         self.disorder = disorder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        arrivals = combine_copies(stream.select("seq", "registry_id", "received_at"), "seq")
         return (
-            self.clocked(arrivals, self.disorder)
-            .dropDuplicates(["seq", "received_at"])
+            self._each_once(stream.select("seq", "registry_id", "received_at"))
             .groupBy("registry_id", F.session_window("received_at", f"{self.gap_seconds} seconds"))
             .agg(F.max("received_at").alias("last_received"), F.count("*").alias("n_rows"))
         )
@@ -53,3 +55,19 @@ class ActivitySessions(WatermarkedJob):
 
     def query_settings(self) -> dict[str, object]:
         return super().query_settings() | {_MERGE_BEFORE_SHUFFLE: True}
+
+    def _each_once(self, arrivals: DataFrame) -> DataFrame:
+        """The arrivals without copies, each handed on when its second can get no more.
+
+        They wait in sets, as a row of state for each would take most of the job's time. The clock
+        runs in whole seconds, so it allows for one more.
+        """
+        second = window_start("received_at", SECOND).alias("received_at")
+        rows = combine_copies(arrivals, "seq").select(F.struct("*").alias("arrival"), second)
+        clocked = self.clocked(rows, f"{self.disorder} 1 second")
+        return (
+            clocked.groupBy("received_at", F.expr(f"arrival.seq div {_ARRIVALS_PER_SET} as block"))
+            .agg(F.collect_set("arrival").alias("arrivals"))
+            .select(F.inline("arrivals"))
+            .withMetadata("received_at", clocked.schema["received_at"].metadata)
+        )

@@ -338,3 +338,16 @@ def test_registries_that_share_a_state_key_are_reported_apart(spark, feed, folde
     job.finish(feed(*loads[2]))
     in_batch = mf.periodic_report(observations(spark, sum(loads, [])))
     assert_same_rows(job.result().select(*in_batch.columns).toArrow(), in_batch.toArrow())
+
+
+def test_sessions_tell_copies_across_batches_without_a_row_of_state_each(spark, feed, folder):
+    updates = [(n / 100, "gauge", "g", 1) for n in range(500)]
+    ActivitySessions(spark, folder).catch_up(feed(*updates))
+    state = spark.read.format("statestore").option("batchId", 0)
+    held = [state.option("operatorId", n).load(f"{folder}/checkpoint").count() for n in (0, 1)]
+    assert sum(held) <= 10
+
+    feed.n_rows -= 90
+    ActivitySessions(spark, folder).finish(feed(*updates[-90:], (34.99, "gauge", "g", 1)))
+    [session] = rows_of(ActivitySessions(spark, folder).result())
+    assert (session["n_rows"], session["last_received"]) == (501, at(34.99))
