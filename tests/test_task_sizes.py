@@ -38,6 +38,7 @@ def fleet_dir(tmp_path_factory) -> str:
         "downsample_points",
         "grouped_gauge_report",
         "snapshot_report",
+        "on_demand_report",
     ],
 )
 def test_no_task_gets_much_more_than_its_share_of_rows(spark, fleet_dir, configure, job):
