@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from metricframes.functions.fields import field_entries, sorted_tags, writable_fields
 from metricframes.functions.times import MILLISECOND, utc_day, window_start
-from metricframes.model import GAUGE, SAMPLED_KINDS, SERIES, VALUE_COLUMNS
+from metricframes.model import FIELD_MAPS, GAUGE, SAMPLED_KINDS, SERIES, VALUE_COLUMNS
 from metricframes.operators.observations import usable
-from metricframes.operators.point_series import COARSE_WINDOW, last_report_per_window
+from metricframes.operators.point_series import COARSE_WINDOW, POINT_WEIGHT, last_report_per_window
 from metricframes.operators.points import series_points
+from metricframes.operators.skew import split_by_size
 from metricframes.operators.summaries import count_increment, gauge_values
 from metricframes.sources.folders import unique_name
 from metricframes.sources.merged_table import MergedTable
-from metricframes.sources.tables import SCHEMAS, VALUE_SCHEMA, spread
+from metricframes.sources.tables import SCHEMAS, VALUE_SCHEMA
 
 
 class SeriesStateTable(MergedTable):
@@ -108,25 +109,37 @@ class PointStore(MergedTable):
         timed = points.where("measurement is not null and point_time is not null").withColumn(
             "point_day", utc_day("point_time")
         )
-        fields = (
-            spread(timed)
-            .withColumns(writable_fields() | {"tag_set": tag_set})
-            .select(
-                "measurement",
-                "tag_set",
-                window_start("point_time", MILLISECOND).alias("point_time"),
-                "point_day",
-                "point_id",
-                F.inline(field_entries()),
-            )
+        whole = timed.select(
+            "measurement",
+            tag_set.alias("tag_set"),
+            window_start("point_time", MILLISECOND).alias("point_time"),
+            "point_day",
+            "point_id",
+            *FIELD_MAPS,
         )
-        self.upsert(load, fields, self._merge, touching=timed)
+        self.upsert(load, whole, self._merge, touching=timed)
 
     @staticmethod
-    def _merge(fields: DataFrame) -> DataFrame:
-        key = ["point_time", "measurement", "tag_set", "field_key", "point_day"]
+    def _merge(rows: DataFrame) -> DataFrame:
+        """Merge whole points and stored fields. A point is taken apart only after the shuffle."""
+        point = ["point_time", "measurement", "tag_set", "point_day"]
         winner = F.max_by(F.struct(*VALUE_COLUMNS, "point_id"), "point_id")
-        return fields.groupBy(*key).agg(winner.alias("winner")).select(*key, "winner.*")
+        entries = field_entries()
+        if "field_key" in rows.columns:
+            stored = F.array(F.struct("field_key", *VALUE_COLUMNS))
+            entries = F.when(F.isnull("field_key"), entries).otherwise(stored)
+
+        def winners(part: DataFrame) -> DataFrame:
+            return (
+                part.withColumns(writable_fields())
+                .select(*point, "point_id", F.inline(entries))
+                .groupBy(*point, "field_key")
+                .agg(winner.alias("winner"))
+                .select(*point, "field_key", "winner.*")
+            )
+
+        instants = split_by_size(rows, ["point_time", "measurement"])
+        return instants.gathered(POINT_WEIGHT).transform(winners).rows()
 
 
 class RetainedPoints(MergedTable):

@@ -65,8 +65,9 @@ class MergedTable:
         """Merge ``changes`` into the table.
 
         ``merge`` gets stored rows together with the changes and reduces them to one row per key.
-        ``touching`` names, in its partition column, the partitions that the changes can fall
-        into; the others are then neither read nor written.
+        A column that only one of them has is null in the other. ``touching`` names, in its
+        partition column, the partitions that the changes can fall into; the others are then neither
+        read nor written.
         """
 
         def merged(stored: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ class MergedTable:
             if touching is not None:
                 touched = touching.agg(F.collect_set(self._partition_column)).first()[0]
                 stored = stored.where(F.col(self._partition_column).isin(touched))
-            return merge(stored.unionByName(changes))
+            return merge(stored.unionByName(changes, allowMissingColumns=True))
 
         self.rewrite(load, merged, note)
 

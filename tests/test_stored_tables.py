@@ -15,6 +15,7 @@ from metricframes.sources.tables import SchemaMismatch
 from tests.awkward_tables import PASSWORD
 from tests.builders import observations, point, rows_of, table
 from tests.comparison import assert_same_rows
+from tests.task_figures import task_figures
 
 DAY = 86_400
 
@@ -168,3 +169,12 @@ def test_exported_history_is_compressed_without_losing_a_line(spark, tmp_path):
     )
     assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines())
     assert len(plain.splitlines()) == 1_001 and len(packed) < len(plain) / 4
+
+
+def test_a_point_is_shuffled_whole_and_not_field_by_field(spark, tmp_path):
+    fields = {f"f{n}": n for n in range(17)}
+    store = PointStore(spark, str(tmp_path))
+    with task_figures(spark) as figures:
+        store.add("1", points(spark, *(point(n, n, "g", fields) for n in range(200))))
+    assert store.read().count() == 200 * 17
+    assert figures.shuffled_rows < 2 * 200
