@@ -11,6 +11,7 @@ import metricframes as mf
 from metricframes.operators import skew
 from metricframes.operators.components import connected_components
 from metricframes.operators.filtering import apply_rules
+from metricframes.operators.observations import judge_observations
 from metricframes.operators.sequences import (
     explode_range,
     following,
@@ -174,3 +175,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_copies_are_counted_in_tasks_of_bounded_size(spark, configure):
+    configure("spark.metricframes.rowsPerTask", 500)
+    judged = judge_observations(observations(spark, [(1, "counter", "c", 1)] * 8_000))
+    by_task = [row[1] for row in judged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 8_000 and max(by_task) < 2 * 500
