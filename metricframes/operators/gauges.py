@@ -16,7 +16,7 @@ from metricframes.model import (
     measurement_name,
 )
 from metricframes.operators.observations import usable
-from metricframes.operators.skew import shuffle_by_size
+from metricframes.operators.skew import shuffle_by_size, split_by_size
 
 
 def sanitize_gauges(observations: DataFrame) -> DataFrame:
@@ -90,10 +90,13 @@ def numeric_gauge_points(
     All gauges share one measurement and field, and a store refuses a field that changes type.
     """
     point_time = window_start("ts", MILLISECOND).alias("point_time")
+    series = ["registry_id", "metric_name"]
+    last_reading = F.max_by(gauge_number(), F.struct("ts", "seq")).alias("number")
     return (
-        usable(observations, GAUGE)
-        .groupBy("registry_id", "metric_name", point_time)
-        .agg(F.max_by(gauge_number(), F.struct("ts", "seq")).alias("number"))
+        split_by_size(usable(observations, GAUGE), series)
+        .gathered()
+        .transform(lambda rows: rows.groupBy(*series, point_time).agg(last_reading))
+        .rows()
         .where("number is not null")
         .select(
             "registry_id",
