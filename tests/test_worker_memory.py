@@ -2,9 +2,14 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from metricframes.operators import payloads
+from metricframes.sources.replay import land
+from metricframes.sources.tables import read_stream
 from metricframes.streaming import closing
+from metricframes.streaming.reports import CpuAlerts
+from tests.builders import observations
 
 
 def test_released_parcels_are_opened_a_few_at_a_time():
@@ -28,3 +33,20 @@ def test_request_bodies_are_unpacked_a_few_at_a_time():
     rows = pa.Table.from_batches(unpacked).drop_columns("body").to_pylist()
     assert rows == [{"n": n, "line": f"{text}\n"} for n, text in enumerate(texts)]
     assert max(batch.nbytes for batch in unpacked) < 5 << 20
+
+
+@pytest.mark.parametrize(
+    ("job", "kind", "value"),
+    [
+        (CpuAlerts, "gauge", 0.5),
+    ],
+)
+def test_wide_rows_wait_in_parcels_of_bounded_size(spark, tmp_path, job, kind, value):
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "job")
+    updates = [(1, kind, "a" * 2_000 + ".jvm.cpu.load", value)] * 6_000
+    land(observations(spark, updates).coalesce(1), landing)
+    job(spark, folder).catch_up(read_stream(spark, landing, "observations"))
+    state = spark.read.format("statestore").load(f"{folder}/checkpoint")
+    waiting = state.select("value.groupState.waiting").collect()
+    sizes = [int.from_bytes(parcel[:8]) for (parcel,) in waiting]
+    assert sum(sizes) > 6_000 * 2_000 and max(sizes) < 5 << 20
