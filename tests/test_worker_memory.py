@@ -8,7 +8,7 @@ from metricframes.operators import payloads
 from metricframes.sources.replay import land
 from metricframes.sources.tables import read_stream
 from metricframes.streaming import closing
-from metricframes.streaming.reports import CpuAlerts
+from metricframes.streaming.reports import CpuAlerts, TimerWindows
 from tests.builders import observations
 
 
@@ -39,6 +39,7 @@ def test_request_bodies_are_unpacked_a_few_at_a_time():
     ("job", "kind", "value"),
     [
         (CpuAlerts, "gauge", 0.5),
+        (TimerWindows, "timer", 5),
     ],
 )
 def test_wide_rows_wait_in_parcels_of_bounded_size(spark, tmp_path, job, kind, value):
