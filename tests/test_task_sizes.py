@@ -48,3 +48,19 @@ def test_no_task_gets_much_more_than_its_share_of_rows(spark, fleet_dir, configu
     with task_figures(spark) as figures:
         assert all_jobs()[job](spark, fleet_dir).toArrow().num_rows >= 200
     assert figures.most_rows_in_a_task < 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "filtered_report_custom_units",
+    ],
+)
+def test_crowded_series_get_small_tasks_too(spark, fleet_dir, configure, job):
+    configure("spark.metricframes.rowsPerTask", ROWS_PER_TASK)
+    configure("spark.metricframes.maxGroupRows", 30)
+    # As on a large table, Spark has more work than cores and fills each task to its own limit.
+    configure("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    with task_figures(spark) as figures:
+        assert all_jobs()[job](spark, fleet_dir).toArrow().num_rows == 200
+    assert figures.most_rows_in_a_task < 4 * ROWS_PER_TASK
