@@ -55,6 +55,7 @@ def test_no_task_gets_much_more_than_its_share_of_rows(spark, fleet_dir, configu
     [
         "filtered_report_custom_units",
         "snapshot_report",
+        "on_demand_report",
     ],
 )
 def test_crowded_series_get_small_tasks_too(spark, fleet_dir, configure, job):
