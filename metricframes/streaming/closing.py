@@ -96,7 +96,7 @@ def release_closed(rows: DataFrame, clock: DataFrame, holder: Holder) -> DataFra
     # The clock's rows have done their work once the watermark has seen them. Parcels have no time
     # of their own, so that Spark hands over even those that are behind the watermark.
     wrapped = rows.mapInArrow(wrap, "owner long, part long, parcel binary")
-    return (
+    released = (
         clock.where("received_at is null")
         .unionByName(wrapped, allowMissingColumns=True)
         .groupBy("owner", "part")
@@ -107,8 +107,11 @@ def release_closed(rows: DataFrame, clock: DataFrame, holder: Holder) -> DataFra
             outputMode="append",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
-        .mapInArrow(partial(_unwrap, schema=schema), held_schema)
+        .where("parcel is not null")
     )
+    # Parcels are opened in a stage of their own, or every core would need two Python workers.
+    dealt = released.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return dealt.mapInArrow(partial(_unwrap, schema=schema), held_schema)
 
 
 def without_copies(rows: pa.Table) -> pa.Table:

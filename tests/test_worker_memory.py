@@ -1,5 +1,7 @@
 """Python workers hold a bounded number of bytes, however many rows their task has."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -51,3 +53,12 @@ def test_wide_rows_wait_in_parcels_of_bounded_size(spark, tmp_path, job, kind, v
     waiting = state.select("value.groupState.waiting").collect()
     sizes = [int.from_bytes(parcel[:8]) for (parcel,) in waiting]
     assert sum(sizes) > 6_000 * 2_000 and max(sizes) < 5 << 20
+
+
+@pytest.mark.parametrize("job", [CpuAlerts])
+def test_a_task_of_a_stream_needs_only_one_python_worker(spark, tmp_path, capsys, job):
+    landing = str(tmp_path / "landing")
+    land(observations(spark, [(1, "timer", "t", 5)]), landing)
+    job(spark, str(tmp_path / "job")).prepare(read_stream(spark, landing, "observations")).explain()
+    stages = capsys.readouterr().out.split("Exchange")
+    assert [len(re.findall("MapInArrow|InPandasWithState", stage)) for stage in stages] == [1, 1, 1]
