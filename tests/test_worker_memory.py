@@ -55,7 +55,7 @@ def test_wide_rows_wait_in_parcels_of_bounded_size(spark, tmp_path, job, kind, v
     assert sum(sizes) > 6_000 * 2_000 and max(sizes) < 5 << 20
 
 
-@pytest.mark.parametrize("job", [CpuAlerts])
+@pytest.mark.parametrize("job", [CpuAlerts, TimerWindows])
 def test_a_task_of_a_stream_needs_only_one_python_worker(spark, tmp_path, capsys, job):
     landing = str(tmp_path / "landing")
     land(observations(spark, [(1, "timer", "t", 5)]), landing)
