@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from metricframes.functions.runs import run_starts
 from metricframes.functions.times import MILLISECOND, micros_between
 from metricframes.model import SERIES
+from metricframes.session import changed_settings
 from metricframes.sources.folders import scratch_scope, scratch_table
 from metricframes.sources.tables import SCHEMAS
 from metricframes.streaming.job import WatermarkedJob
@@ -37,6 +38,11 @@ _IDENTITY = ("seq", "ts", "late", *SERIES)
 BATCH_BYTES = 4 << 20
 _BYTES_PER_ROW = BATCH_BYTES // 10_000
 
+# Spark's limit on a batch's bytes leaves out the states in it, so only its limit on rows keeps a
+# worker from being sent a whole backlog that falls due at once.
+STATES_PER_BATCH = 64
+_FEW_STATES = {"spark.sql.execution.arrow.maxRecordsPerBatch": STATES_PER_BATCH}
+
 Key = tuple[int, int]
 
 
@@ -50,7 +56,7 @@ class Holder:
     """
 
     history_columns: ClassVar[Mapping[str, str]] = {}
-    buffer_bytes: ClassVar[int] = 0
+    buffer_bytes: ClassVar[int] = 512 << 10
 
     window: int
 
@@ -137,7 +143,7 @@ def _collected(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.R
     held, size = [], 0
     for batch in filter(len, batches):
         held.append(batch)
-        size += batch.nbytes
+        size += batch.get_total_buffer_size()
         if size >= n_bytes:
             joined, held, size = pa.concat_batches(held), [], 0
             yield joined
@@ -240,7 +246,8 @@ class ClosingJob(WatermarkedJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
-            released = scratch_table(batch.where("kind is not null"))
+            with changed_settings(batch.sparkSession, _FEW_STATES):
+                released = scratch_table(batch.where("kind is not null"))
             present = released.agg(F.collect_set("late")).first()[0]
             if True in present:
                 self.append("late", released.where("late"), batch_id)

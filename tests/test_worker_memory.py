@@ -1,15 +1,19 @@
 """Python workers hold a bounded number of bytes, however many rows their task has."""
 
+import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from metricframes.functions.units import NANOS_PER_MILLISECOND
 from metricframes.operators import payloads
 from metricframes.sources.replay import land
 from metricframes.sources.tables import read_stream
 from metricframes.streaming import closing
+from metricframes.streaming.closing import Holder, with_column
 from metricframes.streaming.reports import CpuAlerts, TimerWindows
 from tests.builders import observations
 
@@ -62,3 +66,34 @@ def test_a_task_of_a_stream_needs_only_one_python_worker(spark, tmp_path, capsys
     job(spark, str(tmp_path / "job")).prepare(read_stream(spark, landing, "observations")).explain()
     stages = capsys.readouterr().out.split("Exchange")
     assert [len(re.findall("MapInArrow|InPandasWithState", stage)) for stage in stages] == [1, 1, 1]
+
+
+def test_states_that_fall_due_together_reach_a_worker_a_few_at_a_time(
+    spark, tmp_path, configure, monkeypatch
+):
+    n_keys, state_bytes = 800, 150_000
+
+    class Measuring(Holder):
+        """Gives each sample a large state, and as its value the bytes that its worker holds."""
+
+        def parcels(self, rows):
+            for n, seq in enumerate(rows["seq"].to_pylist()):
+                # Made-up text that doesn't compress below its random bytes.
+                filler = random.Random(seq).randbytes(state_bytes).hex()
+                yield seq, 0, with_column(rows.slice(n, 1), "value_string", [filler])
+
+        def release(self, key, history, closed, until):
+            held = [tracemalloc.get_traced_memory()[0]] * len(closed)
+            closed = with_column(closed, "value_string", [None] * len(closed))
+            return with_column(closed, "value_long", held), history
+
+    monkeypatch.setitem(spark.sparkContext.environment, "PYTHONTRACEMALLOC", "1")
+    configure("spark.sql.shuffle.partitions", 2)
+    landing = str(tmp_path / "landing")
+    land(observations(spark, [(1, "timer", "t", 5)] * n_keys).repartition(4), landing)
+    job = TimerWindows(spark, str(tmp_path / "job"))
+    job.holder = Measuring(job.holder.window)
+    job.finish(read_stream(spark, landing, "observations"))
+    (window,) = job.result().collect()
+    assert window.n_samples == n_keys
+    assert 0 < window.max * NANOS_PER_MILLISECOND < n_keys * state_bytes
