@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from metricframes.llm.link_counting import count_near_copies
 from metricframes.llm.partenum import candidate_buckets
 from metricframes.llm.ragged import Ragged, map_texts, whole_text
-from metricframes.llm.sharing import join_sparse
+from metricframes.llm.sharing import join_sparse, small_transfers
 from metricframes.llm.shingles import count_shared_shingles, shingle_count, shingle_sets
 from metricframes.operators.components import connected_components
 from metricframes.operators.skew import join_skewed
@@ -76,7 +76,8 @@ def drop_near_duplicates(
 
     It is the one with the smallest ``doc_id``, or any one of those if that id is repeated.
     """
-    classes = _classes_of_texts(docs, threshold, shingle_words).where("component_size > 1")
+    with small_transfers(docs.sparkSession):
+        classes = _classes_of_texts(docs, threshold, shingle_words).where("component_size > 1")
     rows = docs.select(F.struct("*").alias("row"), _digest(whole_text()))
     classed = join_sparse(rows, classes.select("digest", "label", "component_id"), "digest", "left")
     firsts = classed.where("label is not null and row.doc_id <=> component_id")
